@@ -55,3 +55,9 @@ def utc_text(t_us: Column) -> Column:
 def utc_month(t_us: Column) -> Column:
     """UTC month ``yyyy-MM`` of epoch microseconds."""
     return F.substring(utc_date(t_us).cast("string"), 1, 7)
+
+
+def utc_micros(ts: Column) -> Column:
+    """Epoch microseconds of a timestamp without zone read as UTC (no session-zone shift)."""
+    epoch = F.lit("1970-01-01 00:00:00").cast("timestamp_ntz")
+    return F.timestamp_diff("MICROSECOND", epoch, ts.cast("timestamp_ntz"))

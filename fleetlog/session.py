@@ -7,10 +7,12 @@ their own master and sizes; the defaults here suit one machine.
 """
 from __future__ import annotations
 
+import itertools
 import os
 import tempfile
+import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 DEFAULT_CONF = {
     "spark.sql.adaptive.enabled": "true",
@@ -21,6 +23,7 @@ DEFAULT_CONF = {
     "spark.sql.adaptive.autoBroadcastJoinThreshold": "32m",
     "spark.sql.files.maxPartitionBytes": "128m",
     "spark.ui.enabled": "false",
+    "spark.ui.showConsoleProgress": "false",
     "spark.sql.session.timeZone": "UTC",
 }
 
@@ -57,3 +60,21 @@ def checkpoint_dir(spark: SparkSession) -> str:
 def work_dir(spark: SparkSession, name: str) -> str:
     """A sub-folder of the shared checkpoint folder for job state and outputs."""
     return os.path.join(checkpoint_dir(spark), name)
+
+
+_RUN_ID = uuid.uuid4().hex[:12]
+_counter = itertools.count()
+
+
+def materialize(df: DataFrame, label: str) -> DataFrame:
+    """Writes ``df`` as a Parquet table under this run's folder in the shared
+    checkpoint folder and returns it read back.
+
+    This cuts the lineage between pipeline stages: later stages plan and
+    recompute from the stored table instead of the whole upstream plan, and
+    a lost executor only costs the current stage.
+    """
+    spark = df.sparkSession
+    path = os.path.join(checkpoint_dir(spark), f"fleetlog-{_RUN_ID}", f"{next(_counter):04d}-{label}")
+    df.write.mode("overwrite").parquet(path)
+    return spark.read.parquet(path)

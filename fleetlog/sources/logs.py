@@ -95,7 +95,7 @@ def log_records_with_filter(log_lines: DataFrame, channels: Mapping[str, Rule],
     channels = dict(channels)
     files = bind_positions(log_files(log_lines), channels).filter(file_filter)
     keep = ["file_name", "flight_id", "n_header", *[f"p_{n}" for n in channels], *file_columns]
-    lines = distinct_lines(log_lines).filter(F.col("line_no") > 0)
+    lines = distinct_lines(log_lines).filter(F.col("line_no") > 0).drop("aircraft_serial")
     joined = lines.join(files.select(*dict.fromkeys(keep)), "file_name")
     fields = split_csv_line(F.col("line"))
     return joined.select(
