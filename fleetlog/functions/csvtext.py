@@ -26,13 +26,16 @@ def split_csv_line(line: Column) -> Column:
     Spaces and leading zeros are kept: ``007``, ``NA`` and `` x`` survive as
     they are.  A field left open by a cut-short line is kept as raw text.
     """
-    raw = F.regexp_extract_all(line, F.lit(CSV_FIELD_PATTERN), 1)
-    return F.transform(raw, lambda f: F.nullif(unquote_field(f), F.lit("")))
+    # Lines without a quote (nearly all) take a plain split; only quoted lines
+    # pay for the quote-aware pattern.
+    quoted = F.transform(F.regexp_extract_all(line, F.lit(CSV_FIELD_PATTERN), 1), unquote_field)
+    raw = F.when(F.contains(line, F.lit('"')), quoted).otherwise(F.split(line, ",", -1))
+    return F.transform(raw, lambda f: F.nullif(f, F.lit("")))
 
 
 def count_csv_fields(line: Column) -> Column:
     """Number of fields in a CSV line, respecting quotes."""
-    return F.size(F.regexp_extract_all(line, F.lit(CSV_FIELD_PATTERN), 1))
+    return F.size(split_csv_line(line))
 
 
 def quote_field(cell: Column) -> Column:

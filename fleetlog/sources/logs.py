@@ -97,14 +97,17 @@ def log_records_with_filter(log_lines: DataFrame, channels: Mapping[str, Rule],
     keep = ["file_name", "flight_id", "n_header", *[f"p_{n}" for n in channels], *file_columns]
     lines = distinct_lines(log_lines).filter(F.col("line_no") > 0).drop("aircraft_serial")
     joined = lines.join(files.select(*dict.fromkeys(keep)), "file_name")
-    fields = split_csv_line(F.col("line"))
-    return joined.select(
+    # Split once in its own projection; the optimizer keeps it separate because
+    # ``fields`` is read by several channel columns.
+    parsed = joined.withColumn("fields", split_csv_line(F.col("line")))
+    fields = F.col("fields")
+    return parsed.select(
         "flight_id",
         F.col("line_no").alias("row_idx"),
         F.size(fields).alias("n_fields"),
         "n_header",
         *[F.try_element_at(fields, F.col(f"p_{n}")).alias(n) for n in channels],
-        *([fields.alias("fields")] if keep_fields else []),
+        *([fields] if keep_fields else []),
         *([F.col("line")] if keep_line else []),
         *[F.col(c) for c in file_columns],
         *[F.col(f"p_{n}").isNotNull().alias(f"has_{n}") for n in presence],
