@@ -17,16 +17,18 @@ def _parse_utc(text: Column, fmt: str) -> Column:
 
 
 def gnss_timestamp(date: Column, time: Column) -> Column:
-    """UTC timestamp of trimmed date and time text; NULL when blank or unparseable."""
+    """UTC timestamp of trimmed date and time text; NULL when blank or unparseable.
+
+    A cheap pattern test picks the one layout to try, so a row costs at most
+    one date parse instead of a cascade of failed attempts.
+    """
     d, t = F.trim(date), F.trim(time)
     spaced = F.concat_ws(" ", d, t)
     compact = F.concat_ws(" ", d, F.lpad(t, 6, "0"))
-    ts = F.coalesce(
-        _parse_utc(spaced, ISO_FORMAT),
-        _parse_utc(compact, COMPACT_FORMAT),
-        _parse_utc(spaced, SLASH_FORMAT),
-        _parse_utc(spaced, US_FORMAT),
-    )
+    ts = (F.when(d.rlike(r"^[0-9]{4}-"), _parse_utc(spaced, ISO_FORMAT))
+          .when(d.rlike(r"^[0-9]{8}$"), _parse_utc(compact, COMPACT_FORMAT))
+          .when(d.rlike(r"^[0-9]{4}/"), _parse_utc(spaced, SLASH_FORMAT))
+          .when(d.rlike(r"^[0-9]{1,2}/"), _parse_utc(spaced, US_FORMAT)))
     return F.when((F.length(d) > 0) & (F.length(t) > 0), ts)
 
 

@@ -46,8 +46,13 @@ class FleetStore:
 
     # -- clock ---------------------------------------------------------------
     def clock(self, channels=None, **kw) -> DataFrame:
-        """Clocked records of GNSS-timed files with the given channels as text."""
-        return clock.flight_clock(clock.clock_records(self.log_lines, channels, **kw))
+        """Clocked records of GNSS-timed files with the given channels as text.
+
+        The parsed records are stored once, so the clock's anchor, rate and
+        join branches read a narrow table instead of re-parsing raw lines.
+        """
+        recs = materialize(clock.clock_records(self.log_lines, channels, **kw), "records")
+        return clock.flight_clock(recs)
 
     @cached_property
     def track_clock(self) -> DataFrame:

@@ -29,6 +29,16 @@ def flight_id_of(file_name: Column) -> Column:
     return F.regexp_replace(file_name, r"\.csv$", "")
 
 
+def spread_input(df: DataFrame) -> DataFrame:
+    """Round-robin repartitions a scan that yields fewer partitions than the
+    cluster's default parallelism (for example one large row group), so that
+    parsing runs on every core.  Well-split inputs pass through untouched."""
+    want = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < want:
+        return df.repartition(want)
+    return df
+
+
 def distinct_lines(log_lines: DataFrame) -> DataFrame:
     """Lines with repeated (file_name, line_no) rows counted once.
 
@@ -95,10 +105,11 @@ def log_records_with_filter(log_lines: DataFrame, channels: Mapping[str, Rule],
     channels = dict(channels)
     files = bind_positions(log_files(log_lines), channels).filter(file_filter)
     keep = ["file_name", "flight_id", "n_header", *[f"p_{n}" for n in channels], *file_columns]
-    lines = distinct_lines(log_lines).filter(F.col("line_no") > 0).drop("aircraft_serial")
+    # Split and project map-side, before any shuffle: only the bound channels
+    # travel.  Repeated (file_name, line_no) rows are exact copies, so a hash
+    # distinct over the projected columns drops them.
+    lines = spread_input(log_lines.filter(F.col("line_no") > 0).select("file_name", "line_no", "line"))
     joined = lines.join(files.select(*dict.fromkeys(keep)), "file_name")
-    # Split once in its own projection; the optimizer keeps it separate because
-    # ``fields`` is read by several channel columns.
     parsed = joined.withColumn("fields", split_csv_line(F.col("line")))
     fields = F.col("fields")
     return parsed.select(
@@ -111,4 +122,4 @@ def log_records_with_filter(log_lines: DataFrame, channels: Mapping[str, Rule],
         *([F.col("line")] if keep_line else []),
         *[F.col(c) for c in file_columns],
         *[F.col(f"p_{n}").isNotNull().alias(f"has_{n}") for n in presence],
-    )
+    ).distinct()
