@@ -33,6 +33,15 @@ def split_csv_line(line: Column) -> Column:
     return F.transform(raw, lambda f: F.nullif(f, F.lit("")))
 
 
+def split_csv_raw(line: Column) -> Column:
+    """Array of the line's fields as raw text, quotes kept, blanks as ''.
+
+    Joining it with ',' gives back the line byte for byte.
+    """
+    quoted = F.regexp_extract_all(line, F.lit(CSV_FIELD_PATTERN), 1)
+    return F.when(F.contains(line, F.lit('"')), quoted).otherwise(F.split(line, ",", -1))
+
+
 def count_csv_fields(line: Column) -> Column:
     """Number of fields in a CSV line, respecting quotes."""
     return F.size(split_csv_line(line))

@@ -14,7 +14,8 @@ from fleetlog.functions.csvtext import split_csv_line
 from fleetlog.functions.numeric import to_double
 from fleetlog.operators import catalog, clock, fleet, motion, reports, track
 from fleetlog.plans.fleet import FleetStore
-from fleetlog.session import materialize
+from fleetlog.plans import jobs
+from fleetlog.session import materialize, work_dir
 from fleetlog.sources.logs import log_files, log_records
 
 
@@ -314,3 +315,41 @@ def approx_distinct_pilots(spark: SparkSession, root: str) -> DataFrame:
 
 def overlapping_flights(spark: SparkSession, root: str) -> DataFrame:
     return fleet.overlapping_flights(FleetStore(spark, root).summary)
+
+
+# -- whole jobs that write per-flight CSV files -----------------------------------------
+def _output_root(spark: SparkSession, name: str) -> str:
+    """Folder for a job's files inside the shared work folder of this session."""
+    return work_dir(spark, f"fleetlog-output/{name}/logs")
+
+
+def add_unix_to_logs(spark: SparkSession, root: str) -> DataFrame:
+    """Writes every raw log back with unix and fractional_seconds spliced in (suffix _with_unix)."""
+    lines = FleetStore(spark, root).log_lines
+    body = materialize(jobs.add_unix_to_logs(lines), "with_unix")
+    out = _output_root(spark, "add_unix_to_logs")
+    jobs.write_with_unix(lines, body, out)
+    return body.select("flight_id", "row_idx", "unix", "fractional_seconds")
+
+
+def extract_magnetometer_table(spark: SparkSession, root: str) -> DataFrame:
+    """Writes the 13-column magnetometer table of every flight (suffix _gnss_mag)."""
+    table = materialize(jobs.extract_magnetometer_table(FleetStore(spark, root).log_lines), "gnss_mag")
+    jobs.write_tidy(table, jobs.MAGNETOMETER_COLUMNS, _output_root(spark, "extract_magnetometer_table") + "_gnss_mag")
+    return table
+
+
+def extract_attitude_table(spark: SparkSession, root: str) -> DataFrame:
+    """Writes the 65-column attitude table of every flight (suffix _gnss_att)."""
+    table = materialize(jobs.extract_attitude_table(FleetStore(spark, root).log_lines), "gnss_att")
+    jobs.write_tidy(table, jobs.ATTITUDE_COLUMNS, _output_root(spark, "extract_attitude_table") + "_gnss_att")
+    return table
+
+
+def export_flight_csvs(spark: SparkSession, root: str) -> DataFrame:
+    """Writes every flight back out as its own headed CSV from the long cell table (suffix _export)."""
+    lines = FleetStore(spark, root).log_lines
+    cells = read_logs_long(spark, root).select("flight_id", "row_idx", "col_pos", "cell")
+    heads = log_files(lines).select("flight_id", "header_line")
+    out = jobs.export_flight_csvs(cells, heads, _output_root(spark, "export_flight_csvs"))
+    return materialize(out, "export_summary")
