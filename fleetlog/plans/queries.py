@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from fleetlog.functions import bindings as B
 from fleetlog.functions.csvtext import split_csv_line
 from fleetlog.functions.numeric import to_double
-from fleetlog.operators import catalog, clock, fleet, motion, reports, track
+from fleetlog.operators import catalog, clock, fleet, learn, motion, reports, track
 from fleetlog.plans.fleet import FleetStore
 from fleetlog.plans import jobs
 from fleetlog.session import materialize, work_dir
@@ -353,3 +353,21 @@ def export_flight_csvs(spark: SparkSession, root: str) -> DataFrame:
     heads = log_files(lines).select("flight_id", "header_line")
     out = jobs.export_flight_csvs(cells, heads, _output_root(spark, "export_flight_csvs"))
     return materialize(out, "export_summary")
+
+
+# -- learned models ------------------------------------------------------------------------
+def jamming_state_model(spark: SparkSession, root: str) -> DataFrame:
+    """Jamming state predicted for every sample by a tree trained on four flights in five."""
+    return learn.jamming_state_model(FleetStore(spark, root).rfi)
+
+
+def motor_fault_scores(spark: SparkSession, root: str) -> DataFrame:
+    """Per flight and motor, departure from the aircraft model's normal current at the same speed."""
+    fs = FleetStore(spark, root)
+    motors = materialize(reports.motor_report(fs.clock(B.MOTOR_CHANNELS)), "motors")
+    return learn.motor_fault_scores(motors, fs.flight_models)
+
+
+def launch_point_clusters(spark: SparkSession, root: str) -> DataFrame:
+    """Takeoff points of all flights grouped into launch spots by k-means."""
+    return learn.launch_point_clusters(FleetStore(spark, root).track)
