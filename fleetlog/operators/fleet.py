@@ -231,3 +231,87 @@ def tick_drift_fit(anchors: DataFrame, bucket_s: int = 86_400) -> DataFrame:
     sse = F.greatest(F.col("_syy") - F.col("_sxy") * F.col("_sxy") / F.col("_sxx"), F.lit(0.0))
     return g.filter(F.col("n_seconds") >= 2).select(
         "flight_id", "segment", "n_seconds", "slope", "intercept", F.sqrt(sse / F.col("n_seconds")).alias("rmse"))
+
+
+# Grid levels (degrees) for the nearest-site search, finest first.  The last
+# level's 3x3 neighbourhood covers the whole globe, so every launch resolves.
+SITE_GRID_LEVELS = (0.5, 4.0, 30.0, 180.0)
+_R_MIN = 6_356_752.0  # polar radius, m: a safe lower bound for distances on the ellipsoid
+
+
+def _cell(lat, lon, g: float):
+    n_lon = int(round(360.0 / g))
+    return (F.floor((lat + 90.0) / g).cast("int"),
+            F.pmod(F.floor((lon + 180.0) / g).cast("int"), F.lit(n_lon)))
+
+
+def _outside_block_bound(lat, g: float):
+    """Lower bound (m) on the horizontal distance from a point at ``lat`` to
+    any site outside its 3x3 cell block: the site is more than ``g`` degrees
+    away in latitude, or in longitude within the block's latitude band."""
+    from math import radians, sin
+    if g >= 90.0:
+        # The 3x3 block of such cells covers the globe: nothing lies outside.
+        return F.lit(float("inf"))
+    half = radians(g) / 2
+    phi = F.abs(F.radians(lat))
+    band = F.least(phi + F.lit(radians(2 * g)), F.lit(radians(90.0)))
+    s_lon = F.sqrt(F.greatest(F.cos(phi) * F.cos(band), F.lit(0.0))) * F.lit(sin(half))
+    theta = F.least(F.lit(2 * half), 2 * F.asin(F.least(s_lon, F.lit(1.0))))
+    return F.lit(0.99 * _R_MIN) * F.sin(theta)
+
+
+def nearest_sites(points: DataFrame, sites: DataFrame, stage=None) -> DataFrame:
+    """Nearest site of each point by horizontal distance in the site's ENU frame.
+
+    ``points``: flight_id, lat, lon, h.  ``sites``: site_id, lat0, lon0, h0.
+    Returns flight_id, nearest_site_id, nearest_dist_m (ties to the smaller id).
+    Each level is an equi-join on grid cells; no pair outside a point's
+    neighbourhood is formed, and a point leaves the search as soon as its best
+    candidate is provably nearest.
+    """
+    from fleetlog.functions.geo import enu
+    remaining = points.select("flight_id", "lat", "lon", "h")
+    resolved = None
+    for g in SITE_GRID_LEVELS:
+        clat, clon = _cell(F.col("lat0"), F.col("lon0"), g)
+        keyed = sites.select("site_id", "lat0", "lon0", "h0", clat.alias("_ca"), clon.alias("_co"))
+        plat, plon = _cell(F.col("lat"), F.col("lon"), g)
+        n_lon = int(round(360.0 / g))
+        offs = F.array(*[F.struct(F.lit(a).alias("da"), F.lit(b).alias("do")) for a in (-1, 0, 1) for b in (-1, 0, 1)])
+        probes = (remaining.select("*", plat.alias("_pa"), plon.alias("_po"), F.explode(offs).alias("_o"))
+                  .select("flight_id", "lat", "lon", "h", (F.col("_pa") + F.col("_o.da")).alias("_ca"),
+                          F.pmod(F.col("_po") + F.col("_o.do"), F.lit(n_lon)).alias("_co"))
+                  .distinct())
+        cand = probes.join(keyed, ["_ca", "_co"])
+        e, n, _ = enu(F.col("lat"), F.col("lon"), F.coalesce("h", F.lit(0.0)), F.col("lat0"), F.col("lon0"),
+                      F.col("h0"))
+        best = cand.withColumn("_d", F.sqrt(e * e + n * n)).groupBy("flight_id", "lat").agg(
+            F.min_by(F.struct("_d", "site_id"), F.struct("_d", "site_id")).alias("b"))
+        best = best.select("flight_id", F.col("b.site_id").alias("nearest_site_id"),
+                           F.col("b._d").alias("nearest_dist_m"),
+                           (F.col("b._d") <= _outside_block_bound(F.col("lat"), g)).alias("_ok"))
+        if stage is not None:
+            best = stage(best, f"nearest_site_{g}")
+        done = best.filter("_ok").drop("_ok")
+        resolved = done if resolved is None else resolved.unionByName(done)
+        remaining = remaining.join(done.select("flight_id"), "flight_id", "left_anti")
+    return resolved
+
+
+def launch_site_mismatch(track: DataFrame, flight_sites_df: DataFrame, sites: DataFrame, stage=None) -> DataFrame:
+    """Flights whose first fix lies outside the recorded site's radius or nearer another site."""
+    from fleetlog.functions.geo import enu
+    launch = (track.join(flight_sites_df.filter(F.col("site_id").isNotNull()), "flight_id")
+              .groupBy("flight_id", "site_id")
+              .agg(F.min_by(F.struct("lat", "lon", "alt_msl"), "row_idx").alias("p"))
+              .select("flight_id", F.col("site_id").alias("recorded_site_id"), F.col("p.lat").alias("lat"),
+                      F.col("p.lon").alias("lon"), F.col("p.alt_msl").alias("h")))
+    s = sites.select("site_id", "lat0", "lon0", "h0", "radius_m")
+    rec = launch.join(s.withColumnRenamed("site_id", "recorded_site_id"), "recorded_site_id")
+    e, n, _ = enu(F.col("lat"), F.col("lon"), F.coalesce("h", F.lit(0.0)), F.col("lat0"), F.col("lon0"), F.col("h0"))
+    rec = rec.withColumn("launch_dist_m", F.sqrt(e * e + n * n))
+    near = nearest_sites(rec.select("flight_id", "lat", "lon", "h"), s, stage)
+    j = rec.join(near, "flight_id")
+    return j.filter((F.col("launch_dist_m") > F.col("radius_m")) | (F.col("nearest_site_id") != F.col("recorded_site_id"))
+                    ).select("flight_id", "recorded_site_id", "launch_dist_m", "nearest_site_id", "nearest_dist_m")

@@ -371,3 +371,9 @@ def motor_fault_scores(spark: SparkSession, root: str) -> DataFrame:
 def launch_point_clusters(spark: SparkSession, root: str) -> DataFrame:
     """Takeoff points of all flights grouped into launch spots by k-means."""
     return learn.launch_point_clusters(FleetStore(spark, root).track)
+
+
+def launch_site_mismatch(spark: SparkSession, root: str) -> DataFrame:
+    """Flights launched outside their recorded site's radius or nearer another site."""
+    fs = FleetStore(spark, root)
+    return fleet.launch_site_mismatch(fs.track, fs.flight_sites, fs.sites, stage=materialize)
