@@ -8,9 +8,10 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# One CSV field after the separator (or at line start): either a double-quoted
-# field with doubled quotes inside, or a run of non-comma characters.
-CSV_FIELD_PATTERN = r'(?:^|,)("(?:[^"]|"")*"|[^,]*)'
+# One CSV field that starts at the line start or right after a separator:
+# either a double-quoted field with doubled quotes inside, or a run of
+# non-comma characters (possibly empty).
+CSV_FIELD_PATTERN = r'(?<=^|,)("(?:[^"]|"")*"|[^,]*)'
 
 
 def unquote_field(field: Column) -> Column:

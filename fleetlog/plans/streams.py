@@ -18,10 +18,15 @@ from fleetlog.streaming.store import BUCKET
 
 
 def table_stream(spark: SparkSession, root: str, name: str, files_per_batch: int = 1) -> DataFrame:
-    """A table of the fleet store read as a file stream."""
+    """A table of the fleet store read as a file stream: a folder of part
+    files is streamed file by file; a single file is one batch."""
+    import os
     schema = read_table(spark, root, name).schema
-    return (spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_batch)
-            .option("pathGlobFilter", f"{name}.parquet").parquet(root))
+    path = os.path.join(root, f"{name}.parquet")
+    r = spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_batch)
+    if os.path.isdir(path):
+        return r.parquet(path)
+    return r.option("pathGlobFilter", f"{name}.parquet").parquet(root)
 
 
 def _state(spark: SparkSession, name: str) -> str:

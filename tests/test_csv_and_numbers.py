@@ -28,3 +28,8 @@ def test_numbers(spark):
     assert got == [None, None, None, None, 12.0, None, None, None, None, None, -350.0, 7.0, None, None]
     ints = [r[0] for r in df.select(to_long(F.col("c"))).collect()]
     assert ints[4] == 12 and ints[11] == 7 and ints[10] is None
+
+
+def test_quoted_line_with_leading_and_trailing_blanks(spark):
+    df = spark.createDataFrame([(',"x,y",,"",z,',)], "line string")
+    assert df.select(split_csv_line(F.col("line"))).first()[0] == [None, "x,y", None, None, "z", None]
