@@ -63,3 +63,8 @@ def utc_micros(ts: Column) -> Column:
     """Epoch microseconds of a timestamp without zone read as UTC (no session-zone shift)."""
     epoch = F.lit("1970-01-01 00:00:00").cast("timestamp_ntz")
     return F.timestamp_diff("MICROSECOND", epoch, ts.cast("timestamp_ntz"))
+
+
+def utc_timestamp(ts: Column) -> Column:
+    """A timestamp without zone, read as UTC, as an instant (TIMESTAMP) that no session zone shifts."""
+    return F.timestamp_micros(utc_micros(ts))

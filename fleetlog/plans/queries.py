@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from fleetlog.functions import bindings as B
 from fleetlog.functions.csvtext import split_csv_line
+from fleetlog.functions.gnss_time import utc_timestamp
 from fleetlog.functions.numeric import to_double
 from fleetlog.operators import catalog, clock, fleet, learn, motion, reports, track
 from fleetlog.plans.fleet import FleetStore
@@ -227,13 +228,18 @@ def quarantine_bad_rows(spark: SparkSession, root: str) -> DataFrame:
 
 
 # -- catalog ------------------------------------------------------------------------
+def _as_instants(df: DataFrame, *columns: str) -> DataFrame:
+    """Publishes catalog times (stored as UTC wall-clock) as TIMESTAMP instants."""
+    return df.withColumns({c: utc_timestamp(F.col(c)) for c in columns})
+
+
 def latest_uploads(spark: SparkSession, root: str) -> DataFrame:
-    return FleetStore(spark, root).uploads
+    return _as_instants(FleetStore(spark, root).uploads, "uploaded_at", "first_uploaded_at")
 
 
 def catalog_reconciliation(spark: SparkSession, root: str) -> DataFrame:
     fs = FleetStore(spark, root)
-    return catalog.catalog_reconciliation(fs.log_lines, fs.flight_files)
+    return _as_instants(catalog.catalog_reconciliation(fs.log_lines, fs.flight_files), "last_uploaded_at")
 
 
 def upload_aircraft_match(spark: SparkSession, root: str) -> DataFrame:
@@ -249,7 +255,7 @@ def validate_log_files(spark: SparkSession, root: str) -> DataFrame:
 
 def upload_latency(spark: SparkSession, root: str) -> DataFrame:
     fs = FleetStore(spark, root)
-    return fleet.upload_latency(fs.summary, fs.uploads)
+    return _as_instants(fleet.upload_latency(fs.summary, fs.uploads), "first_uploaded_at")
 
 
 # -- fleet ----------------------------------------------------------------------------

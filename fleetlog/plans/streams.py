@@ -11,6 +11,7 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from fleetlog.functions.gnss_time import utc_timestamp
 from fleetlog.session import work_dir
 from fleetlog.sources.tables import read_table
 from fleetlog.streaming import jobs as S
@@ -62,4 +63,5 @@ def ingest_logs_incremental(spark: SparkSession, root: str) -> DataFrame:
     S.ingest_incremental(spark, lines, files, state)
     # A second run finds nothing new and leaves the table unchanged.
     out = S.ingest_incremental(spark, lines, files, state)
-    return out.drop(BUCKET).select("flight_id", "row_idx", "unix", "fractional_seconds", "t_us", "uploaded_at")
+    return out.drop(BUCKET).select("flight_id", "row_idx", "unix", "fractional_seconds", "t_us",
+                                   utc_timestamp(F.col("uploaded_at")).alias("uploaded_at"))
