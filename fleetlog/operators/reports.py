@@ -75,8 +75,13 @@ def battery_per_flight(clock: DataFrame) -> DataFrame:
         (to_double(F.col("voltage")) / 1000).alias("v"),
         to_double(F.col("percent")).alias("pct"),
         to_double(F.col("temp")).alias("temp"),
-        (to_double(F.col("current")) / 1000).alias("a"))
+        to_double(F.col("current")).alias("ma"))
     o = F.struct("t_us", "row_idx")
+    # The mean is summed exactly in decimal so that it does not depend on the
+    # order in which partitions are combined; out-of-range cells fall back to
+    # a double mean.
+    exact_mean_ma = F.sum(F.col("ma").cast("decimal(38,6)")).cast("double") / F.count("ma")
+    mean_a = F.when(F.max(F.abs("ma")) < 1e20, exact_mean_ma).otherwise(F.avg("ma")) / 1000
 
     def first_of(c):
         return F.min_by(c, F.when(F.col(c).isNotNull(), o))
@@ -87,7 +92,7 @@ def battery_per_flight(clock: DataFrame) -> DataFrame:
         F.count("v").alias("_nv"),
         first_of("v").alias("start_v"), last_of("v").alias("end_v"), F.min("v").alias("min_v"),
         (first_of("pct") - last_of("pct")).alias("pct_used"),
-        F.max("temp").alias("max_temp"), F.avg("a").alias("mean_current_a"))
+        F.max("temp").alias("max_temp"), mean_a.alias("mean_current_a"))
     return agg.filter("_nv > 0").drop("_nv")
 
 

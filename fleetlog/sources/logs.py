@@ -29,14 +29,19 @@ def flight_id_of(file_name: Column) -> Column:
     return F.regexp_replace(file_name, r"\.csv$", "")
 
 
-def spread_input(df: DataFrame) -> DataFrame:
-    """Round-robin repartitions a scan that yields fewer partitions than the
-    cluster's default parallelism (for example one large row group), so that
-    parsing runs on every core.  Well-split inputs pass through untouched."""
-    want = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < want:
-        return df.repartition(want)
-    return df
+def lines_by_file(log_lines: DataFrame) -> DataFrame:
+    """Data lines (line_no > 0) hash-partitioned by ``file_name``.
+
+    This is the one shuffle of raw text in the whole parse: the join with the
+    per-file bindings reuses the partitioning (as a sort-merge join, or as a
+    broadcast join once adaptive execution has measured the per-file side),
+    and so does the removal of repeated (file_name, line_no) copies.  A file is
+    one flight, so no partition holds more than whole flights; adaptive
+    execution coalesces small partitions.
+    """
+    return (log_lines.filter(F.col("line_no") > 0)
+            .select("file_name", "line_no", "line")
+            .repartition("file_name"))
 
 
 def distinct_lines(log_lines: DataFrame) -> DataFrame:
@@ -103,13 +108,15 @@ def log_records_with_filter(log_lines: DataFrame, channels: Mapping[str, Rule],
     tells whether the file has a header bound to it.
     """
     channels = dict(channels)
-    files = bind_positions(log_files(log_lines), channels).filter(file_filter)
+    files = bind_positions(log_files(log_lines), channels)
     keep = ["file_name", "flight_id", "n_header", *[f"p_{n}" for n in channels], *file_columns]
-    # Split and project map-side, before any shuffle: only the bound channels
-    # travel.  Repeated (file_name, line_no) rows are exact copies, so a hash
-    # distinct over the projected columns drops them.
-    lines = spread_input(log_lines.filter(F.col("line_no") > 0).select("file_name", "line_no", "line"))
-    joined = lines.join(files.select(*dict.fromkeys(keep)), "file_name")
+    # Repeated (file_name, line_no) rows are exact copies; dropping them by
+    # that key needs no shuffle beyond the one of lines_by_file.
+    joined = (lines_by_file(log_lines).join(files.select(*dict.fromkeys(keep)), "file_name")
+              .dropDuplicates(["file_name", "line_no"])
+              # Filtering after the de-duplication keeps the header expressions
+              # from being pushed into the scan and expanded once per reference.
+              .filter(file_filter))
     parsed = joined.withColumn("fields", split_csv_line(F.col("line")))
     fields = F.col("fields")
     return parsed.select(
@@ -122,4 +129,4 @@ def log_records_with_filter(log_lines: DataFrame, channels: Mapping[str, Rule],
         *([F.col("line")] if keep_line else []),
         *[F.col(c) for c in file_columns],
         *[F.col(f"p_{n}").isNotNull().alias(f"has_{n}") for n in presence],
-    ).distinct()
+    )
