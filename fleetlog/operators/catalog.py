@@ -38,6 +38,46 @@ def latest_uploads(flight_files: DataFrame) -> DataFrame:
         "first_uploaded_at", F.col("l.size_bytes").alias("size_bytes"), "n_uploads")
 
 
+CATALOG_STATE_COLUMNS = ("file_name", "latest", "upload_times")
+
+
+def upload_state(flight_files: DataFrame) -> DataFrame:
+    """Upload rows folded to one state row per file: the latest upload row
+    (struct) and the set of distinct upload times."""
+    rows = flight_files.select(*FLIGHT_FILE_COLUMNS).distinct()
+    latest = F.max_by(F.struct(*[c for c in FLIGHT_FILE_COLUMNS if c != "file_name"]), "uploaded_at")
+    return rows.groupBy("file_name").agg(latest.alias("latest"),
+                                         F.array_sort(F.collect_set("uploaded_at")).alias("upload_times"))
+
+
+def merge_upload_state(stored: DataFrame | None, new_rows: DataFrame) -> DataFrame:
+    """The state of each file named in ``new_rows`` after merging them into
+    ``stored``: latest row by upload time, union of upload times.
+
+    The merge is associative, commutative and idempotent (rows equal in
+    file_name and uploaded_at are copies), so upload rows may arrive in any
+    order and batch split, and re-sent batches change nothing.
+    """
+    incoming = upload_state(new_rows)
+    if stored is None:
+        return incoming
+    touched = stored.join(incoming.select("file_name"), "file_name", "left_semi")
+    both = touched.select(*CATALOG_STATE_COLUMNS).unionByName(incoming)
+    return both.groupBy("file_name").agg(
+        F.max_by("latest", F.col("latest.uploaded_at")).alias("latest"),
+        F.array_sort(F.array_distinct(F.flatten(F.collect_list("upload_times")))).alias("upload_times"))
+
+
+def current_uploads(state: DataFrame) -> DataFrame:
+    """The published catalog of a state table (same columns as latest_uploads)."""
+    return state.select(
+        "file_name", clean_serial(F.col("latest.aircraft_serial")).alias("serial_clean"),
+        F.col("latest.site_id").alias("site_id"), F.col("latest.pilot_code").alias("pilot_code"),
+        F.col("latest.exporter").alias("exporter"), F.col("latest.uploaded_at").alias("uploaded_at"),
+        F.array_min("upload_times").alias("first_uploaded_at"), F.col("latest.size_bytes").alias("size_bytes"),
+        F.size("upload_times").cast("bigint").alias("n_uploads"))
+
+
 def file_serials(log_lines: DataFrame) -> DataFrame:
     """The landing-folder serial of each log file."""
     return log_lines.groupBy("file_name").agg(F.min("aircraft_serial").alias("folder_serial"))
@@ -182,3 +222,62 @@ def channel_bindings(log_lines: DataFrame) -> DataFrame:
                                 pos.alias("col_pos"), F.try_element_at("headers", pos).alias("header"),
                                 F.lit(rule).alias("rule")))
     return files.select("flight_id", "file_name", F.inline(F.array(*entries)))
+
+
+# SQL statements of the same catalog tables, over tables registered under
+# their names.  They state each result declaratively and serve as an
+# independent check of the DataFrame plans above.
+
+LATEST_UPLOADS_SQL = r"""
+WITH d AS (
+  SELECT DISTINCT file_name, aircraft_serial, site_id, pilot_code, exporter, uploaded_at, size_bytes, notes
+  FROM flight_files),
+agg AS (
+  SELECT file_name, min(uploaded_at) AS first_uploaded_at, count(DISTINCT uploaded_at) AS n_uploads
+  FROM d GROUP BY file_name),
+ranked AS (
+  SELECT *, row_number() OVER (PARTITION BY file_name ORDER BY uploaded_at DESC) AS rn FROM d)
+SELECT r.file_name,
+       upper(regexp_replace(r.aircraft_serial, '^\s+|\s+$', '', 'g')) AS serial_clean,
+       r.site_id, r.pilot_code, r.exporter, r.uploaded_at, a.first_uploaded_at, r.size_bytes, a.n_uploads
+FROM ranked r JOIN agg a USING (file_name)
+WHERE r.rn = 1
+"""
+
+CATALOG_RECONCILIATION_SQL = """
+WITH l AS (SELECT DISTINCT file_name FROM log_lines),
+c AS (SELECT file_name, max(uploaded_at) AS last_uploaded_at FROM flight_files GROUP BY file_name)
+SELECT coalesce(l.file_name, c.file_name) AS file_name,
+       CASE WHEN l.file_name IS NULL THEN 'no_lines' ELSE 'no_catalog' END AS side,
+       CASE WHEN l.file_name IS NULL THEN c.last_uploaded_at END AS last_uploaded_at
+FROM l FULL OUTER JOIN c ON l.file_name = c.file_name
+WHERE l.file_name IS NULL OR c.file_name IS NULL
+"""
+
+DUPLICATE_LINES_SQL = """
+WITH d AS (SELECT DISTINCT file_name, line_no, line FROM log_lines),
+raw AS (SELECT file_name, count(*) AS n_rows, count(*) - count(DISTINCT line_no) AS n_duplicate_rows
+        FROM log_lines GROUP BY file_name),
+rec AS (SELECT file_name, count(*) FILTER (WHERE line_no > 0) AS n_records FROM d GROUP BY file_name),
+rep AS (SELECT a.file_name, count(*) AS n_repeated_text
+        FROM d a JOIN d b ON a.file_name = b.file_name AND b.line_no = a.line_no - 1
+        WHERE b.line_no > 0 AND a.line = b.line
+        GROUP BY a.file_name)
+SELECT raw.file_name, raw.n_rows, raw.n_duplicate_rows, rec.n_records,
+       coalesce(rep.n_repeated_text, 0) AS n_repeated_text
+FROM raw JOIN rec USING (file_name) LEFT JOIN rep USING (file_name)
+"""
+
+UPLOAD_AIRCRAFT_MATCH_SQL = """
+WITH lu AS (""" + LATEST_UPLOADS_SQL + """),
+fs AS (SELECT file_name, min(aircraft_serial) AS folder_serial FROM log_lines GROUP BY file_name)
+SELECT lu.file_name, lu.serial_clean,
+       typed.model IS NOT NULL AS registered,
+       fs.folder_serial,
+       coalesce(lu.serial_clean = fs.folder_serial, false) AS agrees,
+       coalesce(folder.model, typed.model) AS model
+FROM lu
+LEFT JOIN fs USING (file_name)
+LEFT JOIN aircraft typed ON typed.aircraft_serial = lu.serial_clean
+LEFT JOIN aircraft folder ON folder.aircraft_serial = fs.folder_serial
+"""

@@ -6,6 +6,8 @@ the published output of each query.
 """
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -234,7 +236,15 @@ def _as_instants(df: DataFrame, *columns: str) -> DataFrame:
 
 
 def latest_uploads(spark: SparkSession, root: str) -> DataFrame:
-    return _as_instants(FleetStore(spark, root).uploads, "uploaded_at", "first_uploaded_at")
+    """Merges the upload rows into a stored catalog table (by file_name) and
+    publishes one current row per file.  The rows are merged a second time to
+    show that reprocessing an upload batch leaves the table unchanged."""
+    from fleetlog.streaming.store import merge_catalog
+    path = work_dir(spark, f"fleetlog-catalog/{uuid.uuid4().hex[:8]}")
+    files = FleetStore(spark, root).flight_files
+    merge_catalog(spark, path, files)
+    state = merge_catalog(spark, path, files)
+    return _as_instants(catalog.current_uploads(state), "uploaded_at", "first_uploaded_at")
 
 
 def catalog_reconciliation(spark: SparkSession, root: str) -> DataFrame:
