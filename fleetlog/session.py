@@ -19,10 +19,10 @@ DEFAULT_CONF = {
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.adaptive.advisoryPartitionSizeInBytes": "64m",
-    # Broadcast only what run-time statistics prove small: no broadcast is
-    # planned from static size estimates, and adaptive execution turns a
-    # join into a broadcast join after measuring the smaller side.
-    "spark.sql.autoBroadcastJoinThreshold": "-1",
+    # Broadcast only what size checks prove small: the planner's estimate
+    # (Spark's default 10 MB limit) for the fixed registries, and run-time
+    # statistics for everything else, where adaptive execution turns a join
+    # into a broadcast join after measuring the smaller side.
     "spark.sql.adaptive.autoBroadcastJoinThreshold": "32m",
     "spark.sql.files.maxPartitionBytes": "128m",
     "spark.ui.enabled": "false",

@@ -56,7 +56,7 @@ def start_jamming_bands_stream(lines: DataFrame, state_root: str, n_buckets: int
                                available_now: bool = True) -> StreamingQuery:
     """Keeps ``<state_root>/bands`` equal to the jamming bands of all rows so far."""
     def compute(raw: DataFrame, buckets: list[int]) -> DataFrame:
-        recs = clock.clock_records(raw, B.RFI_CHANNELS)
+        recs = materialize(clock.clock_records(raw, B.RFI_CHANNELS), "stream_records")
         return reports.jamming_bands(reports.rfi_report(clock.flight_clock(recs)))
     w = (lines.writeStream.foreachBatch(_bucket_job(state_root + "/raw_lines", state_root + "/bands", compute,
                                                     n_buckets))
