@@ -136,3 +136,15 @@ def clock_quality(clock: DataFrame) -> DataFrame:
             .select("flight_id", "n_rows", "n_no_time", "n_next_second", "n_within_second", "n_median",
                     "n_no_rate", F.coalesce("n_backwards", F.lit(0)).cast("bigint").alias("n_backwards"),
                     "has_tick"))
+
+
+# SQL statement of the gap table over a table named flight_clock, stating the
+# result declaratively as an independent check of time_gaps.
+TIME_GAPS_SQL = """
+SELECT * FROM (
+  SELECT flight_id, row_idx AS after_row_idx, lag(t_us) OVER w AS gap_start_us, t_us AS gap_end_us,
+         (t_us - lag(t_us) OVER w) / 1e6 AS gap_s
+  FROM flight_clock WHERE t_us IS NOT NULL
+  WINDOW w AS (PARTITION BY flight_id ORDER BY t_us, row_idx))
+WHERE gap_end_us - gap_start_us > 1000000
+"""

@@ -315,3 +315,63 @@ def launch_site_mismatch(track: DataFrame, flight_sites_df: DataFrame, sites: Da
     j = rec.join(near, "flight_id")
     return j.filter((F.col("launch_dist_m") > F.col("radius_m")) | (F.col("nearest_site_id") != F.col("recorded_site_id"))
                     ).select("flight_id", "recorded_site_id", "launch_dist_m", "nearest_site_id", "nearest_dist_m")
+
+
+# SQL statements of the fleet tables above over a table named flight_summary
+# (and the registries).  They state each result declaratively and serve as an
+# independent check of the DataFrame plans.
+
+AIRCRAFT_DAILY_USAGE_SQL = """
+SELECT aircraft_serial, CAST(make_timestamp(start_us) AS DATE) AS day, count(*) AS n_flights,
+       sum(duration_s) AS flight_seconds, max(duration_s) AS max_flight_s
+FROM flight_summary WHERE start_us IS NOT NULL
+GROUP BY 1, 2
+"""
+
+ROLLING_FLIGHT_HOURS_SQL = """
+WITH d AS (
+  SELECT aircraft_serial, CAST(make_timestamp(start_us) AS DATE) AS day, count(*) AS n, sum(duration_s) AS s
+  FROM flight_summary WHERE start_us IS NOT NULL GROUP BY 1, 2)
+SELECT a.aircraft_serial, a.day, sum(b.s / 3600) AS hours_7d, sum(b.n) AS flights_7d
+FROM d a JOIN d b ON a.aircraft_serial = b.aircraft_serial AND b.day BETWEEN a.day - INTERVAL 6 DAY AND a.day
+GROUP BY 1, 2
+"""
+
+FLIGHT_HOURS_ROLLUP_SQL = """
+WITH f AS (
+  SELECT coalesce(a.model, 'unknown') AS model, s.site_id, strftime(make_timestamp(s.start_us), '%Y-%m') AS month,
+         s.duration_s
+  FROM flight_summary s LEFT JOIN aircraft a USING (aircraft_serial) WHERE s.start_us IS NOT NULL)
+SELECT 'model_site_month' AS level, model, site_id, month, count(*) AS n_flights, sum(duration_s / 3600) AS hours
+FROM f GROUP BY model, site_id, month
+UNION ALL SELECT 'model_month', model, NULL, month, count(*), sum(duration_s / 3600) FROM f GROUP BY model, month
+UNION ALL SELECT 'model', model, NULL, NULL, count(*), sum(duration_s / 3600) FROM f GROUP BY model
+UNION ALL SELECT 'total', NULL, NULL, NULL, count(*), sum(duration_s / 3600) FROM f
+"""
+
+LONGEST_FLIGHTS_SQL = """
+SELECT * FROM (
+  SELECT aircraft_serial,
+         CAST(row_number() OVER (PARTITION BY aircraft_serial ORDER BY duration_s DESC, flight_id) AS INT) AS rank,
+         flight_id, duration_s
+  FROM flight_summary WHERE duration_s IS NOT NULL)
+WHERE rank <= 3
+"""
+
+LATEST_FLIGHTS_SQL = """
+SELECT * FROM (
+  SELECT aircraft_serial,
+         CAST(row_number() OVER (PARTITION BY aircraft_serial ORDER BY start_us DESC, flight_id) AS INT) AS rank,
+         flight_id, start_us, duration_s
+  FROM flight_summary WHERE start_us IS NOT NULL)
+WHERE rank <= 3
+"""
+
+OVERLAPPING_FLIGHTS_SQL = """
+SELECT a.flight_id AS flight_a, b.flight_id AS flight_b, a.aircraft_serial,
+       (least(a.end_us, b.end_us) - greatest(a.start_us, b.start_us)) / 1e6 AS overlap_s
+FROM flight_summary a JOIN flight_summary b
+  ON a.aircraft_serial = b.aircraft_serial AND a.flight_id < b.flight_id
+ AND a.start_us <= b.end_us AND b.start_us <= a.end_us
+WHERE a.start_us IS NOT NULL AND a.end_us IS NOT NULL AND b.start_us IS NOT NULL AND b.end_us IS NOT NULL
+"""

@@ -168,3 +168,38 @@ def magnetic_field_stats(mag: DataFrame) -> DataFrame:
     return m.groupBy("flight_id").agg(
         F.count(F.lit(1)).alias("n"), F.avg("m").alias("mean_m"), F.stddev_samp("m").alias("stddev_m"),
         F.min("m").alias("min_m"), F.max("m").alias("max_m"))
+
+
+# SQL statements of two report tables over a table named rfi_report, stating
+# each result declaratively as an independent check of the plans above.
+
+JAMMING_BANDS_SQL = """
+WITH s AS (
+  SELECT flight_id, row_idx, t_rel,
+         CASE WHEN coalesce(gps_hw_jamming_state, 0) >= 2 THEN 2
+              WHEN coalesce(gps_hw_jamming_state, 0) = 1 THEN 1 END AS cls
+  FROM rfi_report
+  WHERE flight_id IN (SELECT flight_id FROM rfi_report GROUP BY 1 HAVING count(gps_hw_jamind) > 0)),
+r AS (
+  SELECT *, row_number() OVER (PARTITION BY flight_id ORDER BY row_idx)
+          - row_number() OVER (PARTITION BY flight_id, cls ORDER BY row_idx) AS grp
+  FROM s),
+b AS (
+  SELECT flight_id, cls AS level, min(row_idx) AS r0, arg_min(t_rel, row_idx) AS start_s,
+         arg_max(t_rel, row_idx) AS end_s, count(*) AS n_samples
+  FROM r WHERE cls IS NOT NULL GROUP BY flight_id, cls, grp)
+SELECT flight_id, row_number() OVER (PARTITION BY flight_id ORDER BY r0) AS band_id, level, start_s, end_s, n_samples
+FROM b
+"""
+
+CHANNEL_AVAILABILITY_SQL = """
+SELECT flight_id, channel, bool_or(v IS NOT NULL) AS present
+FROM (SELECT flight_id, 'gps_num_sv' AS channel, gps_num_sv AS v FROM rfi_report
+      UNION ALL SELECT flight_id, 'gps_hw_noiseperms', gps_hw_noiseperms FROM rfi_report
+      UNION ALL SELECT flight_id, 'gps_hw_agccnt', gps_hw_agccnt FROM rfi_report
+      UNION ALL SELECT flight_id, 'gps_hw_jamind', gps_hw_jamind FROM rfi_report
+      UNION ALL SELECT flight_id, 'gps_hw_jamming_state', gps_hw_jamming_state FROM rfi_report
+      UNION ALL SELECT flight_id, 'battery_v', battery_v FROM rfi_report
+      UNION ALL SELECT flight_id, 'battery_a', battery_a FROM rfi_report)
+GROUP BY 1, 2
+"""
