@@ -185,6 +185,27 @@ def file_checks(log_lines: DataFrame, flight_files: DataFrame, aircraft: DataFra
         F.when(no_dt, F.lit("rejected")).when(any_flag, F.lit("warning")).otherwise(F.lit("ok")).alias("status"))
 
 
+CHECK_FLAGS = ("no_date_time", "no_tick", "no_catalog", "unknown_aircraft", "size_mismatch", "few_fixes")
+
+
+def rejected_with_reasons(checks: DataFrame) -> DataFrame:
+    """Rejected files of a ``file_checks`` table with every flag that is set,
+    comma-joined (``short_lines`` when any record is short)."""
+    reasons = F.array_compact(F.array(
+        *[F.when(F.col(f), F.lit(f)) for f in CHECK_FLAGS[:2]],
+        F.when(F.col("short_lines") > 0, F.lit("short_lines")),
+        *[F.when(F.col(f), F.lit(f)) for f in CHECK_FLAGS[2:]]))
+    return (checks.filter(F.col("status") == "rejected")
+            .select("file_name", "status", F.array_join(reasons, ",").alias("reasons")))
+
+
+def accepted_lines(log_lines: DataFrame, checks: DataFrame) -> DataFrame:
+    """Log lines of files that passed validation (status ok or warning), the
+    input that downstream jobs should read."""
+    ok = checks.filter(F.col("status") != "rejected").select("file_name")
+    return log_lines.join(ok, "file_name", "left_semi")
+
+
 def quarantine_reasons(records: DataFrame) -> DataFrame:
     """Records that cannot be timed or parsed, with comma-joined reasons.
 

@@ -224,9 +224,14 @@ def magnetic_field_stats(spark: SparkSession, root: str) -> DataFrame:
 
 
 def quarantine_bad_rows(spark: SparkSession, root: str) -> DataFrame:
+    """Writes every record that cannot be timed or parsed, with its raw line
+    and reasons, to the quarantine folder; returns the written records."""
     chans = {**B.CLOCK_CHANNELS, "latitude": B.LATITUDE, "longitude": B.LONGITUDE}
-    recs = log_records(FleetStore(spark, root).log_lines, chans).withColumn("tick_text", F.col("tick"))
-    return catalog.quarantine_reasons(recs).select("flight_id", "row_idx", "reasons")
+    recs = log_records(FleetStore(spark, root).log_lines, chans, keep_line=True).withColumn("tick_text", F.col("tick"))
+    bad = catalog.quarantine_reasons(recs).select("flight_id", "row_idx", "line", "reasons")
+    path = _quarantine_root(spark, "rows")
+    bad.write.parquet(path)
+    return spark.read.parquet(path).select("flight_id", "row_idx", "reasons")
 
 
 # -- catalog ------------------------------------------------------------------------
@@ -258,9 +263,20 @@ def upload_aircraft_match(spark: SparkSession, root: str) -> DataFrame:
 
 
 def validate_log_files(spark: SparkSession, root: str) -> DataFrame:
+    """Checks every log file; writes the rejected ones with their reasons to
+    the quarantine folder.  ``catalog.accepted_lines`` gives downstream jobs
+    the lines of the files that passed."""
     fs = FleetStore(spark, root)
     fixes = fs.track.groupBy("flight_id").agg(F.count(F.lit(1)).alias("n_fixes"))
-    return catalog.file_checks(fs.log_lines, fs.flight_files, fs.aircraft, fixes)
+    checks = materialize(catalog.file_checks(fs.log_lines, fs.flight_files, fs.aircraft, fixes), "file_checks")
+    catalog.rejected_with_reasons(checks).write.parquet(_quarantine_root(spark, "files"))
+    return checks
+
+
+def _quarantine_root(spark: SparkSession, kind: str) -> str:
+    """A new folder for this run's quarantined ``kind`` (rows or files) inside
+    the shared work folder; earlier runs' quarantine is left in place."""
+    return work_dir(spark, f"fleetlog-quarantine/{kind}-{uuid.uuid4().hex[:12]}")
 
 
 def upload_latency(spark: SparkSession, root: str) -> DataFrame:

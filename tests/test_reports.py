@@ -32,3 +32,19 @@ def test_battery_scaling_and_motor_rows(spark):
     assert (r["battery_v"], r["battery_a"]) == (15.4, -8.2)
     m = R.motor_report(df).collect()
     assert len(m) == 4 and sum(1 for x in m if x["current"] is None) == 1
+
+
+def test_rejected_files_and_accepted_lines(spark):
+    from fleetlog.operators import catalog
+    checks = spark.createDataFrame(
+        [("a.csv", True, True, 0, False, False, False, True, "rejected"),
+         ("b.csv", False, True, 2, False, False, False, False, "warning"),
+         ("c.csv", False, False, 0, False, False, False, False, "ok")],
+        "file_name string, no_date_time boolean, no_tick boolean, short_lines bigint, no_catalog boolean, "
+        "unknown_aircraft boolean, size_mismatch boolean, few_fixes boolean, status string")
+    rej = [tuple(r) for r in catalog.rejected_with_reasons(checks).collect()]
+    assert rej == [("a.csv", "rejected", "no_date_time,no_tick,few_fixes")]
+    lines = spark.createDataFrame([(f, 0, "h", "S") for f in ("a.csv", "b.csv", "c.csv", "b.csv")],
+                                  "file_name string, line_no bigint, line string, aircraft_serial string")
+    kept = sorted(r[0] for r in catalog.accepted_lines(lines, checks).collect())
+    assert kept == ["b.csv", "b.csv", "c.csv"]
