@@ -225,12 +225,15 @@ def quarantine_reasons(records: DataFrame) -> DataFrame:
             .filter(F.col("reasons") != ""))
 
 
-def channel_bindings(log_lines: DataFrame) -> DataFrame:
-    """For every file and attitude-table column: the bound header, its position and the rule."""
+def channel_bindings(log_lines: DataFrame, channels=None) -> DataFrame:
+    """For every file and column of a tidy table: the bound header, its
+    position and the rule.  ``channels`` are the table's own channel rules
+    after the shared ten columns (default: the 65-column attitude table)."""
     from fleetlog.functions.bindings import CLOCK_CHANNELS, SHARED_TIDY
-    spec = {"tick": CLOCK_CHANNELS["tick"], **SHARED_TIDY, **ATTITUDE_CHANNELS}
+    channels = ATTITUDE_CHANNELS if channels is None else channels
+    spec = {"tick": CLOCK_CHANNELS["tick"], **SHARED_TIDY, **channels}
     files = bind_positions(log_files(log_lines), spec)
-    order = ["tick", "unix", "fractional_seconds", *SHARED_TIDY, *ATTITUDE_CHANNELS]
+    order = ["tick", "unix", "fractional_seconds", *SHARED_TIDY, *channels]
     entries = []
     for i, name in enumerate(order, start=1):
         if name in spec:

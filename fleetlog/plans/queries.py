@@ -366,8 +366,13 @@ def add_unix_to_logs(spark: SparkSession, root: str) -> DataFrame:
 
 def extract_magnetometer_table(spark: SparkSession, root: str) -> DataFrame:
     """Writes the 13-column magnetometer table of every flight (suffix _gnss_mag)."""
-    table = materialize(jobs.extract_magnetometer_table(FleetStore(spark, root).log_lines), "gnss_mag")
-    jobs.write_tidy(table, jobs.MAGNETOMETER_COLUMNS, _output_root(spark, "extract_magnetometer_table") + "_gnss_mag")
+    lines = FleetStore(spark, root).log_lines
+    table = materialize(jobs.extract_magnetometer_table(lines), "gnss_mag")
+    out = _output_root(spark, "extract_magnetometer_table") + "_gnss_mag"
+    jobs.write_tidy(table, jobs.MAGNETOMETER_COLUMNS, out)
+    # The header bound to each column of each file, for inspection next to the files.
+    (catalog.channel_bindings(lines, B.MAGNETOMETER_CHANNELS)
+     .write.mode("overwrite").parquet(out + "_bindings"))
     return table
 
 

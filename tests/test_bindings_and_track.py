@@ -54,3 +54,15 @@ def test_altitude_fallbacks_and_attitude_defaults(spark):
 
 def test_single_fix_flight_dropped(spark):
     assert _track(spark, ["2025-12-09,17:30:39,1,2,,,,,", "2025-12-09,17:30:40,,2,,,,,"]) == []
+
+
+def test_magnetometer_bindings_list_thirteen_columns(spark):
+    from fleetlog.functions import bindings as B
+    from fleetlog.operators.catalog import channel_bindings
+    lines = make_log_lines(spark, {"f.csv": ["GPS:Date,GPS:Time,Clock:Tick#,IMU_ATTI(0):magYaw,IMU_ATTI(0):magX,"
+                                             "IMU_ATTI(0):magY,IMU_ATTI(0):magZ", "2026-03-14,17:30:39,1,2,3,4,5"]})
+    rows = channel_bindings(lines, B.MAGNETOMETER_CHANNELS).orderBy("ordinal").collect()
+    assert [r["column"] for r in rows][-3:] == ["mag_x", "mag_y", "mag_z"]
+    assert len(rows) == 13
+    # mag+y binds the earlier magYaw header, as the substring rule says.
+    assert rows[-2]["header"] == "IMU_ATTI(0):magYaw"
