@@ -216,21 +216,35 @@ def overlapping_flights(summary: DataFrame, bucket_us: int = OVERLAP_BUCKET_US)
                     F.col("a_aircraft_serial").alias("aircraft_serial"), ((hi - lo) / F.lit(1e6)).alias("overlap_s"))
 
 
-def tick_drift_fit(anchors: DataFrame, bucket_s: int = 86_400) -> DataFrame:
-    """Least-squares line of anchor tick against GNSS second per counter segment."""
+def tick_drift_fit(anchors: DataFrame, bucket_s: int = 86_400, stage=lambda df, label: df) -> DataFrame:
+    """Least-squares line of anchor tick against GNSS second per counter segment.
+
+    ``stage(df, label)`` is applied to the per-second segment table, which
+    the fit reads three times (for example to store it and cut lineage)."""
     a = anchors.filter(F.col("first_tick").isNotNull()).select("flight_id", "unix", "first_tick")
     bucket = F.floor(F.col("unix") / bucket_s)
     p = previous_values(a, ["flight_id"], ["unix"], ["first_tick"], bucket)
     p = p.withColumn("_reset", F.coalesce((F.col("first_tick") < F.col("prev_first_tick")).cast("long"), F.lit(0)))
     s = running_sums(p, ["flight_id"], ["unix"], ["_reset"], bucket)
-    y, x = F.col("first_tick").cast("double"), F.col("unix").cast("double")
-    g = s.groupBy("flight_id", F.col("cum__reset").cast("int").alias("segment")).agg(
-        F.count(F.lit(1)).alias("n_seconds"), F.regr_slope(y, x).alias("slope"),
-        F.regr_intercept(y, x).alias("intercept"), F.regr_sxx(y, x).alias("_sxx"),
-        F.regr_sxy(y, x).alias("_sxy"), F.regr_syy(y, x).alias("_syy"))
-    sse = F.greatest(F.col("_syy") - F.col("_sxy") * F.col("_sxy") / F.col("_sxx"), F.lit(0.0))
-    return g.filter(F.col("n_seconds") >= 2).select(
-        "flight_id", "segment", "n_seconds", "slope", "intercept", F.sqrt(sse / F.col("n_seconds")).alias("rmse"))
+    seg = stage(s.select("flight_id", F.col("cum__reset").cast("int").alias("segment"), "unix", "first_tick"),
+                "tick_segments")
+    keys = ["flight_id", "segment"]
+    # Two passes over centred values: a tick counter runs at MHz rates, so the
+    # line is nearly exact and the one-pass form Syy - Sxy^2/Sxx would lose
+    # most digits of the residual sum to cancellation.
+    means = seg.groupBy(*keys).agg(F.count(F.lit(1)).alias("n_seconds"), F.avg("unix").alias("_mx"),
+                                   F.avg("first_tick").alias("_my")).filter(F.col("n_seconds") >= 2)
+    c = seg.join(means, keys).select(*keys, "n_seconds", "_mx", "_my",
+                                     (F.col("unix") - F.col("_mx")).alias("_dx"),
+                                     (F.col("first_tick") - F.col("_my")).alias("_dy"))
+    slope = F.sum(F.col("_dx") * F.col("_dy")) / F.sum(F.col("_dx") * F.col("_dx"))
+    fit = c.groupBy(*keys, "n_seconds", "_mx", "_my").agg(slope.alias("slope"))
+    resid = c.join(fit.select(*keys, "slope"), keys).select(
+        *keys, (F.col("_dy") - F.col("slope") * F.col("_dx")).alias("_r"))
+    rmse = resid.groupBy(*keys).agg(F.sqrt(F.avg(F.col("_r") * F.col("_r"))).alias("rmse"))
+    return fit.join(rmse, keys).select(
+        "flight_id", "segment", "n_seconds", "slope",
+        (F.col("_my") - F.col("slope") * F.col("_mx")).alias("intercept"), "rmse")
 
 
 # Grid levels (degrees) for the nearest-site search, finest first.  The last

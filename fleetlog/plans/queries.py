@@ -91,7 +91,7 @@ def time_gaps(spark: SparkSession, root: str) -> DataFrame:
 
 def tick_drift_fit(spark: SparkSession, root: str) -> DataFrame:
     a = clock.second_anchors(clock.clock_records(FleetStore(spark, root).log_lines))
-    return fleet.tick_drift_fit(a)
+    return fleet.tick_drift_fit(a, stage=materialize)
 
 
 # -- track and coordinates ---------------------------------------------------------

@@ -84,3 +84,30 @@ def test_duplicate_rows_count_once(spark):
     ll = ll.union(ll.filter("line_no = 1"))
     out = C.flight_clock(C.clock_records(ll)).orderBy("row_idx").collect()
     assert len(out) == 2
+
+
+def test_tick_drift_fit_matches_exact_least_squares(spark):
+    import math
+    from fractions import Fraction
+
+    from fleetlog.operators.fleet import tick_drift_fit
+    base, rate = 1_773_000_000, 4_500_123
+    pts = [(base + i, 10_000_000 + rate * i + (i * i * 7919) % 90_001) for i in range(40)]
+    pts += [(base + 40 + i, 5_000 + rate * i + (i * 104729) % 50_021) for i in range(30)]  # counter reset
+    rows = [("F1", u, t) for u, t in pts] + [("F1", base + 70, None)]  # a second without a first tick
+    rows += [("F2", base, 123), ("F2", base + 1, 5)]  # reset right away: two one-second segments
+    anchors = spark.createDataFrame(rows, "flight_id string, unix bigint, first_tick bigint")
+    got = {(r.flight_id, r.segment): r for r in tick_drift_fit(anchors).collect()}
+    assert set(got) == {("F1", 0), ("F1", 1)}
+    for seg, sel in ((0, pts[:40]), (1, pts[40:])):
+        n = len(sel)
+        mx, my = Fraction(sum(u for u, _ in sel), n), Fraction(sum(t for _, t in sel), n)
+        sxx = sum((u - mx) ** 2 for u, _ in sel)
+        sxy = sum((u - mx) * (t - my) for u, t in sel)
+        slope = sxy / sxx
+        sse = sum((t - my - slope * (u - mx)) ** 2 for u, t in sel)
+        r = got[("F1", seg)]
+        assert r.n_seconds == n
+        assert math.isclose(r.slope, float(slope), rel_tol=1e-12)
+        assert math.isclose(r.intercept, float(my - slope * mx), rel_tol=1e-12)
+        assert math.isclose(r.rmse, math.sqrt(float(sse / n)), rel_tol=1e-9)
