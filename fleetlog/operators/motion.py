@@ -9,8 +9,9 @@ needed.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from fractions import Fraction
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fleetlog.functions.geo import MATRIX_COLUMNS, rotation
@@ -43,6 +44,33 @@ def unwrap_angles(track: DataFrame, angles: Sequence[str] = ANGLES) -> DataFrame
     return out.drop(*drop)
 
 
+def _floor_div(a: Column, b: int) -> Column:
+    """Exact floor division of a BIGINT column by a positive integer."""
+    return ((a - F.pmod(a, F.lit(b))) / F.lit(b)).cast("bigint")
+
+
+def frame_grid(fps: float) -> tuple[int, int]:
+    """The frame rate as ``p`` frames per ``m`` microseconds, both integers."""
+    r = Fraction(fps).limit_denominator(10_000)
+    return r.numerator, r.denominator * US
+
+
+def frames_before(d_us: Column, fps: float) -> Column:
+    """Number of grid frames strictly before offset ``d_us`` >= 0 from t0, that
+    is ceil(d_us * fps / 1e6), in exact integer arithmetic."""
+    p, m = frame_grid(fps)
+    dq = _floor_div(d_us, m)
+    dr = d_us - dq * F.lit(m)
+    return dq * F.lit(p) - _floor_div(-dr * F.lit(p), m)
+
+
+def frame_offset(k: Column, fps: float) -> Column:
+    """Microseconds from t0 to frame ``k``: floor(k * 1e6 / fps), exactly."""
+    p, m = frame_grid(fps)
+    kq = _floor_div(k, p)
+    return kq * F.lit(m) + _floor_div((k - kq * F.lit(p)) * F.lit(m), p)
+
+
 def resample(track: DataFrame, columns: Sequence[str], fps: float = DEFAULT_FPS,
              max_frames: int | None = None) -> DataFrame:
     """Linear interpolation of ``columns`` onto t0 + k·1e6/fps µs (floored),
@@ -61,16 +89,17 @@ def resample(track: DataFrame, columns: Sequence[str], fps: float = DEFAULT_FPS,
                           prefix="_nx_")
     t0 = base.groupBy("flight_id").agg(F.min("t_us").alias("_t0"))
     seg = nxt.filter(F.col("_nx_t_us").isNotNull()).join(t0, "flight_id")
-    scale = F.lit(fps / US)
-    lo = F.ceil((F.col("t_us") - F.col("_t0")) * scale)
-    hi = F.ceil((F.col("_nx_t_us") - F.col("_t0")) * scale) - 1
+    # Integer frame arithmetic: a floating product such as 35e6 * (20 / 1e6)
+    # is 700.0000000000001, which would move a frame to the wrong segment.
+    lo = frames_before(F.col("t_us") - F.col("_t0"), fps)
+    hi = frames_before(F.col("_nx_t_us") - F.col("_t0"), fps) - 1
     seg = seg.withColumn("_lo", lo).withColumn("_hi", hi).filter(F.col("_lo") <= F.col("_hi"))
     if max_frames is not None:
         too_long = seg.filter(F.col("_hi") >= max_frames).limit(1).collect()
         if too_long:
             raise ValueError(f"flight {too_long[0]['flight_id']} exceeds max_frames={max_frames}")
     frames = seg.withColumn("frame", F.explode(F.sequence(F.col("_lo"), F.col("_hi"))))
-    ft = F.col("_t0") + F.floor(F.col("frame") * F.lit(US / fps)).cast("bigint")
+    ft = F.col("_t0") + frame_offset(F.col("frame").cast("bigint"), fps)
     frames = frames.withColumn("_ft", ft)
     span = (F.col("_nx_t_us") - F.col("t_us")).cast("double")
     w = (F.col("_ft") - F.col("t_us")) / span

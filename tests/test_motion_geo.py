@@ -127,3 +127,22 @@ def test_bucketed_scans_match_plain_windows(spark):
                .orderBy("flight_id", "row_idx").collect())
         assert [(r["prev_v"], r["nn_v"], r["next_v"], r["cum_v"]) for r in got] == \
                [(r["lag"], r["lnn"], r["lead"], r["cum"]) for r in plain], size
+
+
+def test_resample_exact_hit_on_duplicate_time_uses_integer_grid(spark):
+    from fleetlog.operators.motion import resample
+    t0 = 1_770_000_000_000_000
+    # Two fixes share the 35 s instant; 35e6 * (20 / 1e6) is not exactly 700 in floating point.
+    rows = [("F", 1, t0, 0.0), ("F", 2, t0 + 35_000_000, 10.0), ("F", 3, t0 + 35_000_000, 20.0),
+            ("F", 4, t0 + 36_000_000, 40.0)]
+    df = spark.createDataFrame(rows, "flight_id string, row_idx bigint, t_us bigint, v double")
+    fr = {r["frame"]: r for r in resample(df, ["v"], 20.0).collect()}
+    assert len(fr) == 720
+    assert fr[700]["t_us"] == t0 + 35_000_000
+    assert fr[700]["v"] == 20.0          # the last of the equal times starts the next segment
+    assert fr[699]["v"] == pytest.approx(10.0 * 34.95 / 35.0)
+    assert fr[719]["v"] == pytest.approx(20.0 + 20.0 * 0.95)
+    # A fractional rate keeps frame times floored: 3 frames per second.
+    f3 = sorted((r["frame"], r["t_us"] - t0) for r in resample(df, ["v"], 3.0).collect())
+    assert f3[:4] == [(0, 0), (1, 333_333), (2, 666_666), (3, 1_000_000)]
+    assert len(f3) == 108
