@@ -66,6 +66,14 @@ def byte_ranges_hash(data: np.ndarray, start: np.ndarray, end: np.ndarray) -> np
     return mix(_ranges(_EXACT[data], start, end) + (end - start).astype(np.uint64))
 
 
+def folded_ranges_hash(data: np.ndarray, start: np.ndarray, ends: list[np.ndarray]) -> list[np.ndarray]:
+    """Hashes of the bytes from each start to several ends, A-Z as a-z."""
+    sums = np.zeros(len(data) + 1, np.uint64)
+    np.cumsum(_FOLDED[data] * _power_table(_BASE, len(data)), out=sums[1:])
+    back = _power_table(pow(_BASE, -1, 1 << 64), len(data) + 1)[start]
+    return [mix((sums[end] - sums[start]) * back) for end in ends]
+
+
 class Words(NamedTuple):
     """Words of some texts: byte range and hash of each; text i has the words first[i] to first[i + 1]."""
 
