@@ -1,0 +1,32 @@
+"""Connected components of a graph held in a table."""
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from fleetlog.session import materialize
+
+
+def connected_components(links: DataFrame) -> DataFrame:
+    """``id`` and ``component``, the smallest id that can be reached, for every end of the ``links`` (a, b).
+
+    Every round, each id takes the smallest label among its neighbours' and then that label's own label, so
+    the rounds grow with the logarithm of the longest path.  Each round is stored, so a lost executor costs
+    that round only.
+    """
+    links = links.where("a <> b")
+    both = materialize(links.select("a", "b").unionAll(links.select(F.col("b").alias("a"), F.col("a").alias("b"))).distinct(),
+                       "component-links")
+    labels = both.groupBy(F.col("a").alias("id")).agg(F.min(F.least("a", "b")).alias("component"))
+    while True:
+        labels = materialize(labels, "component-labels")
+        near = (both.join(labels.withColumnRenamed("id", "b"), "b").groupBy(F.col("a").alias("id"))
+                .agg(F.min("component").alias("near")))
+        lower = labels.join(near, "id").select("id", "component", F.least("component", "near").alias("new"))
+        jump = labels.select(F.col("id").alias("new"), F.col("component").alias("further"))
+        new = materialize(lower.join(jump, "new", "left").select("id", "component", F.least("new", "further").alias("new")),
+                          "component-round")
+        changed = not new.where("new <> component").isEmpty()
+        labels = new.select("id", F.col("new").alias("component"))
+        if not changed:
+            return labels

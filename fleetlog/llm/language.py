@@ -24,6 +24,9 @@ WINDOW = 256
 TRAINING_WINDOWS = 12_000
 WINDOWS_PER_TEXT = 3
 
+#: Below this probability a text counts as being in none of the learned languages.
+LEAST_SCORE = 0.4
+
 WIDTHS = (2, 3, 4)
 FILTERS = 12
 EMBEDDING = 8
@@ -203,6 +206,26 @@ def identify_languages(docs: DataFrame, network: FoldedNetwork | None, id_col: s
     return texts.mapInArrow(predict, schema)
 
 
+def drop_unidentified(docs: DataFrame, network: FoldedNetwork | None, least_score: float = LEAST_SCORE,
+                      text_col: str = "text") -> DataFrame:
+    """The documents, with all their columns, whose text is in one of the learned languages.
+
+    Null texts, texts without a letter and texts that no language fits with ``least_score`` go.  Without a
+    network only the first two can be told.
+    """
+    docs = docs.where(F.col(text_col).rlike(r"\p{L}"))
+    if network is None:
+        return docs
+    shared = docs.sparkSession.sparkContext.broadcast(network)
+
+    def keep(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            _, score = shared.value.predict(batch.column(text_col))
+            yield batch.filter(pa.array(score >= least_score))
+
+    return docs.mapInArrow(keep, docs.schema)
+
+
 def document_languages(spark: SparkSession, root: str) -> DataFrame:
     """Language of every document, learned from three quarters of the labelled ones."""
     docs = read_table(spark, root, "documents")

@@ -6,34 +6,41 @@ from collections.abc import Callable, Iterator
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from fleetlog.llm.words import mix, text_slices
-from fleetlog.session import materialize
 
 #: A filter never takes more memory than this; over more keys it only lets more of the others through.
 MOST_FILTER_BYTES = 64 << 20
 BITS_PER_KEY = 12
+PROBES = 3
 
-_SECOND = np.uint64(0xC2B2AE3D27D4EB4F)
+_STEP = 0xC2B2AE3D27D4EB4F
+
+
+def _slot(keys: np.ndarray, probe: int, size: np.ndarray | np.uint64) -> np.ndarray:
+    return mix(keys + np.uint64(probe * _STEP % (1 << 64))) % size if probe else keys % size
 
 
 class KeyFilter:
-    """Bloom filter: true for every key that was added, and for few others."""
+    """Bloom filters, one for each bucket of keys: true for every key that was added, and for few others."""
 
-    def __init__(self, bits: np.ndarray):
-        self.bits = bits
+    def __init__(self, parts: list[np.ndarray]):
+        self.bits = np.concatenate(parts)
+        sizes = np.array([len(p) * 8 for p in parts], np.uint64)
+        self.begin, self.size = np.cumsum(sizes) - sizes, sizes
 
     @staticmethod
-    def slots(keys: np.ndarray, size: int) -> list[np.ndarray]:
-        """Bits of each key in a filter of ``size`` bits (a power of two)."""
-        last = np.uint64(size - 1)
-        return [keys & last, mix(keys ^ _SECOND) & last, (keys >> np.uint64(29)) & last]
+    def build(keys: np.ndarray, most_bytes: int) -> np.ndarray:
+        size = min(len(keys) * BITS_PER_KEY // 8 + 1, most_bytes) * 8
+        bits = np.zeros(size, bool)
+        for probe in range(PROBES):
+            bits[_slot(keys, probe, np.uint64(size))] = True
+        return np.packbits(bits, bitorder="little")
 
     def has(self, keys: np.ndarray) -> np.ndarray:
-        held = np.arange(len(keys))
-        for k in range(3):
-            slot = self.slots(keys[held], len(self.bits) * 8)[k]
+        bucket, held = in_buckets(keys, len(self.size)), np.arange(len(keys))
+        for probe in range(PROBES):
+            slot = _slot(keys[held], probe, self.size[bucket[held]]) + self.begin[bucket[held]]
             held = held[(self.bits[slot >> np.uint64(3)] >> (slot & np.uint64(7)).astype(np.uint8)) & 1 == 1]
         out = np.zeros(len(keys), bool)
         out[held] = True
@@ -50,11 +57,12 @@ def number_of_buckets(texts: DataFrame) -> int:
     return 4 * max(4, texts.rdd.getNumPartitions())
 
 
-def repeated_keys(texts: DataFrame, keys_of: Callable[[np.ndarray, np.ndarray], np.ndarray], often: int = 2) -> KeyFilter:
-    """Filter of the keys that ``keys_of`` (bytes, offsets) gives at least ``often`` times over all texts.
+def repeated_keys(texts: DataFrame, keys_of: Callable[[np.ndarray, np.ndarray], np.ndarray],
+                  often: tuple[int, ...] = (2,)) -> list[KeyFilter]:
+    """For each number in ``often``, a filter of the keys that occur at least so many times over all texts.
 
-    Keys are counted where they are read, so that each slice of texts sends a key once however often it
-    has it.
+    ``keys_of`` gives the keys of a slice of texts from its bytes and offsets.  They are counted where they
+    are read, so that a slice sends a key once however often it has it, and only bits reach the driver.
     """
     buckets = number_of_buckets(texts)
 
@@ -71,22 +79,16 @@ def repeated_keys(texts: DataFrame, keys_of: Callable[[np.ndarray, np.ndarray],
 
     def repeated(table: pa.Table) -> pa.Table:
         keys = np.frombuffer(b"".join(table.column("keys").to_pylist()), np.uint64)
-        counts = np.frombuffer(b"".join(table.column("counts").to_pylist()), np.uint8)
+        counts = np.frombuffer(b"".join(table.column("counts").to_pylist()), np.uint8).astype(np.int64)
         order = np.argsort(keys)
-        at = np.flatnonzero(np.concatenate(([True], keys[order][1:] != keys[order][:-1])))
-        found = keys[order][at][np.add.reduceat(counts[order].astype(np.int64), at) >= often]
-        return pa.table({"n": pa.array([len(found)], pa.int64()), "keys": pa.array([found.tobytes()], pa.binary())})
-
-    found = materialize(texts.mapInArrow(count, "bucket int, keys binary, counts binary").groupBy("bucket")
-                        .applyInArrow(repeated, "n long, keys binary"), "repeated-keys")
-    n = found.agg(F.sum("n")).first()[0] or 0
-    size = 1 << 16
-    while size < min(n * BITS_PER_KEY, MOST_FILTER_BYTES * 8):
-        size *= 2
-    bits = np.zeros(size // 8, np.uint8)
-    for row in found.select("keys").toLocalIterator():  # one bucket at a time
-        flags = np.zeros(size, bool)
-        for slot in KeyFilter.slots(np.frombuffer(row[0], np.uint64), size):
-            flags[slot] = True
-        bits |= np.packbits(flags, bitorder="little")
-    return KeyFilter(bits)
+        keys = keys[order]
+        at = np.flatnonzero(np.concatenate(([True], keys[1:] != keys[:-1])))
+        keys, counts = keys[at], np.add.reduceat(counts[order], at)
+        bits = [KeyFilter.build(keys[counts >= n], MOST_FILTER_BYTES // buckets).tobytes() for n in often]
+        return pa.table({"bucket": table.column("bucket")[:1], "bits": pa.array([bits], pa.list_(pa.binary()))})
+
+    found = dict(texts.mapInArrow(count, "bucket int, keys binary, counts binary").groupBy("bucket")
+                 .applyInArrow(repeated, "bucket int, bits array<binary>").collect())
+    none = KeyFilter.build(np.zeros(0, np.uint64), 1)
+    return [KeyFilter([np.frombuffer(found[b][k], np.uint8) if b in found else none for b in range(buckets)])
+            for k in range(len(often))]

@@ -76,7 +76,7 @@ def rows_by_document(ids: np.ndarray, start: np.ndarray, length: int) -> pa.Tabl
 def repeated_spans(docs: DataFrame, length: int = PASSAGE_WORDS) -> DataFrame:
     """Spans of words in repeated passages, packed, for the documents (id, text) that have any."""
     repeated = docs.sparkSession.sparkContext.broadcast(
-        repeated_keys(docs.select("text"), lambda data, offsets: passage_seeds(data, offsets, length)))
+        repeated_keys(docs.select("text"), lambda data, offsets: passage_seeds(data, offsets, length))[0])
     buckets = number_of_buckets(docs)
     columns = ["bucket", "hashes", "ids", "starts", "lengths"]
 
@@ -152,6 +152,15 @@ def covered_words(n: int, spans: list[bytes] | None) -> np.ndarray:
     return np.cumsum(edges[:-1]) > 0
 
 
+def cut_words(text: str | None, spans: list[bytes] | None) -> tuple[int, list[bytes]]:
+    """Number of words of a text, and those outside the packed spans."""
+    words = (text or "").encode().split()  # bytes split at ASCII white space only
+    if not spans:
+        return len(words), words
+    gone = covered_words(len(words), spans).tolist()
+    return len(words), [w for w, x in zip(words, gone, strict=True) if not x]
+
+
 def remove_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", length: int = PASSAGE_WORDS) -> DataFrame:
     """Cuts all words of passages of ``length`` words that also start anywhere else.
 
@@ -167,12 +176,9 @@ def remove_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
         for batch in batches:
             n_words, n_removed, kept = [], [], []
             for text, found in zip(batch.column(1).to_pylist(), batch.column(2).to_pylist(), strict=True):
-                words = (text or "").encode().split()  # bytes split at ASCII white space only
-                n_words.append(len(words))
-                if found:
-                    gone = covered_words(len(words), found)
-                    words = [w for w, x in zip(words, gone.tolist(), strict=True) if not x]
-                n_removed.append(n_words[-1] - len(words))
+                n, words = cut_words(text, found)
+                n_words.append(n)
+                n_removed.append(n - len(words))
                 kept.append(b" ".join(words).decode())
             yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(n_words, pa.int64()), pa.array(n_removed, pa.int64()),
                                               pa.array(kept, pa.string())], [id_col, "n_words", "n_removed", "kept"])
@@ -180,6 +186,21 @@ def remove_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
     return texts.join(spans, "id", "left").mapInArrow(cut, f"{id_col} long, n_words long, n_removed long, kept string")
 
 
+def cut_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", length: int = PASSAGE_WORDS) -> DataFrame:
+    """The documents, with all their columns, without repeated passages; other texts stay as they are."""
+    texts = docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).alias("text"))
+    spans = repeated_spans(texts, length).groupBy(F.col("id").alias(id_col)).agg(F.collect_list("spans").alias("_spans"))
+
+    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            texts = [b" ".join(cut_words(text, found)[1]).decode() if found else text
+                     for text, found in zip(batch.column(text_col).to_pylist(), batch.column("_spans").to_pylist(), strict=True)]
+            at = batch.schema.get_field_index(text_col)
+            yield batch.set_column(at, text_col, pa.array(texts, pa.string())).drop_columns(["_spans"])
+
+    return docs.join(spans, id_col, "left").select(*docs.columns, "_spans").mapInArrow(cut, docs.schema)
+
+
 def documents_without_repeats(spark: SparkSession, root: str) -> DataFrame:
     """What remains of every document once repeated passages are gone."""
     return remove_repeats(read_table(spark, root, "documents")).select(
