@@ -172,13 +172,13 @@ def link_group(ids: np.ndarray, groups: np.ndarray, sets: list[np.ndarray]) -> t
     return ids[linked], ids[tops[linked]]
 
 
-def link_candidates(distinct: DataFrame) -> DataFrame:
-    """Links (a, b) that connect the distinct sets (id, n, shingles, keys) as all their links do."""
-    keys = distinct.select("id", F.explode("keys").alias("key"))
+def link_candidates(sets: DataFrame, distinct: DataFrame) -> DataFrame:
+    """Links (a, b) that connect the ``distinct`` ids of the stored ``sets`` as all their links do."""
+    keys = sets.select("id", "keys").join(distinct, "id").select("id", F.explode("keys").alias("key"))
     lowest = keys.groupBy("key").agg(F.min("id").alias("b"), F.count("*").alias("n")).where("n > 1")
-    groups = connected_components(keys.join(lowest, "key").select(F.col("id").alias("a"), "b").where("a <> b").distinct())
-    grouped = distinct.select("id", "n", "shingles").join(groups, "id")
-    sizes = grouped.groupBy("component").agg(F.sum("n").alias("size"))
+    groups = connected_components(keys.join(lowest, "key").select(F.col("id").alias("a"), "b"))
+    grouped = sets.select("id", "n").join(groups, "id")
+    sizes = materialize(grouped.groupBy("component").agg(F.sum("n").alias("size")), "group-sizes")
     tasks = max(1, -(-(sizes.agg(F.sum("size")).first()[0] or 0) // (SHINGLES_PER_TASK // 3)))
     # Small groups share tasks.  A large one is cut into parts, and a task searches two parts together.
     parts = F.greatest(F.lit(1), F.ceil(F.col("size") / (SHINGLES_PER_TASK // 2))).cast("int")
@@ -186,8 +186,10 @@ def link_candidates(distinct: DataFrame) -> DataFrame:
     pairs = F.transform(F.sequence(F.lit(0), F.col("parts") - 1), lambda k: F.concat_ws(
         "-", F.lit("part"), F.col("component"), F.least(k, "own"), F.greatest(k, "own")))
     shared = F.array(F.concat_ws("-", F.lit("task"), F.pmod(F.xxhash64("component"), F.lit(tasks))))
-    dealt = (grouped.join(sizes.withColumn("parts", parts).drop("size"), "component").withColumn("own", own)
-             .select("id", "component", "shingles", F.explode(F.when(F.col("parts") > 1, pairs).otherwise(shared)).alias("task")))
+    placed = (grouped.join(sizes.withColumn("parts", parts), "component").withColumn("own", own)
+              .select("id", "component", F.when(F.col("parts") > 1, pairs).otherwise(shared).alias("tasks")))
+    dealt = (sets.select("id", "shingles").join(placed, "id")
+             .select("id", "component", "shingles", F.explode("tasks").alias("task")))
 
     def search(table: pa.Table) -> pa.Table:
         ids, groups = (table.column(c).to_numpy() for c in ("id", "component"))
@@ -209,9 +211,8 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     may_link = sets.where(F.col("shingles").isNotNull())
     mark = ["n", "sum", "xor"]
     equal = may_link.groupBy(*mark).agg(F.min("id").alias("lowest"))
-    distinct = materialize(may_link.join(equal.select(F.col("lowest").alias("id")), "id").dropDuplicates(["id"])
-                           .select("id", "n", "shingles", "keys"), "distinct-sets")
-    components = connected_components(link_candidates(distinct)).select(F.col("id").alias("lowest"), "component")
+    distinct = equal.select(F.col("lowest").alias("id")).distinct()
+    components = connected_components(link_candidates(may_link, distinct)).select(F.col("id").alias("lowest"), "component")
     of_set = equal.join(components, "lowest", "left").select(*mark, F.coalesce("component", "lowest").alias("component"))
     settled = may_link.select("id", *mark).join(of_set, mark).select("id", "n", "component")
     alone = sets.where(F.col("shingles").isNull()).select("id", "n", F.col("id").alias("component"))
