@@ -52,29 +52,39 @@ def in_buckets(keys: np.ndarray, buckets: int) -> np.ndarray:
     return ((keys >> np.uint64(32)) * np.uint64(buckets) >> np.uint64(32)).astype(np.int64)
 
 
-def number_of_buckets(texts: DataFrame) -> int:
+def number_of_buckets(rows: DataFrame) -> int:
     """Buckets that grow with the input, so that each stays small."""
-    return 4 * max(4, texts.rdd.getNumPartitions())
+    return 4 * max(4, rows.rdd.getNumPartitions())
 
 
-def repeated_keys(texts: DataFrame, keys_of: Callable[[np.ndarray, np.ndarray], np.ndarray],
+def text_keys(keys_of: Callable[[np.ndarray, np.ndarray], np.ndarray]) -> Callable[[pa.Array], Iterator[np.ndarray]]:
+    """Keys of a text column, slice by slice, where ``keys_of`` gives them from bytes and offsets."""
+
+    def read(column: pa.Array) -> Iterator[np.ndarray]:
+        for _, _, data, offsets in text_slices(column, 8 << 20):
+            yield keys_of(data, offsets)
+
+    return read
+
+
+def repeated_keys(rows: DataFrame, keys_of: Callable[[pa.Array], Iterator[np.ndarray]],
                   often: tuple[int, ...] = (2,)) -> list[KeyFilter]:
-    """For each number in ``often``, a filter of the keys that occur at least so many times over all texts.
+    """For each number in ``often``, a filter of the keys that occur at least so many times over all rows.
 
-    ``keys_of`` gives the keys of a slice of texts from its bytes and offsets.  They are counted where they
-    are read, so that a slice sends a key once however often it has it, and only bits reach the driver.
+    ``keys_of`` gives the keys of the rows' only column in slices.  They are counted where they are read, so
+    that a slice sends a key once however often it has it, and only bits reach the driver.
     """
-    buckets = number_of_buckets(texts)
+    buckets = number_of_buckets(rows)
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for _, _, data, offsets in text_slices(batch.column(0), 8 << 20):
-                keys, n = np.unique(keys_of(data, offsets), return_counts=True)
+            for found in keys_of(batch.column(0)):
+                keys, n = np.unique(found, return_counts=True)
                 cuts = np.searchsorted(in_buckets(keys, buckets), np.arange(buckets + 1))
-                rows = [(b, keys[lo:hi].tobytes(), np.minimum(n[lo:hi], 255).astype(np.uint8).tobytes())
-                        for b, (lo, hi) in enumerate(zip(cuts[:-1], cuts[1:], strict=True)) if lo < hi]
+                parts = [(b, keys[lo:hi].tobytes(), np.minimum(n[lo:hi], 255).astype(np.uint8).tobytes())
+                         for b, (lo, hi) in enumerate(zip(cuts[:-1], cuts[1:], strict=True)) if lo < hi]
                 yield pa.RecordBatch.from_arrays(
-                    [pa.array([r[0] for r in rows], pa.int32()), *(pa.array([r[k] for r in rows], pa.binary()) for k in (1, 2))],
+                    [pa.array([r[0] for r in parts], pa.int32()), *(pa.array([r[k] for r in parts], pa.binary()) for k in (1, 2))],
                     ["bucket", "keys", "counts"])
 
     def repeated(table: pa.Table) -> pa.Table:
@@ -87,7 +97,7 @@ def repeated_keys(texts: DataFrame, keys_of: Callable[[np.ndarray, np.ndarray],
         bits = [KeyFilter.build(keys[counts >= n], MOST_FILTER_BYTES // buckets).tobytes() for n in often]
         return pa.table({"bucket": table.column("bucket")[:1], "bits": pa.array([bits], pa.list_(pa.binary()))})
 
-    found = dict(texts.mapInArrow(count, "bucket int, keys binary, counts binary").groupBy("bucket")
+    found = dict(rows.mapInArrow(count, "bucket int, keys binary, counts binary").groupBy("bucket")
                  .applyInArrow(repeated, "bucket int, bits array<binary>").collect())
     none = KeyFilter.build(np.zeros(0, np.uint64), 1)
     return [KeyFilter([np.frombuffer(found[b][k], np.uint8) if b in found else none for b in range(buckets)])

@@ -2,8 +2,9 @@
 
 Two documents link when they share at least 80 % of the shingles of both.  Then they also share several
 of the shingles that come first in any fixed order of all shingles, so two cheap passes settle most
-documents: those whose first shingles hardly occur elsewhere link with nothing.  The rest, with equal sets
-counted once, are grouped by first shingles that they share, shingles of widespread passages coming last.
+documents: those whose first shingles hardly occur elsewhere link with nothing.  The same goes for those
+of the rest that have too many shingles for themselves.  What remains, with equal sets counted once, is
+grouped by shared first shingles in an order from rare to widespread, so that common passages group nothing.
 
 Within a group the join is a T-occurrence search over inverted lists (shingle to documents): for a
 document that needs T shared shingles, its short lists are merged, and documents found often enough there
@@ -19,7 +20,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fleetlog.llm.components import connected_components
-from fleetlog.llm.repeats import repeated_keys
+from fleetlog.llm.repeats import repeated_keys, text_keys
 from fleetlog.llm.words import mix, runs, split_words, text_slices, whole_texts
 from fleetlog.session import materialize
 from fleetlog.sources.tables import read_table
@@ -27,10 +28,10 @@ from fleetlog.sources.tables import read_table
 SHINGLE_WORDS = 5
 #: Least share of common shingles, in percent.
 SIMILARITY = 80
-#: Shingles that begin so many documents come last in the order.
-WIDESPREAD = 50
+#: How widespread a shingle is: by how many of these numbers of documents it reaches.
+LEVELS = (2, 3, 4, 6, 8, 12, 16, 24, 32, 64, 128, 256, 1024)
 #: Shingles that one search task indexes; larger groups are searched part against part.
-SHINGLES_PER_TASK = 3_000_000
+SHINGLES_PER_TASK = 1_500_000
 
 
 def shingle_sets(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -71,32 +72,55 @@ def first_shingles(hashes: np.ndarray, first: np.ndarray) -> tuple[np.ndarray, n
 
 
 def candidates(docs: DataFrame) -> DataFrame:
-    """Set size of every document (id, text); with its shingles and first shingles if it may link."""
-    repeated, widespread = repeated_keys(docs.select("text"), lambda data, offsets: first_shingles(*shingle_sets(data, offsets))[0],
-                                         (2, WIDESPREAD))
-    shared = docs.sparkSession.sparkContext.broadcast((repeated, widespread))
+    """Set size of every document (id, text); with its shingles, and two marks of the set, if it may link."""
+    shared = docs.sparkSession.sparkContext.broadcast(repeated_keys(docs.select("text"), text_keys(
+        lambda data, offsets: first_shingles(*shingle_sets(data, offsets))[0]))[0])
 
     def pick(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        repeated, widespread = shared.value
         for batch in batches:
             for lo, hi, data, offsets in text_slices(batch.column(1), 4 << 20):
                 hashes, first = shingle_sets(data, offsets)
                 n = np.diff(first)
                 low, text = first_shingles(hashes, first)
-                known = np.bincount(text[repeated.has(low)], minlength=len(n))
+                known = np.bincount(text[shared.value.has(low)], minlength=len(n))
                 keep = (n > 0) & (known >= least_shared(-(-n * SIMILARITY // 100)))
-                sets, keys, marks = [None] * len(n), [None] * len(n), np.zeros((2, len(n)), np.int64)
+                sets, marks = [None] * len(n), np.zeros((2, len(n)), np.int64)
                 for row in np.flatnonzero(keep).tolist():
                     own = hashes[first[row] : first[row + 1]]
-                    order = np.argsort(widespread.has(own), kind="stable")
                     sets[row] = own.tobytes()
-                    keys[row] = own[order[: may_differ(len(own)) + 1]].view(np.int64)
                     marks[:, row] = np.add.reduce(own).view(np.int64), np.bitwise_xor.reduce(mix(own)).view(np.int64)
                 yield pa.RecordBatch.from_arrays(
                     [batch.column(0).slice(lo, hi - lo), pa.array(n, pa.int64()), pa.array(marks[0]), pa.array(marks[1]),
-                     pa.array(sets, pa.binary()), pa.array(keys, pa.list_(pa.int64()))], ["id", "n", "sum", "xor", "shingles", "keys"])
+                     pa.array(sets, pa.binary())], ["id", "n", "sum", "xor", "shingles"])
 
-    return docs.select("id", "text").mapInArrow(pick, "id long, n long, sum long, xor long, shingles binary, keys array<long>")
+    return docs.select("id", "text").mapInArrow(pick, "id long, n long, sum long, xor long, shingles binary")
+
+
+def group_keys(sets: DataFrame) -> DataFrame:
+    """First shingles, from rare to widespread, of the sets (id, shingles) that still may link: ``id``, ``keys``."""
+
+    def unpack(column: pa.Array) -> Iterator[np.ndarray]:
+        for start in range(0, len(column), 2000):
+            yield np.frombuffer(b"".join(column.slice(start, 2000).to_pylist()), np.uint64)
+
+    shared = sets.sparkSession.sparkContext.broadcast(repeated_keys(sets.select("shingles"), unpack, LEVELS))
+
+    def order(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            ids, keys = [], []
+            for number, packed in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist(), strict=True):
+                own = np.frombuffer(packed, np.uint64)
+                level, held = np.zeros(len(own), np.int64), np.arange(len(own))
+                for known in shared.value:
+                    held = held[known.has(own[held])]
+                    level[held] += 1
+                if (level == 0).sum() <= may_differ(len(own)):
+                    first = np.argsort(level, kind="stable")[: may_differ(len(own)) + 1]
+                    ids.append(number)
+                    keys.append(own[first[level[first] > 0]].view(np.int64))
+            yield pa.RecordBatch.from_arrays([pa.array(ids, pa.int64()), pa.array(keys, pa.list_(pa.int64()))], ["id", "keys"])
+
+    return sets.select("id", "shingles").mapInArrow(order, "id long, keys array<long>")
 
 
 class InvertedLists:
@@ -174,7 +198,7 @@ def link_group(ids: np.ndarray, groups: np.ndarray, sets: list[np.ndarray]) -> t
 
 def link_candidates(sets: DataFrame, distinct: DataFrame) -> DataFrame:
     """Links (a, b) that connect the ``distinct`` ids of the stored ``sets`` as all their links do."""
-    keys = sets.select("id", "keys").join(distinct, "id").select("id", F.explode("keys").alias("key"))
+    keys = materialize(group_keys(sets), "group-keys").join(distinct, "id").select("id", F.explode("keys").alias("key"))
     lowest = keys.groupBy("key").agg(F.min("id").alias("b"), F.count("*").alias("n")).where("n > 1")
     groups = connected_components(keys.join(lowest, "key").select(F.col("id").alias("a"), "b"))
     grouped = sets.select("id", "n").join(groups, "id")

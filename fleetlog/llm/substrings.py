@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fleetlog.llm.contamination import expand
-from fleetlog.llm.repeats import in_buckets, number_of_buckets, repeated_keys
+from fleetlog.llm.repeats import in_buckets, number_of_buckets, repeated_keys, text_keys
 from fleetlog.llm.words import runs, split_words, text_slices
 from fleetlog.session import materialize
 from fleetlog.sources.tables import read_table
@@ -76,7 +76,7 @@ def rows_by_document(ids: np.ndarray, start: np.ndarray, length: int) -> pa.Tabl
 def repeated_spans(docs: DataFrame, length: int = PASSAGE_WORDS) -> DataFrame:
     """Spans of words in repeated passages, packed, for the documents (id, text) that have any."""
     repeated = docs.sparkSession.sparkContext.broadcast(
-        repeated_keys(docs.select("text"), lambda data, offsets: passage_seeds(data, offsets, length))[0])
+        repeated_keys(docs.select("text"), text_keys(lambda data, offsets: passage_seeds(data, offsets, length)))[0])
     buckets = number_of_buckets(docs)
     columns = ["bucket", "hashes", "ids", "starts", "lengths"]
 
