@@ -23,6 +23,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from fleetlog.llm.repeats import in_buckets, number_of_buckets
 from fleetlog.llm.words import mix, split_words, text_slices
 from fleetlog.session import materialize
 from fleetlog.sources.tables import read_table
@@ -32,8 +33,7 @@ SEGMENT_BYTES = 96 << 20
 #: Pairs seen less often are smoothed away.
 LEAST_PAIR_COUNT = 2
 STRENGTH = 50.0
-LEVELS_PER_DOUBLING = 2
-BITS_PER_ENTRY = 8
+BITS_PER_ENTRY = 12
 PROBES = 4
 #: The end of every text, counted as a word.
 END = np.uint64(0x0E0D0C0B0A090807)
@@ -43,28 +43,33 @@ _STEP = 0xA0761D6478BD642F
 
 
 def levels_of(counts: np.ndarray) -> np.ndarray:
-    """1 for a count of 1, and LEVELS_PER_DOUBLING more for each doubling."""
-    return 1 + np.floor(np.log2(counts) * LEVELS_PER_DOUBLING + 1e-9).astype(np.int64)
+    """1 for a count of 1, and one more for each doubling."""
+    return 1 + np.floor(np.log2(counts) + 1e-9).astype(np.int64)
 
 
 def count_of(levels: np.ndarray) -> np.ndarray:
-    return np.where(levels > 0, 2.0 ** ((levels - 1) / LEVELS_PER_DOUBLING), 0.0)
+    """A typical count of each level."""
+    return np.where(levels > 1, 1.4 * 2.0 ** (levels - 1), levels)
 
 
-def _slot(grams: np.ndarray, level: int, probe: int, size: np.ndarray) -> np.ndarray:
-    """One of the bits, within a filter of ``size`` bits, that stand for each n-gram at a level."""
+def _cells(grams: np.ndarray, level: int, size: np.ndarray | np.uint64) -> tuple[np.ndarray, np.ndarray]:
+    """Where an n-gram's entry for a level is in a filter of ``size`` 64-bit cells, and its bits in the cell."""
     key = mix(grams + np.uint64(level * _STEP % (1 << 64)))
-    return (key + np.uint64(probe) * ((key >> np.uint64(32)) | np.uint64(1))) % size
+    bits = np.zeros(len(grams), np.uint64)
+    for probe in range(PROBES):
+        bits |= np.uint64(1) << (key >> np.uint64(6 * probe) & np.uint64(63))
+    return (key >> np.uint64(32)) * size >> np.uint64(32), bits
 
 
-def build_filter(grams: np.ndarray, levels: np.ndarray) -> np.ndarray:
-    """Packed bits of a log-frequency filter for the n-grams."""
-    size = max(64, int(levels.sum()) * BITS_PER_ENTRY + 7 & ~7)
-    bits = np.zeros(size, bool)
-    for level in range(1, int(levels.max(initial=0)) + 1):
-        for probe in range(PROBES):
-            bits[_slot(grams[levels >= level], level, probe, np.uint64(size))] = True
-    return np.packbits(bits, bitorder="little")
+def build_filter(words: np.ndarray, word_levels: np.ndarray, pairs: np.ndarray, pair_levels: np.ndarray) -> np.ndarray:
+    """Cells of a log-frequency filter; no pair is kept below the level of LEAST_PAIR_COUNT, so none needs that entry."""
+    lowest = int(levels_of(np.array([LEAST_PAIR_COUNT]))[0])
+    entries = int(word_levels.sum() + (pair_levels - lowest + 1).sum())
+    cells = np.zeros(entries * BITS_PER_ENTRY // 64 + 1, np.uint64)
+    for grams, levels, first in ((words, word_levels, 1), (pairs, pair_levels, lowest)):
+        for level in range(first, int(levels.max(initial=0)) + 1):
+            np.bitwise_or.at(cells, *_cells(grams[levels >= level], level, np.uint64(len(cells))))
+    return cells
 
 
 def token_stream(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -87,12 +92,11 @@ class Bucket(NamedTuple):
 
     words: np.ndarray
     counts: np.ndarray
-    bits: np.ndarray
+    cells: np.ndarray
 
 
 def count_tokens(texts: DataFrame, buckets: int) -> DataFrame:
     """One row per bucket of words: packed word hashes, counts and filter."""
-    width = np.uint64((1 << 64) // buckets + 1)
     kinds = ["words", "word_counts", "pairs", "pair_counts"]
 
     def summed(keys: np.ndarray, counts: np.ndarray | None = None) -> tuple[np.ndarray, np.ndarray]:
@@ -105,11 +109,11 @@ def count_tokens(texts: DataFrame, buckets: int) -> DataFrame:
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for _, _, data, offsets in text_slices(batch.column(0), 12 << 20):
+            for _, _, data, offsets in text_slices(batch.column(0), 6 << 20):
                 tokens, first = token_stream(data, offsets)
                 both = pairs(tokens, first)
                 order = np.argsort(tokens)
-                cuts = np.searchsorted(tokens[order], np.arange(1, buckets, dtype=np.uint64) * width)
+                cuts = np.searchsorted(in_buckets(tokens[order], buckets), np.arange(1, buckets))
                 columns: list[list[bytes]] = [[], [], [], []]
                 for part in np.split(order, cuts):
                     for k, values in enumerate((tokens[part], both[part])):
@@ -126,53 +130,50 @@ def count_tokens(texts: DataFrame, buckets: int) -> DataFrame:
         words, counts = summed(joined("words", np.uint64), joined("word_counts", np.uint32).astype(np.int64))
         both, n = summed(joined("pairs", np.uint64), joined("pair_counts", np.uint32).astype(np.int64))
         often = n >= LEAST_PAIR_COUNT
-        bits = build_filter(np.concatenate((words, both[often])), levels_of(np.concatenate((counts, n[often]))))
+        cells = build_filter(words, levels_of(counts), both[often], levels_of(n[often]))
         return pa.table({"bucket": table.column("bucket")[:1], "tokens": pa.array([counts.sum()], pa.int64()),
                          "distinct": pa.array([len(words)], pa.int64()), "words": [words.tobytes()],
-                         "counts": [counts.tobytes()], "bits": [bits.tobytes()]})
+                         "counts": [counts.astype(np.int64).tobytes()], "cells": [cells.tobytes()]})
 
     return (texts.mapInArrow(count, "bucket int, words binary, word_counts binary, pairs binary, pair_counts binary")
             .groupBy("bucket")
-            .applyInArrow(merge, "bucket int, tokens long, distinct long, words binary, counts binary, bits binary"))
+            .applyInArrow(merge, "bucket int, tokens long, distinct long, words binary, counts binary, cells binary"))
 
 
 class Segment:
     """The buckets from ``lowest`` on, with what scoring needs to know of the whole corpus."""
 
     def __init__(self, buckets: list[Bucket], lowest: int, of: int, tokens: int, distinct: int):
-        self.lowest, self.width, self.tokens, self.distinct = lowest, np.uint64((1 << 64) // of + 1), tokens, distinct
-        self.words, self.counts = (np.concatenate([b[k] for b in buckets]) for k in (0, 1))
-        self.bits = np.concatenate([b.bits for b in buckets])
-        sizes = np.array([len(b.bits) for b in buckets])
-        self.begin, self.size = ((np.cumsum(sizes) - sizes) * 8).astype(np.uint64), (sizes * 8).astype(np.uint64)
-
-    def levels(self, grams: np.ndarray, bucket: np.ndarray) -> np.ndarray:
+        self.lowest, self.of, self.tokens, self.distinct = lowest, of, tokens, distinct
+        self.words, self.counts, self.cells = (np.concatenate(part) for part in zip(*buckets, strict=True))
+        if self.counts.max(initial=0) < 1 << 32:
+            self.counts = self.counts.astype(np.uint32)
+        self.size = np.array([len(b.cells) for b in buckets], np.uint64)
+        self.begin = np.cumsum(self.size) - self.size
+
+    def levels(self, grams: np.ndarray, bucket: np.ndarray, first: int = 1) -> np.ndarray:
         """Quantised count of each n-gram, found by probing level after level until one is missing."""
-        out, alive, level = np.zeros(len(grams), np.int64), np.arange(len(grams)), 0
-        while len(alive) and level < 64 * LEVELS_PER_DOUBLING:
-            level += 1
-            size, begin = self.size[bucket[alive]], self.begin[bucket[alive]]
-            held = np.arange(len(alive))
-            for probe in range(PROBES):
-                slot = _slot(grams[alive[held]], level, probe, size[held]) + begin[held]
-                held = held[self.bits[slot >> np.uint64(3)] >> (slot & np.uint64(7)).astype(np.uint8) & 1 == 1]
-            alive = alive[held]
+        out, alive, level = np.zeros(len(grams), np.int64), np.arange(len(grams)), first
+        while len(alive) and level < 64:
+            at, bits = _cells(grams[alive], level, self.size[bucket[alive]])
+            alive = alive[self.cells[at + self.begin[bucket[alive]]] & bits == bits]
             out[alive] = level
+            level += 1
         return out
 
     def score(self, data: np.ndarray, offsets: np.ndarray) -> list[np.ndarray]:
         """Tokens, known tokens, base score and model score that this segment adds to each text."""
         tokens, first = token_stream(data, offsets)
         both = pairs(tokens, first)
-        bucket = (tokens // self.width).astype(np.int64) - self.lowest
+        bucket = in_buckets(tokens, self.of) - self.lowest
         mine = np.flatnonzero((bucket >= 0) & (bucket < len(self.size)))
         words, which = np.unique(tokens[mine], return_inverse=True)
         at = np.minimum(np.searchsorted(self.words, words), max(0, len(self.words) - 1))
         exact = np.where(self.words[at] == words, self.counts[at], 0) if len(self.words) else np.zeros(len(words))
         base = np.log10((exact + 0.1) / (self.tokens + 0.1 * (self.distinct + 1)))
-        stored = count_of(self.levels(words, (words // self.width).astype(np.int64) - self.lowest))
+        stored = count_of(self.levels(words, in_buckets(words, self.of) - self.lowest))
         frequency = (stored + 0.1) / (self.tokens + 0.1 * (self.distinct + 1))
-        pair = np.minimum(count_of(self.levels(both[mine], bucket[mine])), stored[which])
+        pair = np.minimum(count_of(self.levels(both[mine], bucket[mine], int(levels_of(np.array([LEAST_PAIR_COUNT]))[0]))), stored[which])
         as_previous = np.log10(stored + STRENGTH)
         # Every token is also followed once: the end by the text's first word.
         terms = np.log10(pair + STRENGTH * frequency[which]) - as_previous[which]
@@ -193,9 +194,9 @@ def score_texts(docs: DataFrame, training: DataFrame, id_col: str = "doc_id", te
     """
     texts = docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).alias("text"))
     learned = training.select(F.col(text_col))
-    buckets = 4 * max(4, learned.rdd.getNumPartitions())
+    buckets = number_of_buckets(learned)
     model = materialize(count_tokens(learned, buckets), "word-counts")
-    parts = (model.select("bucket", "tokens", "distinct", (F.octet_length("words") * 2 + F.octet_length("bits")).alias("size"))
+    parts = (model.select("bucket", "tokens", "distinct", (F.octet_length("words") * 1.5 + F.octet_length("cells")).alias("size"))
              .orderBy("bucket").collect())
     tokens, distinct = sum(p.tokens for p in parts), sum(p.distinct for p in parts)
     cuts, filled = [0], 0
@@ -216,9 +217,9 @@ def score_segment(texts: DataFrame, model: DataFrame, low: int, high: int, bucke
                   distinct: int) -> DataFrame:
     """What the words of buckets ``low`` to ``high`` add to every text's sums."""
     rows = {r.bucket: r for r in model.where(F.col("bucket").between(low, high - 1)).collect()}
-    none = Bucket(np.zeros(0, np.uint64), np.zeros(0, np.int64), build_filter(np.zeros(0, np.uint64), np.zeros(0, np.int64)))
+    none = Bucket(np.zeros(0, np.uint64), np.zeros(0, np.int64), np.zeros(1, np.uint64))
     held = [Bucket(np.frombuffer(rows[b].words, np.uint64), np.frombuffer(rows[b].counts, np.int64),
-                   np.frombuffer(rows[b].bits, np.uint8)) if b in rows else none for b in range(low, high)]
+                   np.frombuffer(rows[b].cells, np.uint64)) if b in rows else none for b in range(low, high)]
     shared = texts.sparkSession.sparkContext.broadcast(Segment(held, low, buckets, tokens, distinct))
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
