@@ -10,8 +10,9 @@ from pyspark.sql import functions as F
 
 # One CSV field that starts at the line start or right after a separator:
 # either a double-quoted field with doubled quotes inside, or a run of
-# non-comma characters (possibly empty).
-CSV_FIELD_PATTERN = r'(?<=^|,)("(?:[^"]|"")*"|[^,]*)'
+# non-comma characters (possibly empty).  The possessive repetition runs as a
+# loop, so a quoted field of any length fits the matcher's stack.
+CSV_FIELD_PATTERN = r'(?<=^|,)("(?:[^"]++|"")*+"|[^,]*)'
 
 
 def unquote_field(field: Column) -> Column:
@@ -43,11 +44,6 @@ def split_csv_raw(line: Column) -> Column:
     return F.when(F.contains(line, F.lit('"')), quoted).otherwise(F.split(line, ",", -1))
 
 
-def count_csv_fields(line: Column) -> Column:
-    """Number of fields in a CSV line, respecting quotes."""
-    return F.size(split_csv_line(line))
-
-
 def quote_field(cell: Column) -> Column:
     """Renders one cell as CSV text: NULL is blank; cells with a comma, quote,
     or line break are quoted with inner quotes doubled; others stay verbatim."""

@@ -44,13 +44,15 @@ def rotation(roll_deg: Column, pitch_deg: Column, yaw_deg: Column, yaw_is_headin
     """Row-major body-to-world matrix R = Rz(y)·Ry(p)·Rx(r).
 
     With a compass heading, y = 90° − yaw so that heading 90 (east) is the
-    identity.  Positive pitch turns the body x axis down (r20 = −sin p).
+    identity.  Any null angle gives nulls.  Positive pitch turns the body x axis down (r20 = −sin p).
     """
     r, p = F.radians(roll_deg), F.radians(pitch_deg)
     y = F.radians(F.lit(90.0) - yaw_deg) if yaw_is_heading else F.radians(yaw_deg)
     cr, sr, cp, sp, cy, sy = F.cos(r), F.sin(r), F.cos(p), F.sin(p), F.cos(y), F.sin(y)
-    return [cy * cp, cy * sp * sr - sy * cr, cy * sp * cr + sy * sr,
-            sy * cp, sy * sp * sr + cy * cr, sy * sp * cr - cy * sr,
-            -sp, cp * sr, cp * cr]
+    entries = [cy * cp, cy * sp * sr - sy * cr, cy * sp * cr + sy * sr,
+               sy * cp, sy * sp * sr + cy * cr, sy * sp * cr - cy * sr,
+               -sp, cp * sr, cp * cr]
+    known = roll_deg.isNotNull() & pitch_deg.isNotNull() & yaw_deg.isNotNull()
+    return [F.when(known, m) for m in entries]
 
 

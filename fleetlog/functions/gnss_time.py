@@ -5,7 +5,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # Date/time layouts written by the known exporter versions (Spark datetime patterns).
-ISO_FORMAT = "yyyy-MM-dd H:mm:ss[.SSSSSS]"
+ISO_FORMAT = "yyyy-MM-dd H:mm:ss"
 COMPACT_FORMAT = "yyyyMMdd HHmmss"
 SLASH_FORMAT = "yyyy/MM/dd H:mm:ss"
 US_FORMAT = "M/d/yyyy H:mm:ss"
@@ -24,8 +24,11 @@ def gnss_timestamp(date: Column, time: Column) -> Column:
     """
     d, t = F.trim(date), F.trim(time)
     spaced = F.concat_ws(" ", d, t)
-    compact = F.concat_ws(" ", d, F.lpad(t, 6, "0"))
-    ts = (F.when(d.rlike(r"^[0-9]{4}-"), _parse_utc(spaced, ISO_FORMAT))
+    # Only whole seconds count, so a fraction of any length is cut before parsing.
+    whole = F.concat_ws(" ", d, F.regexp_replace(t, r"(:[0-9]{2})\.[0-9]+$", "$1"))
+    # lpad also cuts, so longer text is left for the parser to refuse.
+    compact = F.concat_ws(" ", d, F.when(F.length(t) <= 6, F.lpad(t, 6, "0")).otherwise(t))
+    ts = (F.when(d.rlike(r"^[0-9]{4}-"), _parse_utc(whole, ISO_FORMAT))
           .when(d.rlike(r"^[0-9]{8}$"), _parse_utc(compact, COMPACT_FORMAT))
           .when(d.rlike(r"^[0-9]{4}/"), _parse_utc(spaced, SLASH_FORMAT))
           .when(d.rlike(r"^[0-9]{1,2}/"), _parse_utc(spaced, US_FORMAT)))

@@ -212,7 +212,7 @@ def quarantine_reasons(records: DataFrame) -> DataFrame:
     Expects records with n_fields, n_header, gps_date, gps_time, tick (text),
     latitude and longitude (text).
     """
-    date, time = F.col("gps_date"), F.col("gps_time")
+    date, time = (F.nullif(F.trim(c), F.lit("")) for c in ("gps_date", "gps_time"))
     tick = F.trim(F.col("tick_text"))
     reasons = F.array_compact(F.array(
         F.when(F.col("n_fields") < F.col("n_header"), F.lit("short")),

@@ -54,8 +54,8 @@ def tick_rates(anchors: DataFrame) -> DataFrame:
                          F.col("first_tick").alias("next_first_tick"), F.lit(True).alias("has_next"))
     j = anchors.join(nxt, ["flight_id", "unix"], "left")
     use_next = F.col("has_next").isNotNull() & F.col("first_tick").isNotNull() & F.col("next_first_tick").isNotNull()
-    d = F.when(use_next, F.col("next_first_tick") - F.col("first_tick")).otherwise(
-        F.col("last_tick") - F.col("first_tick"))
+    d = F.when(use_next, F.try_subtract("next_first_tick", "first_tick")).otherwise(
+        F.try_subtract("last_tick", "first_tick"))
     valid = F.coalesce(d > 0, F.lit(False))
     return j.select(
         "flight_id", "unix",
@@ -86,7 +86,10 @@ def flight_clock(records: DataFrame) -> DataFrame:
                            .when(F.col("median_rate").isNotNull(), F.lit("median"))
                            .otherwise(F.lit("no_rate")).alias("rate_source")))
     j = records.join(per_second, ["flight_id", "unix"], "left")
-    raw = (F.col("tick") - F.col("first_tick")) / F.col("rate")
+    # Ticks too far apart for BIGINT still differ as doubles.
+    since = F.coalesce(F.try_subtract("tick", "first_tick").cast("double"),
+                       F.col("tick").cast("double") - F.col("first_tick").cast("double"))
+    raw = since / F.col("rate")
     frac = rint6(F.least(F.greatest(F.coalesce(raw, F.lit(0.0)), F.lit(0.0)), F.lit(MAX_FRACTION)))
     t_us = F.col("unix") * F.lit(1_000_000) + F.round(F.col("fraction") * F.lit(1e6)).cast("bigint")
     return (j.withColumn("fraction", frac)

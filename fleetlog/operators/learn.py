@@ -47,6 +47,9 @@ def jamming_state_model(rfi: DataFrame, max_depth: int = 6, seed: int = 42) -> D
     assembler = VectorAssembler(inputCols=feats, outputCol="features")
     tree = DecisionTreeClassifier(labelCol="label", featuresCol="features", maxDepth=max_depth, seed=seed)
     train = labelled.filter(F.col("split") == "train").withColumn("label", F.col("state").cast("double"))
+    if train.isEmpty():  # nothing to learn from
+        return df.select("flight_id", "row_idx", "split", "state", F.lit(None).cast("int").alias("predicted_state"),
+                         F.lit(None).cast("double").alias("confidence"))
     model = Pipeline(stages=[assembler, tree]).fit(train)
     scored = model.transform(df)
     return scored.select(
@@ -61,12 +64,13 @@ def motor_current_fit(motors: DataFrame) -> DataFrame:
     s = motors.filter((F.col("speed") > 0) & F.col("current").isNotNull())
     g = s.groupBy("model").agg(
         F.count(F.lit(1)).alias("n_fit"),
-        F.regr_slope("current", "speed").alias("slope"),
-        F.regr_intercept("current", "speed").alias("intercept"),
+        F.avg("current").alias("_current"), F.avg("speed").alias("_speed"),
         F.regr_sxx("current", "speed").alias("_sxx"), F.regr_sxy("current", "speed").alias("_sxy"),
         F.regr_syy("current", "speed").alias("_syy"))
-    sse = F.greatest(F.col("_syy") - F.col("_sxy") * F.col("_sxy") / F.col("_sxx"), F.lit(0.0))
-    return g.select("model", "n_fit", "slope", "intercept",
+    # Without any spread in speed there is no line, only the mean current.
+    g = g.withColumn("slope", F.coalesce(F.try_divide("_sxy", "_sxx"), F.lit(0.0)))
+    sse = F.greatest(F.col("_syy") - F.col("_sxy") * F.col("slope"), F.lit(0.0))
+    return g.select("model", "n_fit", "slope", (F.col("_current") - F.col("slope") * F.col("_speed")).alias("intercept"),
                     F.sqrt(sse / F.greatest(F.col("n_fit") - 2, F.lit(1))).alias("resid_sd"))
 
 
@@ -88,13 +92,14 @@ def motor_fault_scores(motors: DataFrame, flight_models: DataFrame, z_limit: flo
                       z.alias("score"), F.coalesce(F.abs(z) > z_limit, F.lit(False)).alias("flagged"))
 
 
-def launch_point_clusters(track: DataFrame, k: int = 48, tol_m: float = 1.0, max_iter: int = 100,
+def launch_point_clusters(track: DataFrame, max_dist_m: float = 5000.0, tol_m: float = 1.0, max_iter: int = 100,
                           seed: int = 7) -> DataFrame:
     """Clusters each flight's first fix (smallest row index).
 
     Points are clustered in Earth-centred metres, so distances are true
     chord lengths anywhere on the globe; k-means iterates until no centre
-    moves more than ``tol_m``.  Output: flight_id, cluster_id, lat, lon,
+    moves more than ``tol_m``.  There are as many clusters as it takes for
+    every point to lie within ``max_dist_m`` of its centre.  Output: flight_id, cluster_id, lat, lon,
     centre_lat, centre_lon, dist_m, cluster_size.
     """
     first = track.groupBy("flight_id").agg(F.min_by(F.struct("lat", "lon", "alt_msl"), "row_idx").alias("p"))
@@ -103,15 +108,25 @@ def launch_point_clusters(track: DataFrame, k: int = 48, tol_m: float = 1.0, max
     x, y, z = ecef(F.col("lat"), F.col("lon"), F.lit(0.0))
     pts = pts.withColumn("x", x).withColumn("y", y).withColumn("z", z)
     vec = VectorAssembler(inputCols=["x", "y", "z"], outputCol="features").transform(pts)
-    n = vec.count()
-    model = KMeans(k=max(1, min(k, n)), tol=tol_m, maxIter=max_iter, seed=seed,
-                   featuresCol="features", predictionCol="cluster_id").fit(vec)
-    scored = model.transform(vec)
+    cell = [F.floor(F.col(c) / max_dist_m) for c in ("x", "y", "z")]
+    n, k = vec.select("x", "y", "z").distinct().count(), max(1, vec.select(*cell).distinct().count())
+    while True:
+        model = KMeans(k=max(1, min(k, n)), tol=tol_m, maxIter=max_iter, seed=seed,
+                       featuresCol="features", predictionCol="cluster_id").fit(vec)
+        scored = model.transform(vec)
+        far = _distances(scored).where(F.col("dist_m") > max_dist_m).count()
+        if not far or k >= n:
+            return _distances(scored).select("flight_id", "cluster_id", "lat", "lon", "centre_lat", "centre_lon", "dist_m",
+                                             "cluster_size")
+        k += far
+
+
+def _distances(scored: DataFrame) -> DataFrame:
+    """Clustered points with the centre and size of their cluster and their distance from it."""
     centres = scored.groupBy("cluster_id").agg(
         F.avg("lat").alias("centre_lat"), F.avg("lon").alias("centre_lon"),
         F.avg("x").alias("cx"), F.avg("y").alias("cy"), F.avg("z").alias("cz"),
         F.count(F.lit(1)).alias("cluster_size"))
     j = scored.join(centres, "cluster_id")
     d = F.sqrt((F.col("x") - F.col("cx")) ** 2 + (F.col("y") - F.col("cy")) ** 2 + (F.col("z") - F.col("cz")) ** 2)
-    return j.select("flight_id", "cluster_id", "lat", "lon", "centre_lat", "centre_lon", d.alias("dist_m"),
-                    "cluster_size")
+    return j.withColumn("dist_m", d)

@@ -8,6 +8,7 @@ needed.
 """
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 from fractions import Fraction
 
@@ -44,6 +45,10 @@ def unwrap_angles(track: DataFrame, angles: Sequence[str] = ANGLES) -> DataFrame
     return out.drop(*drop)
 
 
+#: Frames made at once between two fixes.
+FRAMES_PER_BLOCK = 4096
+
+
 def _floor_div(a: Column, b: int) -> Column:
     """Exact floor division of a BIGINT column by a positive integer."""
     return ((a - F.pmod(a, F.lit(b))) / F.lit(b)).cast("bigint")
@@ -51,7 +56,7 @@ def _floor_div(a: Column, b: int) -> Column:
 
 def frame_grid(fps: float) -> tuple[int, int]:
     """The frame rate as ``p`` frames per ``m`` microseconds, both integers."""
-    r = Fraction(fps).limit_denominator(10_000)
+    r = Fraction(fps).limit_denominator(max(10_000, math.ceil(100 / fps)))
     return r.numerator, r.denominator * US
 
 
@@ -72,7 +77,7 @@ def frame_offset(k: Column, fps: float) -> Column:
 
 
 def resample(track: DataFrame, columns: Sequence[str], fps: float = DEFAULT_FPS,
-             max_frames: int | None = None) -> DataFrame:
+             max_frames: int | None = None, offset_s: float | None = None) -> DataFrame:
     """Linear interpolation of ``columns`` onto t0 + k·1e6/fps µs (floored),
     k = 0 … ceil((t1 − t0)·fps/1e6) − 1, per flight.
 
@@ -80,6 +85,9 @@ def resample(track: DataFrame, columns: Sequence[str], fps: float = DEFAULT_FPS,
     [t_j, t_next).  Among equal times the first fix ends the earlier segment
     and the last one starts the next.  An exact hit takes the fix; a NULL
     endpoint otherwise gives NULL.  Output: flight_id, frame, t_us, columns.
+
+    With ``offset_s``, only the frames that ``trim_start`` would keep are made,
+    with its ``t_rel``.
     """
     if fps <= 0:
         raise ValueError("fps must be positive")
@@ -87,34 +95,45 @@ def resample(track: DataFrame, columns: Sequence[str], fps: float = DEFAULT_FPS,
     base = track.select("flight_id", "row_idx", "t_us", *cols)
     nxt = previous_values(base, ["flight_id"], TIME_ORDER, ["t_us", *cols], time_bucket(), reverse=True,
                           prefix="_nx_")
-    t0 = base.groupBy("flight_id").agg(F.min("t_us").alias("_t0"))
+    t0 = (base.groupBy("flight_id").agg(F.min("t_us").alias("_t0"), F.max("t_us").alias("_t1"))
+          .withColumn("_i0", first_kept(frames_before(F.col("_t1") - F.col("_t0"), fps), offset_s, fps)).drop("_t1"))
     seg = nxt.filter(F.col("_nx_t_us").isNotNull()).join(t0, "flight_id")
     # Integer frame arithmetic: a floating product such as 35e6 * (20 / 1e6)
     # is 700.0000000000001, which would move a frame to the wrong segment.
     lo = frames_before(F.col("t_us") - F.col("_t0"), fps)
     hi = frames_before(F.col("_nx_t_us") - F.col("_t0"), fps) - 1
-    seg = seg.withColumn("_lo", lo).withColumn("_hi", hi).filter(F.col("_lo") <= F.col("_hi"))
+    seg = seg.withColumn("_lo", F.greatest(lo, "_i0")).withColumn("_hi", hi).filter(F.col("_lo") <= F.col("_hi"))
     if max_frames is not None:
         too_long = seg.filter(F.col("_hi") >= max_frames).limit(1).collect()
         if too_long:
             raise ValueError(f"flight {too_long[0]['flight_id']} exceeds max_frames={max_frames}")
-    frames = seg.withColumn("frame", F.explode(F.sequence(F.col("_lo"), F.col("_hi"))))
+    # Blocks of frames first, then the frames of each, so that a long gap never forms one array.
+    blocks = seg.withColumn("_block", F.explode(F.sequence(_floor_div(F.col("_lo"), FRAMES_PER_BLOCK),
+                                                           _floor_div(F.col("_hi"), FRAMES_PER_BLOCK))))
+    start = F.col("_block") * FRAMES_PER_BLOCK
+    frames = blocks.withColumn("frame", F.explode(F.sequence(
+        F.greatest("_lo", start), F.least("_hi", start + (FRAMES_PER_BLOCK - 1)))))
     ft = F.col("_t0") + frame_offset(F.col("frame").cast("bigint"), fps)
     frames = frames.withColumn("_ft", ft)
     span = (F.col("_nx_t_us") - F.col("t_us")).cast("double")
     w = (F.col("_ft") - F.col("t_us")) / span
     vals = [F.when(F.col("_ft") == F.col("t_us"), F.col(c))
             .otherwise(F.col(c) + w * (F.col(f"_nx_{c}") - F.col(c))).alias(c) for c in cols]
+    t_rel = [] if offset_s is None else [((F.col("frame") - F.col("_i0")) / F.lit(float(fps))).alias("t_rel")]
     return frames.select("flight_id", F.col("frame").cast("bigint").alias("frame"),
-                         F.col("_ft").alias("t_us"), *vals)
+                         F.col("_ft").alias("t_us"), *t_rel, *vals)
+
+
+def first_kept(n_frames: Column, offset_s: float | None, fps: float) -> Column:
+    """First frame of a flight from the offset on, always leaving at least the last two."""
+    k = 0 if offset_s is None else math.ceil(offset_s * fps)
+    return F.greatest(F.lit(0), F.least(F.lit(k), n_frames - 2)).cast("bigint")
 
 
 def trim_start(frames: DataFrame, offset_s: float = DEFAULT_OFFSET_S, fps: float = DEFAULT_FPS) -> DataFrame:
     """Keeps frames from i0 = max(0, min(ceil(offset·fps), n − 2)); t_rel restarts at i0."""
-    import math
-    k = math.ceil(offset_s * fps)
     n = frames.groupBy("flight_id").agg(F.count(F.lit(1)).alias("_n"))
-    i0 = F.greatest(F.lit(0), F.least(F.lit(k), F.col("_n") - 2))
+    i0 = first_kept(F.col("_n"), offset_s, fps)
     j = frames.join(n, "flight_id").withColumn("_i0", i0).filter(F.col("frame") >= F.col("_i0"))
     return j.withColumn("t_rel", (F.col("frame") - F.col("_i0")) / F.lit(float(fps))).drop("_n", "_i0")
 
@@ -144,9 +163,8 @@ def replay_poses(local: DataFrame, fps: float = DEFAULT_FPS, offset_s: float = D
     intermediate tables and cut lineage).
     """
     unwrapped = stage(unwrap_angles(local.select("flight_id", "row_idx", "t_us", *REPLAY_CHANNELS)), "unwrapped")
-    frames = stage(resample(unwrapped, REPLAY_CHANNELS, fps), "frames")
-    trimmed = trim_start(frames, offset_s, fps)
-    return with_rotation(trimmed).select("flight_id", "frame", "t_rel", *REPLAY_CHANNELS, *MATRIX_COLUMNS)
+    frames = stage(resample(unwrapped, REPLAY_CHANNELS, fps, offset_s=offset_s), "frames")
+    return with_rotation(frames).select("flight_id", "frame", "t_rel", *REPLAY_CHANNELS, *MATRIX_COLUMNS)
 
 
 def replay_extent(poses: DataFrame, pad: float = 30.0) -> DataFrame:

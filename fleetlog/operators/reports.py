@@ -77,11 +77,7 @@ def battery_per_flight(clock: DataFrame) -> DataFrame:
         to_double(F.col("temp")).alias("temp"),
         to_double(F.col("current")).alias("ma"))
     o = F.struct("t_us", "row_idx")
-    # The mean is summed exactly in decimal so that it does not depend on the
-    # order in which partitions are combined; out-of-range cells fall back to
-    # a double mean.
-    exact_mean_ma = F.sum(F.col("ma").cast("decimal(38,6)")).cast("double") / F.count("ma")
-    mean_a = F.when(F.max(F.abs("ma")) < 1e20, exact_mean_ma).otherwise(F.avg("ma")) / 1000
+    mean_a = F.avg("ma") / 1000
 
     def first_of(c):
         return F.min_by(c, F.when(F.col(c).isNotNull(), o))
@@ -96,6 +92,20 @@ def battery_per_flight(clock: DataFrame) -> DataFrame:
     return agg.filter("_nv > 0").drop("_nv")
 
 
+def battery_sag_under_load(rfi: DataFrame) -> DataFrame:
+    """Per flight, the least-squares line of battery voltage against discharge current.
+
+    ``sag_v_per_a`` is positive where voltage falls under load; both it and
+    ``rest_v``, the voltage at no current, are null if the current never varies.
+    """
+    amps = (-F.col("battery_a")).alias("amps")
+    t = rfi.filter(F.col("battery_v").isNotNull() & (F.col("battery_a") < 0)).select("flight_id", "battery_v", amps)
+    slope = F.when(F.min("amps") < F.max("amps"), F.try_divide(F.covar_pop("amps", "battery_v"), F.var_pop("amps")))
+    agg = t.groupBy("flight_id").agg(F.count(F.lit(1)).alias("n_rows"), (-slope).alias("sag_v_per_a"),
+                                     F.avg("battery_v").alias("_v"), F.avg("amps").alias("_a"))
+    return agg.select("flight_id", "n_rows", "sag_v_per_a", (F.col("_v") + F.col("sag_v_per_a") * F.col("_a")).alias("rest_v"))
+
+
 def motor_health_per_flight(motors: DataFrame) -> DataFrame:
     """Per flight and motor: spinning samples, mean current and speed while spinning, peak ESC temperature."""
     spin = F.col("speed") > 0
@@ -131,7 +141,7 @@ def gnss_quality_per_flight(clock: DataFrame) -> DataFrame:
         F.median("sats").alias("median_sats"),
         F.min("sats").alias("min_sats"),
         F.max("hdop").alias("max_hdop"),
-        (F.count(F.when(F.col("hdop") > 2, 1)) / F.count("hdop")).alias("share_hdop_over_2"),
+        F.try_divide(F.count(F.when(F.col("hdop") > 2, 1)), F.count("hdop")).alias("share_hdop_over_2"),
         (F.count(F.when(F.col("no_fix"), 1)) / F.count(F.lit(1))).alias("no_fix_share"))
 
 
@@ -145,14 +155,18 @@ def rtk_fix_share(clock: DataFrame) -> DataFrame:
         F.min("h").alias("min_rtk_hdop"), F.max("h").alias("max_rtk_hdop"))
 
 
+def correlation(a, b):
+    """Pearson correlation of two columns that are null in the same rows; null if either never varies."""
+    varies = (F.min(a) < F.max(a)) & (F.min(b) < F.max(b))
+    return F.when(varies, F.try_divide(F.covar_pop(a, b), F.stddev_pop(a) * F.stddev_pop(b)))
+
+
 def rfi_correlation(rfi: DataFrame) -> DataFrame:
     """Pearson correlation of the jamming indicator with satellites, noise and AGC."""
     def corr(x):
         both = F.col("gps_hw_jamind").isNotNull() & F.col(x).isNotNull()
         a, b = F.when(both, F.col("gps_hw_jamind")), F.when(both, F.col(x))
-        n = F.count(F.when(both, 1))
-        ok = (n >= 2) & (F.var_pop(a) > 0) & (F.var_pop(b) > 0)
-        return F.when(ok, F.corr(a, b))
+        return correlation(a, b)
     agg = rfi.groupBy("flight_id").agg(
         F.count(F.lit(1)).alias("n_rows"), F.count("gps_hw_jamind").alias("_ni"),
         corr("gps_num_sv").alias("corr_sv"), corr("gps_hw_noiseperms").alias("corr_noise"),

@@ -127,16 +127,16 @@ def unwrapped_angles(spark: SparkSession, root: str) -> DataFrame:
 RESAMPLED = ("e", "n", "u", "alt_agl", "alt_msl", "lat", "lon", "roll", "pitch", "yaw")
 
 
-def resampled_track(spark: SparkSession, root: str, fps: float = motion.DEFAULT_FPS) -> DataFrame:
+def resampled_track(spark: SparkSession, root: str, fps: float = motion.DEFAULT_FPS,
+                    offset_s: float | None = None) -> DataFrame:
     local = FleetStore(spark, root).local.select("flight_id", "row_idx", "t_us", *RESAMPLED)
-    return motion.resample(materialize(motion.unwrap_angles(local), "unwrapped"), RESAMPLED, fps)
+    return motion.resample(materialize(motion.unwrap_angles(local), "unwrapped"), RESAMPLED, fps, offset_s=offset_s)
 
 
 def trimmed_frames(spark: SparkSession, root: str, fps: float = motion.DEFAULT_FPS,
                    offset_s: float = motion.DEFAULT_OFFSET_S) -> DataFrame:
-    frames = materialize(resampled_track(spark, root, fps), "frames")
-    return motion.trim_start(frames, offset_s, fps).select("flight_id", "frame", "t_rel", "e", "n", "u", "roll",
-                                                           "pitch", "yaw")
+    return resampled_track(spark, root, fps, offset_s).select("flight_id", "frame", "t_rel", "e", "n", "u", "roll",
+                                                              "pitch", "yaw")
 
 
 def attitude_matrices(spark: SparkSession, root: str) -> DataFrame:
@@ -195,6 +195,10 @@ def battery_per_flight(spark: SparkSession, root: str) -> DataFrame:
     return reports.battery_per_flight(FleetStore(spark, root).clock(B.BATTERY_EXACT))
 
 
+def battery_sag_under_load(spark: SparkSession, root: str) -> DataFrame:
+    return reports.battery_sag_under_load(FleetStore(spark, root).rfi)
+
+
 def motor_health_per_flight(spark: SparkSession, root: str) -> DataFrame:
     c = FleetStore(spark, root).clock(B.MOTOR_CHANNELS)
     return reports.motor_health_per_flight(reports.motor_report(c, ("current", "pwm", "speed", "esctemp")))

@@ -15,6 +15,7 @@ from fleetlog.functions.gnss_time import utc_timestamp
 from fleetlog.session import work_dir
 from fleetlog.sources.tables import read_table
 from fleetlog.streaming import jobs as S
+from fleetlog.streaming import store
 from fleetlog.streaming.store import BUCKET
 
 
@@ -54,7 +55,7 @@ def ingest_logs_stream(spark: SparkSession, root: str) -> DataFrame:
     q = S.start_ingest_stream(table_stream(spark, root, "flight_files"), read_table(spark, root, "log_lines"),
                               read_table(spark, root, "aircraft"), state)
     q.awaitTermination()
-    return spark.read.parquet(state + "/clock").drop(BUCKET)
+    return store.stored_flights(spark, state + "/clock").drop(BUCKET)
 
 
 def ingest_logs_incremental(spark: SparkSession, root: str) -> DataFrame:

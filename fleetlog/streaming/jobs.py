@@ -159,22 +159,23 @@ def ingest_incremental(spark: SparkSession, log_lines: DataFrame, flight_files:
                        n_buckets: int = store.DEFAULT_BUCKETS) -> DataFrame:
     """One run of the repeated ingest job; returns the stored table afterwards.
 
-    A file is (re)processed when its (file_name, latest uploaded_at) pair is
-    not yet in the ledger.  The ledger is appended only after the table write,
+    A file is (re)processed when its name, latest upload and number of lines
+    are not yet in the ledger, so lines that arrive late are taken in.  The ledger is appended only after the table write,
     so a run stopped midway is simply redone; upserts replace a file's rows.
     """
     ledger_path, table, quarantine = state_root + "/ledger", state_root + "/clock", state_root + "/quarantine"
     latest = flight_files.groupBy("file_name").agg(F.max("uploaded_at").alias("uploaded_at"))
-    files = log_lines.select("file_name").distinct().join(latest, "file_name", "left")
+    arrived = log_lines.groupBy("file_name").agg(F.count_distinct("line_no").alias("n_lines"))
+    files = arrived.join(latest, "file_name", "left")
     ledger = store.read_buckets(spark, ledger_path)
     todo = files
     if ledger is not None:
-        done = ledger.select("file_name", "uploaded_at")
+        done = ledger.select("file_name", "uploaded_at", "n_lines")
         todo = files.join(done, (files.file_name == done.file_name) &
-                          files.uploaded_at.eqNullSafe(done.uploaded_at), "left_anti")
+                          files.uploaded_at.eqNullSafe(done.uploaded_at) & (files.n_lines == done.n_lines), "left_anti")
     todo = materialize(todo, "ingest_todo")
     if todo.limit(1).count() == 0:
-        return spark.read.parquet(table) if store.table_exists(spark, table) else None
+        return store.stored_flights(spark, table) if store.table_exists(spark, table) else None
     lines = log_lines.join(todo.select("file_name"), "file_name", "left_semi")
     rejected = catalog_rejections(lines)
     rejected.write.mode("append").parquet(quarantine)
@@ -185,4 +186,4 @@ def ingest_incremental(spark: SparkSession, log_lines: DataFrame, flight_files:
     store.upsert_flights(spark, table, rows, flights, n_buckets)
     store.append_rows(todo.withColumn(store.BUCKET, store.bucket_of(store.flight_of(F.col("file_name")), n_buckets)),
                       ledger_path)
-    return spark.read.parquet(table)
+    return store.stored_flights(spark, table)

@@ -48,7 +48,7 @@ def test_launch_clusters_group_separated_spots(spark):
             rows.append((fid, 1, lat + i * 1e-5, lon - i * 1e-5, 400.0))
             rows.append((fid, 2, lat + 0.01, lon + 0.01, 450.0))  # later fixes do not count
     track = spark.createDataFrame(rows, "flight_id string, row_idx bigint, lat double, lon double, alt_msl double")
-    out = learn.launch_point_clusters(track, k=3).collect()
+    out = learn.launch_point_clusters(track).collect()
     assert len(out) == 15
     by_spot = {}
     for r in out:
