@@ -18,7 +18,6 @@ NULL, computed once per file with array higher-order functions.
 from __future__ import annotations
 
 from collections.abc import Callable
-from dataclasses import dataclass
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -78,7 +77,6 @@ DATE = exact("GPS:Date")
 TIME = exact("GPS:Time")
 # Tick counter header names, most specific first.
 TICK = exact("Clock:Tick#", "Clock:Tick", "Tick#", "tick")
-OFFSET_TIME = "Clock:offsetTime"  # replaced in place by the time columns (case sensitive)
 
 LATITUDE = alternatives(("gps", "latitude"), ("latitude",), ("lat",))
 LONGITUDE = alternatives(("gps", "longitude"), ("longitude",), ("lon",))
@@ -186,14 +184,3 @@ BATTERY_EXACT: dict[str, Rule] = {
 }
 GNSS_QUALITY_EXACT: dict[str, Rule] = {"sats": exact("GPS:numSats"), "hdop": exact("GPS:hDOP")}
 RTK_EXACT: dict[str, Rule] = {"rtk_state": exact("raw_rtk_data:GpsState:D"), "rtk_hdop": exact("raw_rtk_data:hdop:D")}
-
-
-@dataclass(frozen=True)
-class Binding:
-    """One output column and the rule that binds it (for inspection)."""
-    name: str
-    rule: Rule
-
-    @property
-    def text(self) -> str:
-        return getattr(self.rule, "text", "")

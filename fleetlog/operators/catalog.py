@@ -1,10 +1,12 @@
 """Upload catalog, file validation and raw-log bookkeeping."""
 from __future__ import annotations
 
+from collections.abc import Mapping, Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from fleetlog.functions.bindings import ATTITUDE_CHANNELS, DATE, TICK, TIME
+from fleetlog.functions.bindings import ATTITUDE_CHANNELS, DATE, TICK, TIME, TRACK_CHANNELS, Rule, exact, first_of
 from fleetlog.functions.csvtext import split_csv_line
 from fleetlog.functions.gnss_time import gnss_timestamp
 from fleetlog.functions.numeric import INTEGER_PATTERN, to_double
@@ -248,6 +250,31 @@ def channel_bindings(log_lines: DataFrame, channels=None) -> DataFrame:
     return files.select("flight_id", "file_name", F.inline(F.array(*entries)))
 
 
+#: Track channels as overrides name them.
+OVERRIDE_NAMES = {name.removesuffix("_height"): name for name in TRACK_CHANNELS}
+
+
+def overridden_rules(overrides: Mapping[str, Sequence[str]]) -> dict[str, Rule]:
+    """The track's channel rules, with the given headers (best first) tried before the usual rule."""
+    if unknown := overrides.keys() - OVERRIDE_NAMES.keys():
+        raise ValueError(f"no such track channels: {sorted(unknown)}")
+    return {name: first_of(exact(*overrides[key]), TRACK_CHANNELS[name]) if overrides.get(key) else TRACK_CHANNELS[name]
+            for key, name in OVERRIDE_NAMES.items()}
+
+
+def binding_overrides(log_lines: DataFrame, rules: Mapping[str, Rule]) -> DataFrame:
+    """For every file and track channel: the header bound by the usual rule and by ``rules``."""
+    files = bind_positions(bind_positions(log_files(log_lines), TRACK_CHANNELS, "usual_"), rules)
+    entries = []
+    for i, (channel, name) in enumerate(OVERRIDE_NAMES.items()):
+        usual, chosen = F.col(f"usual_{name}"), F.col(f"p_{name}")
+        entries.append(F.struct(F.lit(i).alias("position"), F.lit(channel).alias("channel"),
+                                F.try_element_at("headers", usual).alias("usual_header"),
+                                F.try_element_at("headers", chosen).alias("chosen_header"),
+                                (~usual.eqNullSafe(chosen)).alias("overridden")))
+    return files.select("flight_id", "file_name", F.inline(F.array(*entries)))
+
+
 # SQL statements of the same catalog tables, over tables registered under
 # their names.  They state each result declaratively and serve as an
 # independent check of the DataFrame plans above.

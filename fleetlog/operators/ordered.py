@@ -99,3 +99,17 @@ def running_sums(df: DataFrame, keys: Sequence[str], order: Sequence[str], cols:
     helper = {_B, *[f"_in_{c}" for c in cols], *[f"_off_{c}" for c in cols]}
     return joined.select(*[F.col(c) for c in joined.columns if c not in helper],
                          *[(F.col(f"_in_{c}") + F.col(f"_off_{c}")).alias(prefix + c) for c in cols])
+
+
+def number_runs(df: DataFrame, keys: Sequence[str], order: Sequence[str], kind: str, bucket: Column,
+                name: str) -> DataFrame:
+    """Rows where ``kind`` is not NULL, with the number of their run in column ``name``.
+
+    A run is a maximal stretch of neighbouring rows of one kind; a group's runs count from 1.
+    """
+    p = previous_values(df, keys, order, [kind], bucket)
+    before = F.col(f"prev_{kind}")
+    start = F.col(kind).isNotNull() & (before.isNull() | (before != F.col(kind)))
+    numbered = running_sums(p.withColumn("_start", start.cast("long")), keys, order, ["_start"], bucket)
+    return (numbered.where(F.col(kind).isNotNull()).withColumn(name, F.col("cum__start").cast("bigint"))
+            .drop("_start", "cum__start", f"prev_{kind}"))

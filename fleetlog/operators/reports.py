@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 
 from fleetlog.functions.bindings import MOTORS
 from fleetlog.functions.numeric import to_double
-from fleetlog.operators.ordered import previous_values, row_bucket, running_sums
+from fleetlog.operators.ordered import number_runs, previous_values, row_bucket
 
 RFI_REPORT_CHANNELS = ("gps_num_sv", "gps_hw_noiseperms", "gps_hw_agccnt", "gps_hw_jamind",
                        "gps_hw_jamming_state", "battery_v", "battery_a")
@@ -42,24 +42,22 @@ def motor_report(clock: DataFrame, metrics=("current", "pwm", "speed")) -> DataF
             .select("flight_id", "row_idx", "motor", "t_rel", *metrics))
 
 
-def jamming_bands(rfi: DataFrame) -> DataFrame:
-    """Maximal runs of samples (by row index) with jamming class 1 or 2."""
+def jamming_samples(rfi: DataFrame) -> DataFrame:
+    """Samples within jamming bands, with the band's ``level`` (1 or 2) and its number in the flight."""
     has_ind = rfi.groupBy("flight_id").agg(F.count("gps_hw_jamind").alias("_n_ind")).filter("_n_ind > 0")
     state = F.coalesce(F.col("gps_hw_jamming_state"), F.lit(0.0))
-    cls = F.when(state >= 2, 2).when(state == 1, 1)
     r = (rfi.join(has_ind.select("flight_id"), "flight_id", "left_semi")
-         .select("flight_id", "row_idx", "t_rel", cls.alias("cls")))
-    p = previous_values(r, ["flight_id"], ["row_idx"], ["cls"], row_bucket())
-    start = F.col("cls").isNotNull() & (F.col("prev_cls").isNull() | (F.col("prev_cls") != F.col("cls")))
-    p = p.withColumn("_start", start.cast("long"))
-    c = running_sums(p, ["flight_id"], ["row_idx"], ["_start"], row_bucket())
-    return (c.filter(F.col("cls").isNotNull())
-            .groupBy("flight_id", F.col("cum__start").alias("band_id"))
-            .agg(F.first("cls").cast("int").alias("level"),
+         .withColumn("level", F.when(state >= 2, 2).when(state == 1, 1)))
+    return number_runs(r, ["flight_id"], ["row_idx"], "level", row_bucket(), "band_id")
+
+
+def jamming_bands(rfi: DataFrame) -> DataFrame:
+    """Maximal runs of samples (by row index) with jamming class 1 or 2."""
+    return (jamming_samples(rfi).groupBy("flight_id", "band_id")
+            .agg(F.first("level").alias("level"),
                  F.min_by("t_rel", "row_idx").alias("start_s"),
                  F.max_by("t_rel", "row_idx").alias("end_s"),
-                 F.count(F.lit(1)).alias("n_samples"))
-            .select("flight_id", F.col("band_id").cast("bigint"), "level", "start_s", "end_s", "n_samples"))
+                 F.count(F.lit(1)).alias("n_samples")))
 
 
 def channel_availability(rfi: DataFrame) -> DataFrame:
@@ -119,6 +117,21 @@ def motor_health_per_flight(motors: DataFrame) -> DataFrame:
                                         "max_esc_temp")
 
 
+def esc_temperature_rise(motors: DataFrame) -> DataFrame:
+    """Per flight and motor, degrees that the speed controller warms up per minute of spinning.
+
+    Only time between neighbouring samples that both spin counts; without any the rise is null.
+    """
+    t = (motors.filter(F.col("speed").isNotNull() & F.col("esctemp").isNotNull())
+         .withColumn("spin_s", F.when(F.col("speed") > 0, F.col("t_rel"))))
+    p = previous_values(t, ["flight_id", "motor"], ["t_rel", "row_idx"], ["spin_s"], F.floor(F.col("t_rel") / 3600))
+    at = F.struct("t_rel", "row_idx")
+    agg = p.filter("speed > 0").groupBy("flight_id", "motor").agg(
+        (F.coalesce(F.sum(F.col("t_rel") - F.col("prev_spin_s")), F.lit(0.0)) / 60).alias("spin_min"),
+        F.min_by("esctemp", at).alias("start_temp"), F.max_by("esctemp", at).alias("end_temp"))
+    return agg.withColumn("rise_per_min", F.try_divide(F.col("end_temp") - F.col("start_temp"), "spin_min"))
+
+
 def motor_imbalance(health: DataFrame) -> DataFrame:
     """Flights whose four motors draw unequal current, with the hungriest motor."""
     order = F.array_position(F.array(*[F.lit(m.lower()) for m in MOTORS]), F.col("motor"))
@@ -184,6 +197,21 @@ def magnetic_field_stats(mag: DataFrame) -> DataFrame:
         F.min("m").alias("min_m"), F.max("m").alias("max_m"))
 
 
+def compass_motor_interference(clock: DataFrame) -> DataFrame:
+    """Per flight, how the magnetic field's magnitude moves with the total current of the motors.
+
+    A strong correlation points to the motors, a poor field without one to the compass calibration.
+    """
+    amps = sum((to_double(F.col(f"motor_current_{m.lower()}")) for m in MOTORS[1:]),
+               to_double(F.col(f"motor_current_{MOTORS[0].lower()}")))
+    x, y, z = (to_double(F.col(c)) for c in ("mag_x", "mag_y", "mag_z"))
+    t = (clock.filter(F.col("t_us").isNotNull())
+         .select("flight_id", amps.alias("amps"), F.sqrt(x * x + y * y + z * z).alias("field")).dropna())
+    slope = F.when(F.min("amps") < F.max("amps"), F.try_divide(F.covar_pop("amps", "field"), F.var_pop("amps")))
+    return t.groupBy("flight_id").agg(F.count(F.lit(1)).alias("n_rows"), correlation("amps", "field").alias("corr"),
+                                      slope.alias("field_per_a"))
+
+
 # SQL statements of two report tables over a table named rfi_report, stating
 # each result declaratively as an independent check of the plans above.
 

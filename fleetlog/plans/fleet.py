@@ -9,10 +9,9 @@ from __future__ import annotations
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from fleetlog.functions import bindings as B
-from fleetlog.operators import catalog, clock, fleet, motion, reports, track
+from fleetlog.operators import catalog, clock, fleet, interference, motion, reports, track
 from fleetlog.session import materialize
 from fleetlog.sources.tables import read_table
 
@@ -44,14 +43,20 @@ class FleetStore:
     def airframe_points(self) -> DataFrame:
         return self.table("airframe_points")
 
+    @cached_property
+    def flight_and_survey_lines(self) -> DataFrame:
+        """Lines of flight logs and of survey logs; a file found in both counts as a flight log."""
+        survey = self.table("survey_log_lines").join(self.log_lines.select("file_name").distinct(), "file_name", "left_anti")
+        return self.log_lines.unionByName(survey.select(self.log_lines.columns))
+
     # -- clock ---------------------------------------------------------------
-    def clock(self, channels=None, **kw) -> DataFrame:
+    def clock(self, channels=None, lines: DataFrame | None = None, **kw) -> DataFrame:
         """Clocked records of GNSS-timed files with the given channels as text.
 
         The parsed records are stored once, so the clock's anchor, rate and
         join branches read a narrow table instead of re-parsing raw lines.
         """
-        recs = materialize(clock.clock_records(self.log_lines, channels, **kw), "records")
+        recs = materialize(clock.clock_records(self.log_lines if lines is None else lines, channels, **kw), "records")
         return clock.flight_clock(recs)
 
     @cached_property
@@ -70,6 +75,21 @@ class FleetStore:
     def rfi(self) -> DataFrame:
         return materialize(reports.rfi_report(self.clock(B.RFI_CHANNELS)), "rfi")
 
+    @cached_property
+    def receiver_clock(self) -> DataFrame:
+        """Clocked records of flight and survey logs with position and receiver states."""
+        states = {c: B.ATTITUDE_CHANNELS[c] for c in ("gps_hw_spoof_state", "rtk_gps_state")}
+        return self.clock({**B.TRACK_CHANNELS, **states}, self.flight_and_survey_lines)
+
+    @cached_property
+    def receiver_states(self) -> DataFrame:
+        return materialize(interference.receiver_states(self.receiver_clock), "receiver_states")
+
+    @cached_property
+    def launch_sites(self) -> DataFrame:
+        """Nearest site to the first fix of every flight and survey log."""
+        return interference.launch_sites(track.flight_track(self.receiver_clock), self.sites, stage=materialize)
+
     @cached_property
     def uploads(self) -> DataFrame:
         return catalog.latest_uploads(self.flight_files)
@@ -99,7 +119,3 @@ class FleetStore:
     @cached_property
     def poses(self) -> DataFrame:
         return motion.replay_poses(self.local, stage=materialize)
-
-
-def flight_id_col(file_name_col: str = "file_name"):
-    return F.regexp_replace(F.col(file_name_col), r"\.csv$", "")

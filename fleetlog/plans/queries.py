@@ -15,7 +15,7 @@ from fleetlog.functions import bindings as B
 from fleetlog.functions.csvtext import split_csv_line
 from fleetlog.functions.gnss_time import utc_timestamp
 from fleetlog.functions.numeric import to_double
-from fleetlog.operators import catalog, clock, fleet, learn, motion, reports, track
+from fleetlog.operators import catalog, clock, fleet, interference, learn, motion, reports, track
 from fleetlog.plans.fleet import FleetStore
 from fleetlog.plans import jobs
 from fleetlog.session import materialize, work_dir
@@ -99,6 +99,26 @@ def flight_track(spark: SparkSession, root: str) -> DataFrame:
     return FleetStore(spark, root).track.select(*track.TRACK_COLUMNS)
 
 
+#: Headers that some exporters give a channel whose usual rule picks another column of theirs.
+TRACK_OVERRIDES = {"latitude": ["GPS:Latitude", "GPS:Lat"], "roll": ["IMU_ATTI(0):roll"]}
+
+
+def corrected_flight_track(spark: SparkSession, root: str, overrides: dict[str, list[str]] | None = None) -> DataFrame:
+    """Flight tracks with channels read from the given headers where a file has them.
+
+    ``overrides`` lists headers, best first, for any of latitude, longitude, altitude, relative, roll,
+    pitch and yaw.  The usual and the chosen header of every file and channel are stored for inspection.
+    """
+    fs = FleetStore(spark, root)
+    rules = catalog.overridden_rules(TRACK_OVERRIDES if overrides is None else overrides)
+    chosen = materialize(catalog.binding_overrides(fs.log_lines, rules), "binding_overrides")
+    changed = chosen.groupBy("flight_id").agg(F.array_sort(F.collect_list(
+        F.when(F.col("overridden"), F.struct("position", "channel")))).alias("changed"))
+    tracks = track.flight_track(fs.clock(rules))
+    return tracks.join(changed, "flight_id").select(
+        *track.TRACK_COLUMNS, F.array_join(F.col("changed.channel"), ",").alias("overridden"))
+
+
 def altitude_source_usage(spark: SparkSession, root: str) -> DataFrame:
     t = track.flight_track(FleetStore(spark, root).track_clock, keep_raw_heights=True)
     return track.altitude_source_usage(t)
@@ -187,6 +207,26 @@ def jamming_bands(spark: SparkSession, root: str) -> DataFrame:
     return reports.jamming_bands(FleetStore(spark, root).rfi)
 
 
+def spoofing_runs(spark: SparkSession, root: str) -> DataFrame:
+    """When each flight's receiver was being spoofed."""
+    return interference.spoofing_runs(FleetStore(spark, root).receiver_states).select(
+        "flight_id", "run_id", "start_s", "end_s", "n_samples", "max_state")
+
+
+def rtk_fix_losses(spark: SparkSession, root: str) -> DataFrame:
+    """Every loss of a fixed RTK solution with its duration and the nearest site."""
+    fs = FleetStore(spark, root)
+    return interference.rtk_fix_losses(fs.receiver_states).drop("until_us").join(fs.launch_sites, "flight_id", "left")
+
+
+def interference_incidents(spark: SparkSession, root: str) -> DataFrame:
+    """Jamming, spoofing and lost RTK fixes of each flight merged into incidents with time and site."""
+    fs = FleetStore(spark, root)
+    intervals = materialize(interference.interference_intervals(
+        fs.rfi, interference.spoofing_runs(fs.receiver_states), interference.rtk_fix_losses(fs.receiver_states)), "intervals")
+    return interference.merge_incidents(intervals).join(fs.launch_sites, "flight_id", "left")
+
+
 def channel_availability(spark: SparkSession, root: str) -> DataFrame:
     return reports.channel_availability(FleetStore(spark, root).rfi)
 
@@ -204,6 +244,18 @@ def motor_health_per_flight(spark: SparkSession, root: str) -> DataFrame:
     return reports.motor_health_per_flight(reports.motor_report(c, ("current", "pwm", "speed", "esctemp")))
 
 
+def esc_temperature_rise(spark: SparkSession, root: str) -> DataFrame:
+    """How fast each motor's speed controller warms up while the motor spins."""
+    motors = reports.motor_report(FleetStore(spark, root).clock(B.MOTOR_CHANNELS), ("speed", "esctemp"))
+    return reports.esc_temperature_rise(materialize(motors, "esc_temperatures"))
+
+
+def compass_motor_interference(spark: SparkSession, root: str) -> DataFrame:
+    """Whether motor currents disturb each flight's compass."""
+    currents = {k: v for k, v in B.MOTOR_CHANNELS.items() if k.startswith("motor_current_")}
+    return reports.compass_motor_interference(FleetStore(spark, root).clock({**B.MAGNETOMETER_CHANNELS, **currents}))
+
+
 def motor_imbalance(spark: SparkSession, root: str) -> DataFrame:
     return reports.motor_imbalance(motor_health_per_flight(spark, root))
 
@@ -360,8 +412,11 @@ def _output_root(spark: SparkSession, name: str) -> str:
 
 
 def add_unix_to_logs(spark: SparkSession, root: str) -> DataFrame:
-    """Writes every raw log back with unix and fractional_seconds spliced in (suffix _with_unix)."""
+    """Writes every raw log back with unix and fractional_seconds spliced in (suffix _with_unix).
+
+    Files without a GPS date or time header can't be timed; they are listed in the quarantine folder."""
     lines = FleetStore(spark, root).log_lines
+    jobs.rejected_files(lines).write.parquet(_quarantine_root(spark, "untimed-files"))
     body = materialize(jobs.add_unix_to_logs(lines), "with_unix")
     out = _output_root(spark, "add_unix_to_logs")
     jobs.write_with_unix(lines, body, out)

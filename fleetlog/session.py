@@ -71,6 +71,10 @@ _RUN_ID = uuid.uuid4().hex[:12]
 _counter = itertools.count()
 
 
+def _stored_tables(spark: SparkSession) -> str:
+    return work_dir(spark, f"fleetlog-{_RUN_ID}")
+
+
 def materialize(df: DataFrame, label: str) -> DataFrame:
     """Writes ``df`` as a Parquet table under this run's folder in the shared
     checkpoint folder and returns it read back.
@@ -80,6 +84,12 @@ def materialize(df: DataFrame, label: str) -> DataFrame:
     a lost executor only costs the current stage.
     """
     spark = df.sparkSession
-    path = os.path.join(checkpoint_dir(spark), f"fleetlog-{_RUN_ID}", f"{next(_counter):04d}-{label}")
+    path = os.path.join(_stored_tables(spark), f"{next(_counter):04d}-{label}")
     df.write.mode("overwrite").parquet(path)
     return spark.read.parquet(path)
+
+
+def remove_stored_tables(spark: SparkSession) -> None:
+    """Removes all tables that ``materialize`` stored in this run, once their results are no longer read."""
+    path = spark._jvm.org.apache.hadoop.fs.Path(_stored_tables(spark))
+    path.getFileSystem(spark._jsc.hadoopConfiguration()).delete(path, True)
