@@ -195,20 +195,26 @@ def document_evidence(chance: np.ndarray, first: np.ndarray) -> np.ndarray:
     return np.stack([np.ones(len(most)), np.log(most / (1 - most)), np.log1p(total)], axis=1)
 
 
-def train(labelled: DataFrame, text_col: str = "text", toxic_col: str = "toxic",
+def train(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", text_col: str = "text", toxic_col: str = "toxic",
           documents: int = TRAINING_DOCUMENTS) -> Model | None:
-    """Fits features, chain and calibration on about ``documents`` toxic and as many clean labelled rows.
+    """Fits features, chain and calibration on about ``documents`` toxic and as many clean labelled documents.
 
-    Rows without text or label count for nothing; the model needs rows of both labels.
+    The sample is drawn from the labels, so texts of other documents never leave their partition.  Rows
+    without text or label count for nothing, and a document labelled both ways is toxic; the model needs
+    documents of both labels.
     """
-    labelled = labelled.select(F.col(text_col).alias("text"), (F.col(toxic_col) == 1).alias("toxic")).dropna()
-    counts = {r[0]: r[1] for r in labelled.groupBy("toxic").count().collect()}
+    labels = (labels.select(F.col(id_col).alias("id"), (F.col(toxic_col) == 1).alias("toxic")).dropna()
+              .groupBy("id").agg(F.max("toxic").alias("toxic")))
+    counts = {r[0]: r[1] for r in labels.groupBy("toxic").count().collect()}
     if len(counts) < 2:
         return None
-    chance = F.pmod(F.xxhash64("text"), F.lit(1 << 20)) / (1 << 20)
+    chance = F.pmod(F.xxhash64("id"), F.lit(1 << 20)) / (1 << 20)
     rate = F.when(F.col("toxic"), documents / counts[True]).otherwise(documents / counts[False])
-    sample = materialize(labelled.where(chance < rate), "toxicity-sample")
+    texts = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text")).dropna()
+    sample = materialize(texts.join(F.broadcast(labels.where(chance < rate)), "id").select("text", "toxic"), "toxicity-sample")
     n_toxic, n_clean = (sample.where(F.col("toxic") == x).count() for x in (True, False))
+    if not n_toxic or not n_clean:
+        return None
     ratio = F.log((F.col("toxic") + 0.2) / (n_toxic + 1) / ((F.col("clean") + 0.2) / (n_clean + 1)))
     top = (count_features(sample).where((F.col("feature") > 8) | (F.col("feature") < 0)).where(F.col("toxic") >= 3)
            .withColumn("odds", ratio).where(F.col("odds") > 1.5).orderBy(F.desc(F.col("odds") * F.sqrt("toxic")), "feature")
@@ -286,7 +292,7 @@ def document_toxicity(spark: SparkSession, root: str) -> DataFrame:
     """Toxicity score of every document, learned from two thirds of the labelled ones."""
     docs = read_table(spark, root, "documents")
     held_out = F.crc32(F.col("doc_id").cast("string")) % 3 == 1
-    labels = read_table(spark, root, "labels").where(~held_out).select("doc_id", "toxic").dropna()
-    model = train(docs.select("doc_id", "text").join(labels, "doc_id"))
+    labels = read_table(spark, root, "labels").where(~held_out)
+    model = train(docs, labels)
     return score_toxicity(docs, model).select(
         "doc_id", held_out.alias("held_out"), "score", (F.col("score") >= THRESHOLD).cast("int").alias("predicted"))

@@ -144,7 +144,7 @@ def test_models_on_held_out_texts(spark):
     langs = {r.doc_id: r for r in language.identify_languages(df, language.train(training)).collect()}
     assert sum(langs[k].lang_pred == lang for k, _, lang, _ in rows if k % 4 == 0) >= 70
     assert {langs[k].lang_pred for k in (900, 901, 902)} == {"und"}
-    scores = {r.doc_id: r for r in toxicity.score_toxicity(df, toxicity.train(training)).collect()}
+    scores = {r.doc_id: r for r in toxicity.score_toxicity(df, toxicity.train(training, training)).collect()}
     assert all((scores[k].score >= 0.7) == bool(toxic) for k, _, _, toxic in rows)
     spans = scores[0].spans
     assert [rows[0][1].encode()[a:b] for a, b in spans] == [b"vile"]
