@@ -99,6 +99,17 @@ TRACK_CHANNELS: dict[str, Rule] = {
     "yaw": angle("yaw"),
 }
 
+# The same channels in tables that the extraction jobs wrote, with the time those jobs worked out.
+EXTRACTED_CHANNELS: dict[str, Rule] = {
+    **TRACK_CHANNELS,
+    "unix": exact("unix"),
+    "fractional_seconds": exact("fractional_seconds"),
+    "latitude": alternatives(("latitude",), ("lat",)),
+    "longitude": alternatives(("longitude",), ("lon",)),
+    "altitude": first_of(exact("altitude"), alternatives(("altitude",), ("gps", "alt"), ("height",))),
+    "relative_height": alternatives(("relative", "height"), ("height", "takeoff"), ("height", "home")),
+}
+
 # Columns 4-10 shared by the magnetometer and attitude tables (after tick, unix, fractional_seconds).
 SHARED_TIDY: dict[str, Rule] = {
     "gps_date": DATE,

@@ -1,6 +1,8 @@
 """Whole UTC seconds from the GNSS date and time text of a log row."""
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -9,6 +11,8 @@ ISO_FORMAT = "yyyy-MM-dd H:mm:ss"
 COMPACT_FORMAT = "yyyyMMdd HHmmss"
 SLASH_FORMAT = "yyyy/MM/dd H:mm:ss"
 US_FORMAT = "M/d/yyyy H:mm:ss"
+# Formats to choose from where a log's exporter is unknown; earlier ones win ties.
+CANDIDATE_FORMATS = (ISO_FORMAT, COMPACT_FORMAT, SLASH_FORMAT, US_FORMAT, "d/M/yyyy H:mm:ss", "d.M.yyyy H:mm:ss")
 
 
 def _parse_utc(text: Column, fmt: str) -> Column:
@@ -40,6 +44,23 @@ def gnss_unix_seconds(date: Column, time: Column) -> Column:
     return F.unix_seconds(gnss_timestamp(date, time))
 
 
+def unix_seconds_in(date: Column, time: Column, fmt: str) -> Column:
+    """Seconds since 1970 UTC of date and time text in the one format ``fmt``, else NULL.
+
+    As in ``gnss_timestamp``, ISO times may have a fraction and compact times lack leading zeros.
+    """
+    d, t = F.trim(date), F.trim(time)
+    if fmt == ISO_FORMAT:
+        t = F.regexp_replace(t, r"(:[0-9]{2})\.[0-9]+$", "$1")
+    if fmt.endswith(" HHmmss"):
+        t = F.when(F.length(t) <= 6, F.lpad(t, 6, "0")).otherwise(t)
+    text = F.concat_ws(" ", F.nullif(d, F.lit("")), F.nullif(t, F.lit("")))
+    # Text of another shape is not worth a failing parse.
+    shape = re.sub(r"([A-Za-z])\1*|.", lambda m: ("[0-9]+" if len(m[0]) == 1 else f"[0-9]{{{len(m[0])}}}")
+                   if m[1] else re.escape(m[0]), fmt)
+    return F.when(text.rlike(f"^{shape}$"), F.unix_seconds(_parse_utc(text, fmt)))
+
+
 _US_PER_DAY = 86_400_000_000
 
 

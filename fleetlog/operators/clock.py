@@ -13,10 +13,12 @@ records on (flight_id, unix).  No step needs a whole flight in one task.
 """
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from fleetlog.functions.gnss_time import utc_text
+from fleetlog.functions.gnss_time import CANDIDATE_FORMATS, unix_seconds_in, utc_text
 from fleetlog.functions.numeric import rint6, to_long
 from fleetlog.operators.ordered import previous_values, row_bucket, time_bucket
 from fleetlog.sources.logs import gnss_records
@@ -36,6 +38,37 @@ def gnss_epoch(records: DataFrame) -> DataFrame:
     return records.select("flight_id", "row_idx", "unix")
 
 
+def infer_date_formats(records: DataFrame, candidates: Sequence[str] = CANDIDATE_FORMATS) -> DataFrame:
+    """The date format of each flight: the candidate that parses most of its records.
+
+    Day and month can swap places without a failing parse, so among equals the format whose earliest
+    time is nearest to the stamp at the start of the file name wins, then the earlier candidate.
+    """
+    has_text = (F.length(F.trim("gps_date")) > 0) & (F.length(F.trim("gps_time")) > 0)
+    read = records.select("flight_id", has_text.alias("has_text"), *[
+        unix_seconds_in(F.col("gps_date"), F.col("gps_time"), fmt).alias(f"s{i}") for i, fmt in enumerate(candidates)])
+    per_flight = read.groupBy("flight_id").agg(F.count(F.when(F.col("has_text"), 1)).alias("n_text"), *[
+        f(f"s{i}").alias(f"{name}{i}") for i in range(len(candidates))
+        for name, f in (("n", F.count), ("first", F.min), ("last", F.max))])
+    stamp = F.regexp_extract("flight_id", r"^([0-9]{4}-[0-9]{2}-[0-9]{2}_[0-9]{2}-[0-9]{2}-[0-9]{2})", 1)
+    started = F.unix_seconds(F.try_to_timestamp(F.concat(stamp, F.lit("Z")), F.lit("yyyy-MM-dd_HH-mm-ssX")))
+    best = F.array_max(F.array(*[F.struct(
+        F.col(f"n{i}").alias("n"), (-F.abs(F.col(f"first{i}") - started)).alias("nearness"), F.lit(-i).alias("rank"),
+        F.when(F.col(f"n{i}") > 0, F.lit(fmt)).alias("fmt"), F.col(f"first{i}").alias("first"),
+        F.col(f"last{i}").alias("last")) for i, fmt in enumerate(candidates)]))
+    return per_flight.select("flight_id", "n_text", best.alias("best")).select(
+        "flight_id", F.col("best.fmt").alias("date_format"), "n_text", F.col("best.n").alias("n_parsed"),
+        F.col("best.first").alias("first_unix"), F.col("best.last").alias("last_unix"))
+
+
+def with_inferred_formats(records: DataFrame, candidates: Sequence[str] = CANDIDATE_FORMATS) -> DataFrame:
+    """Records with ``unix`` read in the format found for their flight."""
+    found = infer_date_formats(records, candidates).select("flight_id", "date_format")
+    unix = F.coalesce(*[F.when(F.col("date_format") == fmt, unix_seconds_in(F.col("gps_date"), F.col("gps_time"), fmt))
+                        for fmt in candidates])
+    return records.join(found, "flight_id").withColumn("unix", unix).drop("date_format")
+
+
 def second_anchors(records: DataFrame) -> DataFrame:
     """One row per flight and whole second: first/last row by position and their ticks."""
     return (records.filter(F.col("unix").isNotNull())

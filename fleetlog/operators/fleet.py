@@ -331,6 +331,36 @@ def launch_site_mismatch(track: DataFrame, flight_sites_df: DataFrame, sites: Da
                     ).select("flight_id", "recorded_site_id", "launch_dist_m", "nearest_site_id", "nearest_dist_m")
 
 
+WEAR_SIGNALS = ("sag", "esc", "imbalance", "compass")
+
+
+def flight_wear(summary: DataFrame, sag: DataFrame, esc: DataFrame, imbalance: DataFrame, compass: DataFrame,
+                aircraft: DataFrame) -> DataFrame:
+    """Aircraft, model, month and the four wear signals of every timed flight; missing signals are NULL.
+
+    The signals come from the per-flight reports of battery sag, controller warming, motor imbalance and
+    compass interference.
+    """
+    return (summary.where(F.col("start_us").isNotNull())
+            .select("flight_id", "aircraft_serial", "duration_s", utc_month(F.col("start_us")).alias("month"))
+            .join(sag.select("flight_id", F.col("sag_v_per_a").alias("sag")), "flight_id", "left")
+            .join(esc.groupBy("flight_id").agg(F.max("rise_per_min").alias("esc")), "flight_id", "left")
+            .join(imbalance.select("flight_id", F.col("spread_a").alias("imbalance")), "flight_id", "left")
+            .join(compass.select("flight_id", F.abs("corr").alias("compass")), "flight_id", "left")
+            .join(aircraft.select("aircraft_serial", "model"), "aircraft_serial", "left")
+            .withColumn("model", F.coalesce("model", F.lit("unknown"))))
+
+
+def aircraft_wear_report(wear: DataFrame) -> DataFrame:
+    """Per aircraft and month, the median of each wear signal beside that of all flights of its model."""
+    per_model = wear.groupBy("model", "month").agg(*[F.median(s).alias(f"model_{s}") for s in WEAR_SIGNALS])
+    per_aircraft = wear.groupBy("aircraft_serial", "month", "model").agg(
+        F.count(F.lit(1)).alias("n_flights"), F.sum(F.col("duration_s") / 3600).alias("hours"),
+        *[F.median(s).alias(s) for s in WEAR_SIGNALS])
+    return per_aircraft.join(per_model, ["model", "month"]).select(
+        "aircraft_serial", "month", "model", "n_flights", "hours", *WEAR_SIGNALS, *[f"model_{s}" for s in WEAR_SIGNALS])
+
+
 # SQL statements of the fleet tables above over a table named flight_summary
 # (and the registries).  They state each result declaratively and serve as an
 # independent check of the DataFrame plans.

@@ -4,8 +4,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from fleetlog.functions.geo import MATRIX_COLUMNS
 from fleetlog.functions.numeric import to_double
 from fleetlog.operators.fleet import nearest_sites
+from fleetlog.operators.motion import REPLAY_CHANNELS, with_rotation
 from fleetlog.operators.ordered import number_runs, previous_values, row_bucket, running_sums, time_bucket
 from fleetlog.operators.reports import jamming_samples, timed_rows
 
@@ -55,12 +57,36 @@ def rtk_fix_losses(states: DataFrame) -> DataFrame:
         "lat", "lon", until.alias("until_us"))
 
 
+def band_times(rfi: DataFrame) -> DataFrame:
+    """Level and the times of the first and last sample of every jamming band."""
+    return jamming_samples(rfi).groupBy("flight_id", "band_id").agg(
+        F.first("level").alias("level"), F.min_by("t_us", "row_idx").alias("first_us"),
+        F.max_by("t_us", "row_idx").alias("last_us"))
+
+
+def poses_near_bands(bands: DataFrame, frames: DataFrame, margin_s: float = 5.0, yaw_is_heading: bool = True) -> DataFrame:
+    """Frames from ``margin_s`` before to ``margin_s`` after each band of their flight, with rotations.
+
+    ``bands``: flight_id, band_id, first_us, last_us.  A frame near several bands appears for each.
+    Bands and frames meet in blocks of time, so a long flight with many bands is not joined whole.
+    """
+    margin = F.lit(round(margin_s * 1e6))
+    spans = (bands.select("flight_id", "band_id", "first_us", "last_us", (F.col("first_us") - margin).alias("_from"),
+                          (F.col("last_us") + margin).alias("_to")).where("_from <= _to")
+             .withColumn("_block", F.explode(F.sequence(time_bucket("_from"), time_bucket("_to")))))
+    near = (frames.withColumn("_block", time_bucket()).join(spans, ["flight_id", "_block"])
+            .where(F.col("t_us").between(F.col("_from"), F.col("_to")))
+            .withColumn("t_rel", (F.col("t_us") - F.col("first_us")) / F.lit(1e6))
+            .withColumn("in_band", F.col("t_us").between(F.col("first_us"), F.col("last_us"))))
+    return with_rotation(near, yaw_is_heading).select("flight_id", "band_id", "frame", "t_rel", "in_band",
+                                                      *REPLAY_CHANNELS, *MATRIX_COLUMNS)
+
+
 def interference_intervals(rfi: DataFrame, spoofing: DataFrame, losses: DataFrame) -> DataFrame:
     """Jamming bands, spoofing runs and lost fixes as time intervals: flight_id, kind, number, start_us, end_us, level."""
-    bands = jamming_samples(rfi).groupBy("flight_id", "band_id").agg(
-        F.first("level").alias("level"), F.min_by("t_us", "row_idx").alias("a"), F.max_by("t_us", "row_idx").alias("b"))
     none = F.lit(None).cast("int")
-    both = (bands.select("flight_id", F.lit("jamming").alias("kind"), F.col("band_id").alias("number"), "a", "b", "level")
+    both = (band_times(rfi).select("flight_id", F.lit("jamming").alias("kind"), F.col("band_id").alias("number"),
+                                   F.col("first_us").alias("a"), F.col("last_us").alias("b"), "level")
             .unionAll(spoofing.select("flight_id", F.lit("spoofing"), "run_id", "first_us", "last_us", none))
             .unionAll(losses.select("flight_id", F.lit("rtk"), "row_idx", "lost_us", "until_us", none)))
     return both.select("flight_id", "kind", "number", F.least("a", "b").alias("start_us"),

@@ -4,9 +4,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from fleetlog.functions.bindings import TRACK_CHANNELS
 from fleetlog.functions.geo import ecef, enu
-from fleetlog.functions.numeric import to_double
+from fleetlog.functions.numeric import to_double, to_long
 
 ANGLES = ("roll", "pitch", "yaw")
 TRACK_COLUMNS = ("flight_id", "row_idx", "t_us", "lat", "lon", "alt_agl", "alt_msl", "roll", "pitch", "yaw")
@@ -44,6 +43,13 @@ def flight_track(clock: DataFrame, min_rows: int = 2, keep_raw_heights: bool = F
     return kept.select(*cols)
 
 
+def extracted_times(records: DataFrame) -> DataFrame:
+    """Adds ``t_us`` to records that carry ``unix`` and ``fractional_seconds`` as text."""
+    fraction = F.coalesce(to_double(F.col("fractional_seconds")), F.lit(0.0))
+    t_us = to_long(F.col("unix")) * F.lit(1_000_000) + F.round(fraction * F.lit(1e6)).cast("bigint")
+    return records.withColumn("t_us", F.when(t_us > 0, t_us))
+
+
 def altitude_source_usage(track_raw: DataFrame) -> DataFrame:
     """Per flight, how often each altitude fell back to the other channel or to 0."""
     a, r = F.col("altitude").isNull(), F.col("relative").isNull()

@@ -6,6 +6,7 @@ Each is a lazy plan; nothing is collected.
 """
 from __future__ import annotations
 
+from collections.abc import Sequence
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
@@ -17,8 +18,10 @@ from fleetlog.sources.tables import read_table
 
 
 class FleetStore:
-    def __init__(self, spark: SparkSession, root: str):
-        self.spark, self.root = spark, root
+    """``date_formats``: candidates to choose each flight's date format from, instead of the known exporters' formats."""
+
+    def __init__(self, spark: SparkSession, root: str, date_formats: Sequence[str] | None = None):
+        self.spark, self.root, self.date_formats = spark, root, date_formats
 
     def table(self, name: str) -> DataFrame:
         return read_table(self.spark, self.root, name)
@@ -57,6 +60,8 @@ class FleetStore:
         join branches read a narrow table instead of re-parsing raw lines.
         """
         recs = materialize(clock.clock_records(self.log_lines if lines is None else lines, channels, **kw), "records")
+        if self.date_formats:
+            recs = materialize(clock.with_inferred_formats(recs, self.date_formats), "timed_records")
         return clock.flight_clock(recs)
 
     @cached_property

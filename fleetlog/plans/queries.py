@@ -7,18 +7,21 @@ the published output of each query.
 from __future__ import annotations
 
 import uuid
+from collections.abc import Mapping, Sequence
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fleetlog.functions import bindings as B
 from fleetlog.functions.csvtext import split_csv_line
-from fleetlog.functions.gnss_time import utc_timestamp
+from fleetlog.functions.gnss_time import CANDIDATE_FORMATS, utc_timestamp
 from fleetlog.functions.numeric import to_double
 from fleetlog.operators import catalog, clock, fleet, interference, learn, motion, reports, track
 from fleetlog.plans.fleet import FleetStore
 from fleetlog.plans import jobs
 from fleetlog.session import materialize, work_dir
+from fleetlog.sources.csv_folder import read_lines
 from fleetlog.sources.logs import log_files, log_records
 
 
@@ -71,8 +74,14 @@ def median_tick_rate(spark: SparkSession, root: str) -> DataFrame:
     return clock.median_tick_rate(clock.tick_rates(a))
 
 
-def flight_clock(spark: SparkSession, root: str) -> DataFrame:
-    return FleetStore(spark, root).clock().select("flight_id", "row_idx", "unix", "fraction",
+def infer_date_formats(spark: SparkSession, root: str, candidates: Sequence[str] = CANDIDATE_FORMATS) -> DataFrame:
+    """The format in which each flight's log writes dates and times."""
+    return clock.infer_date_formats(clock.clock_records(FleetStore(spark, root).log_lines), candidates)
+
+
+def flight_clock(spark: SparkSession, root: str, date_formats: Sequence[str] | None = None) -> DataFrame:
+    """Sub-second time of every record; with ``date_formats``, each flight's dates are read in the one that fits it."""
+    return FleetStore(spark, root, date_formats).clock().select("flight_id", "row_idx", "unix", "fraction",
                                                   "fractional_seconds", "t_us")
 
 
@@ -95,8 +104,23 @@ def tick_drift_fit(spark: SparkSession, root: str) -> DataFrame:
 
 
 # -- track and coordinates ---------------------------------------------------------
-def flight_track(spark: SparkSession, root: str) -> DataFrame:
-    return FleetStore(spark, root).track.select(*track.TRACK_COLUMNS)
+def flight_track(spark: SparkSession, root: str, date_formats: Sequence[str] | None = None) -> DataFrame:
+    return FleetStore(spark, root, date_formats).track.select(*track.TRACK_COLUMNS)
+
+
+def load_extracted_tracks(spark: SparkSession, folders: Mapping[str, str]) -> DataFrame:
+    """Clean flight tracks from the CSV tables that the extraction jobs wrote, without the raw logs.
+
+    ``folders`` maps a name, returned as ``source``, to the folder of one job's files.
+    """
+    tracks = []
+    for source, folder in folders.items():
+        lines = read_lines(spark, folder).select(F.concat("parent", F.lit(".csv")).alias("file_name"), "line_no", "line",
+                                                 F.lit(None).cast("string").alias("aircraft_serial"))
+        recs = materialize(log_records(materialize(lines, "extracted_lines"), B.EXTRACTED_CHANNELS), "extracted_records")
+        tracks.append(track.flight_track(track.extracted_times(recs)).select(F.lit(source).alias("source"),
+                                                                              *track.TRACK_COLUMNS))
+    return reduce(DataFrame.unionByName, tracks)
 
 
 #: Headers that some exporters give a channel whose usual rule picks another column of theirs.
@@ -227,6 +251,17 @@ def interference_incidents(spark: SparkSession, root: str) -> DataFrame:
     return interference.merge_incidents(intervals).join(fs.launch_sites, "flight_id", "left")
 
 
+def jamming_replay(spark: SparkSession, root: str, fps: float = 10, margin_s: float = 5,
+                   yaw_is_heading: bool = True) -> DataFrame:
+    """Replay poses through every strong jamming band, to see how each aircraft behaved while jammed."""
+    fs = FleetStore(spark, root)
+    bands = materialize(interference.band_times(fs.rfi).where("level = 2"), "strong_bands")
+    local = fs.local.select("flight_id", "row_idx", "t_us", *motion.REPLAY_CHANNELS).join(
+        bands.select("flight_id").distinct(), "flight_id", "left_semi")
+    frames = motion.resample(materialize(motion.unwrap_angles(local), "unwrapped"), motion.REPLAY_CHANNELS, fps)
+    return interference.poses_near_bands(bands, frames, margin_s, yaw_is_heading)
+
+
 def channel_availability(spark: SparkSession, root: str) -> DataFrame:
     return reports.channel_availability(FleetStore(spark, root).rfi)
 
@@ -260,6 +295,20 @@ def motor_imbalance(spark: SparkSession, root: str) -> DataFrame:
     return reports.motor_imbalance(motor_health_per_flight(spark, root))
 
 
+def aircraft_wear_report(spark: SparkSession, root: str) -> DataFrame:
+    """Monthly wear sheet of every aircraft: battery, speed controllers, motors and compass beside its model's."""
+    fs = FleetStore(spark, root)
+    metrics = ("current", "speed", "esctemp")
+    motors = {k: v for k, v in B.MOTOR_CHANNELS.items() if k.split("_")[1] in metrics}
+    samples = materialize(fs.clock({**B.RFI_CHANNELS, **B.MAGNETOMETER_CHANNELS, **motors}), "wear_samples")
+    per_motor = materialize(reports.motor_report(samples, metrics), "motors")
+    wear = fleet.flight_wear(
+        fs.summary, reports.battery_sag_under_load(reports.rfi_report(samples)), reports.esc_temperature_rise(per_motor),
+        reports.motor_imbalance(reports.motor_health_per_flight(per_motor)), reports.compass_motor_interference(samples),
+        fs.aircraft)
+    return fleet.aircraft_wear_report(materialize(wear, "flight_wear"))
+
+
 def gnss_quality_per_flight(spark: SparkSession, root: str) -> DataFrame:
     c = FleetStore(spark, root).clock({**B.GNSS_QUALITY_EXACT, "latitude": B.LATITUDE, "longitude": B.LONGITUDE})
     return reports.gnss_quality_per_flight(c)

@@ -3,7 +3,7 @@ import os
 
 import pytest
 
-from fleetlog.operators import catalog, interference, reports
+from fleetlog.operators import catalog, fleet, interference, reports
 from fleetlog.session import materialize, remove_stored_tables
 from tests.conftest import make_log_lines
 
@@ -82,3 +82,35 @@ def test_stored_tables_can_be_removed(spark):
     files = [f.removeprefix("file://") for f in stored.inputFiles()]
     remove_stored_tables(spark)
     assert files and not any(os.path.exists(f) for f in files)
+
+
+def test_poses_near_bands_include_both_ends_of_the_margin(spark):
+    s, hour = 1_000_000, 3_600_000_000
+    bands = spark.createDataFrame([("f", 1, 10 * s, 12 * s), ("f", 2, 14 * s, 14 * s), ("f", 3, 9 * hour, 9 * hour),
+                                   ("g", 1, 50 * s, 20 * s)], "flight_id string, band_id long, first_us long, last_us long")
+    times = {"f": [*range(0, 25), 3600 * 9 + 2], "g": [30]}
+    frames = spark.createDataFrame([(f, k, t * s, 1.0, 2.0, 3.0, 0.0, None if t == 11 else 0.0, 90.0) for f in times
+                                    for k, t in enumerate(times[f])],
+                                   "flight_id string, frame long, t_us long, e double, n double, u double, roll double, pitch double, yaw double")
+    got = {(r.band_id, r.frame): r for r in interference.poses_near_bands(bands, frames, margin_s=2).collect()}
+    assert sorted(got) == [(1, k) for k in range(8, 15)] + [(2, k) for k in range(12, 17)] + [(3, 25)]
+    assert [got[1, k].in_band for k in range(8, 15)] == [False, False, True, True, True, False, False]
+    assert got[1, 8].t_rel == -2.0 and got[1, 11].r00 is None and got[1, 11].r22 is None
+    assert got[1, 10].r00 == pytest.approx(1.0) and got[1, 10].r01 == pytest.approx(0.0)
+
+
+def test_wear_report_compares_aircraft_with_their_model(spark):
+    march = 1_773_000_000_000_000  # in March 2026
+    summary = spark.createDataFrame([("a1", "A", march, 1800.0), ("a2", "A", march, 1800.0), ("b1", "B", march, 60.0),
+                                     ("c1", "C", march, None), ("d1", "A", None, None)],
+                                    "flight_id string, aircraft_serial string, start_us long, duration_s double")
+    sag = spark.createDataFrame([("a1", 0.1), ("a2", 0.3), ("b1", 0.5), ("d1", 9.0)], "flight_id string, sag_v_per_a double")
+    esc = spark.createDataFrame([("a1", 1.0), ("a1", 4.0), ("a1", None)], "flight_id string, rise_per_min double")
+    imbalance = spark.createDataFrame([("b1", 2.0)], "flight_id string, spread_a double")
+    compass = spark.createDataFrame([("a1", -0.5), ("a2", None)], "flight_id string, corr double")
+    aircraft = spark.createDataFrame([("A", "Q4"), ("B", "Q4")], "aircraft_serial string, model string")
+    wear = fleet.flight_wear(summary, sag, esc, imbalance, compass, aircraft)
+    got = [tuple(r) for r in fleet.aircraft_wear_report(wear).orderBy("aircraft_serial").collect()]
+    assert got == [("A", "2026-03", "Q4", 2, 1.0, pytest.approx(0.2), 4.0, None, 0.5, 0.3, 4.0, 2.0, 0.5),
+                   ("B", "2026-03", "Q4", 1, pytest.approx(1 / 60), 0.5, None, 2.0, None, 0.3, 4.0, 2.0, 0.5),
+                   ("C", "2026-03", "unknown", 1, None, None, None, None, None, None, None, None, None)]
