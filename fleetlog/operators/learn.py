@@ -80,14 +80,18 @@ def motor_fault_scores(motors: DataFrame, flight_models: DataFrame, z_limit: flo
 
     ``motors``: flight_id, motor, speed, current (one row per sample and motor).
     """
-    m = motors.join(flight_models, "flight_id")
-    fit = motor_current_fit(m)
-    s = m.filter((F.col("speed") > 0) & F.col("current").isNotNull()).join(fit, "model")
-    resid = F.col("current") - (F.col("intercept") + F.col("slope") * F.col("speed"))
-    per = s.withColumn("_r", resid).groupBy("flight_id", "motor", "model").agg(
-        F.count(F.lit(1)).alias("n_samples"), F.avg("_r").alias("mean_residual_a"),
-        F.sqrt(F.avg(F.col("_r") * F.col("_r"))).alias("rms_residual_a"), F.first("resid_sd").alias("_sd"))
-    z = F.when(F.col("_sd") > 0, F.col("mean_residual_a") / (F.col("_sd") / F.sqrt(F.col("n_samples"))))
+    fit = motor_current_fit(motors.join(flight_models, "flight_id"))
+    # Means and centred sums per flight and motor give the residuals, so samples never meet the few models.
+    per = motors.filter((F.col("speed") > 0) & F.col("current").isNotNull()).groupBy("flight_id", "motor").agg(
+        F.count(F.lit(1)).alias("n_samples"), F.avg("current").alias("_current"), F.avg("speed").alias("_speed"),
+        F.regr_sxx("current", "speed").alias("_sxx"), F.regr_sxy("current", "speed").alias("_sxy"),
+        F.regr_syy("current", "speed").alias("_syy"))
+    slope = F.col("slope")
+    spread = F.greatest(F.col("_syy") - slope * F.col("_sxy") * 2 + slope * slope * F.col("_sxx"), F.lit(0.0))
+    per = (per.join(flight_models, "flight_id").join(fit, "model")
+           .withColumn("mean_residual_a", F.col("_current") - (F.col("intercept") + slope * F.col("_speed")))
+           .withColumn("rms_residual_a", F.sqrt(F.col("mean_residual_a") ** 2 + spread / F.col("n_samples"))))
+    z = F.when(F.col("resid_sd") > 0, F.col("mean_residual_a") / (F.col("resid_sd") / F.sqrt(F.col("n_samples"))))
     return per.select("flight_id", "motor", "model", "n_samples", "mean_residual_a", "rms_residual_a",
                       z.alias("score"), F.coalesce(F.abs(z) > z_limit, F.lit(False)).alias("flagged"))
 

@@ -22,19 +22,16 @@ from fleetlog.plans.fleet import FleetStore
 from fleetlog.plans import jobs
 from fleetlog.session import materialize, work_dir
 from fleetlog.sources.csv_folder import read_lines
-from fleetlog.sources.logs import log_files, log_records
+from fleetlog.sources.logs import log_records
 
 
 # -- raw logs -----------------------------------------------------------------
 def read_logs_long(spark: SparkSession, root: str) -> DataFrame:
     """Every cell of every raw log as text, keyed by flight, row and header position."""
-    lines = FleetStore(spark, root).log_lines
-    files = log_files(lines).select("file_name", "flight_id", "headers")
-    recs = log_records(lines, keep_fields=True).select("flight_id", "row_idx", "fields")
-    j = recs.join(files.select("flight_id", "headers"), "flight_id")
+    recs = log_records(FleetStore(spark, root).log_lines, keep_fields=True, file_columns=("headers",))
     cells = F.transform("headers", lambda h, i: F.struct((i + 1).alias("col_pos"), h.alias("header"),
                                                          F.try_element_at("fields", i + 1).alias("cell")))
-    return j.select("flight_id", "row_idx", F.inline(cells))
+    return recs.select("flight_id", "row_idx", F.inline(cells))
 
 
 def numeric_cells(spark: SparkSession, root: str) -> DataFrame:
@@ -347,13 +344,10 @@ def _as_instants(df: DataFrame, *columns: str) -> DataFrame:
 
 def latest_uploads(spark: SparkSession, root: str) -> DataFrame:
     """Merges the upload rows into a stored catalog table (by file_name) and
-    publishes one current row per file.  The rows are merged a second time to
-    show that reprocessing an upload batch leaves the table unchanged."""
+    publishes one current row per file."""
     from fleetlog.streaming.store import merge_catalog
     path = work_dir(spark, f"fleetlog-catalog/{uuid.uuid4().hex[:8]}")
-    files = FleetStore(spark, root).flight_files
-    merge_catalog(spark, path, files)
-    state = merge_catalog(spark, path, files)
+    state = merge_catalog(spark, path, FleetStore(spark, root).flight_files)
     return _as_instants(catalog.current_uploads(state), "uploaded_at", "first_uploaded_at")
 
 
@@ -492,11 +486,8 @@ def extract_attitude_table(spark: SparkSession, root: str) -> DataFrame:
 
 
 def export_flight_csvs(spark: SparkSession, root: str) -> DataFrame:
-    """Writes every flight back out as its own headed CSV from the long cell table (suffix _export)."""
-    lines = FleetStore(spark, root).log_lines
-    cells = read_logs_long(spark, root).select("flight_id", "row_idx", "col_pos", "cell")
-    heads = log_files(lines).select("flight_id", "header_line")
-    out = jobs.export_flight_csvs(cells, heads, _output_root(spark, "export_flight_csvs"))
+    """Writes every flight back out as its own headed CSV (suffix _export)."""
+    out = jobs.export_flight_csvs(FleetStore(spark, root).log_lines, _output_root(spark, "export_flight_csvs"))
     return materialize(out, "export_summary")
 
 

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from fleetlog.functions.gnss_time import utc_timestamp
 from fleetlog.session import work_dir
-from fleetlog.sources.tables import read_table
+from fleetlog.sources.tables import read_table, table_path
 from fleetlog.streaming import jobs as S
 from fleetlog.streaming import store
 from fleetlog.streaming.store import BUCKET
@@ -22,11 +22,11 @@ from fleetlog.streaming.store import BUCKET
 def table_stream(spark: SparkSession, root: str, name: str, files_per_batch: int = 1) -> DataFrame:
     """A table of the fleet store read as a file stream: a folder of part
     files is streamed file by file; a single file is one batch."""
-    import os
     schema = read_table(spark, root, name).schema
-    path = os.path.join(root, f"{name}.parquet")
+    path = table_path(root, name)
     r = spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_batch)
-    if os.path.isdir(path):
+    at = spark._jvm.org.apache.hadoop.fs.Path(path)
+    if at.getFileSystem(spark._jsc.hadoopConfiguration()).getFileStatus(at).isDirectory():
         return r.parquet(path)
     return r.option("pathGlobFilter", f"{name}.parquet").parquet(root)
 
