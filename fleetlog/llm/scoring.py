@@ -30,8 +30,6 @@ from fleetlog.sources.tables import read_table
 
 #: Largest part of the model that a worker holds.
 SEGMENT_BYTES = 96 << 20
-#: Pairs seen less often are smoothed away.
-LEAST_PAIR_COUNT = 2
 STRENGTH = 50.0
 BITS_PER_ENTRY = 12
 PROBES = 4
@@ -62,12 +60,11 @@ def _cells(grams: np.ndarray, level: int, size: np.ndarray | np.uint64) -> tuple
 
 
 def build_filter(words: np.ndarray, word_levels: np.ndarray, pairs: np.ndarray, pair_levels: np.ndarray) -> np.ndarray:
-    """Cells of a log-frequency filter; no pair is kept below the level of LEAST_PAIR_COUNT, so none needs that entry."""
-    lowest = int(levels_of(np.array([LEAST_PAIR_COUNT]))[0])
-    entries = int(word_levels.sum() + (pair_levels - lowest + 1).sum())
+    """Cells of a log-frequency filter of all words and pairs."""
+    entries = int(word_levels.sum() + pair_levels.sum())
     cells = np.zeros(entries * BITS_PER_ENTRY // 64 + 1, np.uint64)
-    for grams, levels, first in ((words, word_levels, 1), (pairs, pair_levels, lowest)):
-        for level in range(first, int(levels.max(initial=0)) + 1):
+    for grams, levels in ((words, word_levels), (pairs, pair_levels)):
+        for level in range(1, int(levels.max(initial=0)) + 1):
             np.bitwise_or.at(cells, *_cells(grams[levels >= level], level, np.uint64(len(cells))))
     return cells
 
@@ -129,8 +126,7 @@ def count_tokens(texts: DataFrame, buckets: int) -> DataFrame:
 
         words, counts = summed(joined("words", np.uint64), joined("word_counts", np.uint32).astype(np.int64))
         both, n = summed(joined("pairs", np.uint64), joined("pair_counts", np.uint32).astype(np.int64))
-        often = n >= LEAST_PAIR_COUNT
-        cells = build_filter(words, levels_of(counts), both[often], levels_of(n[often]))
+        cells = build_filter(words, levels_of(counts), both, levels_of(n))
         return pa.table({"bucket": table.column("bucket")[:1], "tokens": pa.array([counts.sum()], pa.int64()),
                          "distinct": pa.array([len(words)], pa.int64()), "words": [words.tobytes()],
                          "counts": [counts.astype(np.int64).tobytes()], "cells": [cells.tobytes()]})
@@ -151,9 +147,9 @@ class Segment:
         self.size = np.array([len(b.cells) for b in buckets], np.uint64)
         self.begin = np.cumsum(self.size) - self.size
 
-    def levels(self, grams: np.ndarray, bucket: np.ndarray, first: int = 1) -> np.ndarray:
+    def levels(self, grams: np.ndarray, bucket: np.ndarray) -> np.ndarray:
         """Quantised count of each n-gram, found by probing level after level until one is missing."""
-        out, alive, level = np.zeros(len(grams), np.int64), np.arange(len(grams)), first
+        out, alive, level = np.zeros(len(grams), np.int64), np.arange(len(grams)), 1
         while len(alive) and level < 64:
             at, bits = _cells(grams[alive], level, self.size[bucket[alive]])
             alive = alive[self.cells[at + self.begin[bucket[alive]]] & bits == bits]
@@ -173,7 +169,7 @@ class Segment:
         base = np.log10((exact + 0.1) / (self.tokens + 0.1 * (self.distinct + 1)))
         stored = count_of(self.levels(words, in_buckets(words, self.of) - self.lowest))
         frequency = (stored + 0.1) / (self.tokens + 0.1 * (self.distinct + 1))
-        pair = np.minimum(count_of(self.levels(both[mine], bucket[mine], int(levels_of(np.array([LEAST_PAIR_COUNT]))[0]))), stored[which])
+        pair = np.minimum(count_of(self.levels(both[mine], bucket[mine])), stored[which])
         as_previous = np.log10(stored + STRENGTH)
         # Every token is also followed once: the end by the text's first word.
         terms = np.log10(pair + STRENGTH * frequency[which]) - as_previous[which]
@@ -213,14 +209,20 @@ def score_texts(docs: DataFrame, training: DataFrame, id_col: str = "doc_id", te
                         "base_score", "score")
 
 
+def load_segment(model: DataFrame, low: int, high: int, buckets: int, tokens: int, distinct: int) -> Segment:
+    """The buckets ``low`` to ``high`` of the stored model, fetched part by part to spare memory."""
+    none = Bucket(np.zeros(0, np.uint64), np.zeros(0, np.int64), np.zeros(1, np.uint64))
+    held = [none] * (high - low)
+    for r in model.where(F.col("bucket").between(low, high - 1)).select("bucket", "words", "counts", "cells").toLocalIterator():
+        held[r.bucket - low] = Bucket(np.frombuffer(r.words, np.uint64), np.frombuffer(r.counts, np.int64),
+                                      np.frombuffer(r.cells, np.uint64))
+    return Segment(held, low, buckets, tokens, distinct)
+
+
 def score_segment(texts: DataFrame, model: DataFrame, low: int, high: int, buckets: int, tokens: int,
                   distinct: int) -> DataFrame:
     """What the words of buckets ``low`` to ``high`` add to every text's sums."""
-    rows = {r.bucket: r for r in model.where(F.col("bucket").between(low, high - 1)).collect()}
-    none = Bucket(np.zeros(0, np.uint64), np.zeros(0, np.int64), np.zeros(1, np.uint64))
-    held = [Bucket(np.frombuffer(rows[b].words, np.uint64), np.frombuffer(rows[b].counts, np.int64),
-                   np.frombuffer(rows[b].cells, np.uint64)) if b in rows else none for b in range(low, high)]
-    shared = texts.sparkSession.sparkContext.broadcast(Segment(held, low, buckets, tokens, distinct))
+    shared = texts.sparkSession.sparkContext.broadcast(load_segment(model, low, high, buckets, tokens, distinct))
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:

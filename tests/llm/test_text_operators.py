@@ -104,6 +104,15 @@ def test_scores(docs, texts):
             assert got[i].base_score == pytest.approx(base) and got[i].score < 0
 
 
+def test_pairs_seen_once_count(spark):
+    training = spark.createDataFrame([(1, "alpha beta"), (2, "gamma delta")], "doc_id long, text string")
+    docs = spark.createDataFrame([(1, "alpha beta"), (2, "alpha delta")], "doc_id long, text string")
+    score = {r.doc_id: r.score for r in scoring.score_texts(docs, training).collect()}
+    frequency = (1 + 0.1) / (6 + 0.1 * 6)
+    seen, unseen = (math.log10(n + scoring.STRENGTH * frequency) for n in (1, 0))
+    assert score[1] - score[2] == pytest.approx(seen - unseen)
+
+
 def test_packing_holds_every_id_once(docs, texts):
     from tokenizers import Tokenizer
 
