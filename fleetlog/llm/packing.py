@@ -50,14 +50,16 @@ class WordTokens:
     """Token ids of texts, merging bytes once per distinct word.
 
     The split pattern never joins what a single white-space character separates, so a text's ids are
-    those of its parts cut before such characters, and equal parts have equal ids.
+    those of its parts cut before such characters, and equal parts have equal ids.  White space at the end
+    of a text, or before a special token, stays in one part, as it is split differently there.
     """
 
     _SPACE = np.zeros(256, bool)
     _SPACE[[0x20, *range(0x09, 0x0E)]] = True
-    #: Bytes that may follow a cut: not ASCII white space, nor the first byte of any other white space.
+    #: Bytes that may follow a cut's white space: not ASCII white space, nor the first byte of any other white
+    #: space or of a special token.
     _OPENS = ~_SPACE
-    _OPENS[[0xC2, 0xE1, 0xE2, 0xE3]] = False
+    _OPENS[[0xC2, 0xE1, 0xE2, 0xE3, *(ord(token[0]) for token in SPECIAL_TOKENS)]] = False
 
     def __init__(self, path: str):
         self.encoding = _encoding(path)
@@ -73,9 +75,11 @@ class WordTokens:
     def _learn(self, words: np.ndarray, raw: bytes, start: np.ndarray, end: np.ndarray) -> None:
         """Tokenises new words, given in ascending order of their hashes.
 
-        Words that open with white space are tokenised as one text, which splits exactly between them.
+        Words that open with a single white-space character are tokenised as one text, which splits exactly
+        between them.  Other white space would join with that at the end of the word before.
         """
-        opens = self._SPACE[np.frombuffer(raw, np.uint8)[start]]
+        data = np.frombuffer(raw, np.uint8)
+        opens = (end - start > 1) & self._SPACE[data[start]] & self._OPENS[data[np.minimum(start + 1, len(data) - 1)]]
         order = np.argsort(~opens, kind="stable")
         parts = [raw[a:b] for a, b in zip(start[order].tolist(), end[order].tolist(), strict=True)]
         joined = int(opens.sum())
@@ -97,6 +101,7 @@ class WordTokens:
         """Ids of all texts one after the other, and where each text's ids start."""
         cut = np.zeros(len(data) + 1, bool)
         cut[1:-2] = self._SPACE[data[1:-1]] & self._OPENS[data[2:]]
+        cut[offsets[1:] - 1] = False  # what follows a text's last character is another text
         cut[offsets] = True
         edges = np.flatnonzero(cut)
         start, end = edges[:-1], edges[1:]

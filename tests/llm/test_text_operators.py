@@ -6,6 +6,7 @@ import re
 import zlib
 from collections import Counter
 
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -113,6 +114,21 @@ def test_pairs_seen_once_count(spark):
     assert score[1] - score[2] == pytest.approx(seen - unseen)
 
 
+def test_ids_of_texts_with_white_space_at_their_edges():
+    from tokenizers import Tokenizer
+
+    folder = os.environ["TOKENIZER_DIR"]
+    tokenizer = Tokenizer.from_file(os.path.join(folder, "byte_bpe_50k.json"))
+    rng = random.Random(8)
+    parts = ["\n", "\n", " ", " ", "\t", "\u3000", "\u00a0", "x", "foo", "World", "\u201cq", "é", "1", "'s", "<", "<|endoftext|>"]
+    texts = ["hello\n\n", "World", " x\n", "\n", " foo", "", "\n\n", "\n\nfoo", " ", "a  <|endoftext|>", None, "ordinary text"]
+    texts += ["".join(rng.choices(parts, k=rng.randint(0, 7))) for _ in range(3000)]
+    for column in (texts, texts[:1], texts[3:4], texts[::-1]):
+        got = dict(packing.document_tokens(pa.array(column, pa.string()), os.path.join(folder, packing.VOCABULARY)))
+        for row, text in enumerate(column):
+            assert got[row].tolist() == [*tokenizer.encode(text or "", add_special_tokens=False).ids, 0], text
+
+
 def test_packing_holds_every_id_once(docs, texts):
     from tokenizers import Tokenizer
 
