@@ -3,7 +3,8 @@
 Vectors are dealt to overlapping shards around cluster centres.  Each shard links its vectors to close
 ones, leaving out those that a closer neighbour already leads to (robust pruning), and the adjacency lists
 that a vector gets in its shards are united.  Every vector is then searched for in each of its shards: a
-greedy walk from the medoid, which goes on from all vectors within the radius until it finds no more.
+greedy walk from the medoid and from the vector itself, which goes on from all vectors within the radius
+until it finds no more.
 Links are verified by cosine in double precision.
 """
 from __future__ import annotations
@@ -28,6 +29,8 @@ OVERLAP = 2
 MOST_PER_SHARD = 3000
 
 CANDIDATES, DEGREE, SLACK = 48, 24, 1.2
+#: Vectors with a higher cosine count as copies.
+COPY_COSINE = 1 - 1e-6
 GREEDY_STEPS = 20
 
 
@@ -95,7 +98,11 @@ def deal_to_shards(vectors: DataFrame) -> DataFrame:
 
 
 def pruned_neighbours(x: np.ndarray) -> list[np.ndarray]:
-    """Neighbours of each vector: close ones, but none that a chosen one is much closer to."""
+    """Neighbours of each vector: close ones, but none that a chosen one is much closer to.
+
+    Copies are all as close, so pruning leaves one link each, which need not connect them; therefore each
+    also links to the first of its copies.
+    """
     n, k = len(x), min(CANDIDATES, len(x) - 1)
     if not k:
         return [np.zeros(0, np.int64)] * n
@@ -115,6 +122,9 @@ def pruned_neighbours(x: np.ndarray) -> list[np.ndarray]:
         left[rows, best] = np.inf
     a, b = np.nonzero(chosen)
     b = near[a, b]
+    copies = cosine > COPY_COSINE
+    copied = np.flatnonzero(copies.any(axis=1))
+    a, b = np.concatenate((a, copied)), np.concatenate((b, copies[copied].argmax(axis=1)))
     a, b = np.unique(np.stack([np.concatenate((a, b)), np.concatenate((b, a))]), axis=1)  # both ways
     return np.split(b, np.searchsorted(a, np.arange(1, n)))
 
@@ -143,6 +153,7 @@ def range_search(x: np.ndarray, neighbours: list[np.ndarray], least: float) -> t
 
     every = np.arange(n)
     visit(every, np.full(n, medoid))
+    visit(every, every)  # no other node is sure to lead to a group that the medoid is not in
     for _ in range(GREEDY_STEPS):
         best = np.where(waiting, seen, -3).argmax(axis=1)
         alive = waiting[every, best]

@@ -27,6 +27,16 @@ def test_longest_common_subsequence():
     assert pages.shared_lines([], [1]) == []
 
 
+@pytest.mark.parametrize(("groups", "size", "noise"), [(10, 60, 0.03), (5, 300, 0.03), (5, 300, 0.0)])
+def test_large_groups_of_near_copies_are_found_whole(groups, size, noise):
+    rng = np.random.default_rng(5)
+    x = np.repeat(rng.normal(size=(groups, 64)), size, axis=0) + rng.normal(size=(groups * size, 64)) * noise
+    x = x[rng.permutation(len(x))]
+    x /= np.linalg.norm(x, axis=1, keepdims=True)
+    a, _ = vectors.range_search(x, vectors.pruned_neighbours(x), 0.98)
+    assert len(a) == (x @ x.T >= 0.98).sum() - len(x) == groups * size * (size - 1)
+
+
 def test_vector_links_match_brute_force(spark):
     rng = np.random.default_rng(0)
     centres = rng.normal(size=(60, 16))
