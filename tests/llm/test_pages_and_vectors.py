@@ -22,6 +22,24 @@ def test_template_lines_go_where_no_article_is_marked(spark):
     assert (got[9], got[10], got[11]) == ("", "main text", "alone")
 
 
+def test_copies_of_a_page_are_not_its_template(spark):
+    page = "<div>Site name</div><p>{}</p><p>All rights reserved</p>"
+    urls = ["a?x=1", "a?x=2", "a?x=2", "b", "c", "c/mirror"]
+    rows = [(k, f"http://h.example/{url}", page.format(f"story {url[0]}")) for k, url in enumerate(urls)]
+    rows += [(k, "http://i.example/only", page.format("alone")) for k in (10, 11)]
+    df = spark.createDataFrame(rows, "page_id long, url string, html string").coalesce(1)
+    outlines = spark.createDataFrame([(k, "h", url.split("?")[0], [1, ord(url[0]), 2]) for k, url in enumerate(urls)],
+                                     "page long, host string, path string, lines array<long>")
+    spark.conf.set("spark.sql.shuffle.partitions", "1")
+    try:
+        assert {r.page: r.shared for r in pages.template_lines(outlines).collect()} == {k: [0, 2] for k in range(6)}
+        got = {r.page_id: r.text for r in pages.extract_text(df).collect()}
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", "8")
+    assert got == {**{k: f"story {url[0]}" for k, url in enumerate(urls)},
+                   **dict.fromkeys((10, 11), "Site name alone All rights reserved")}
+
+
 def test_longest_common_subsequence():
     assert pages.shared_lines([1, 2, 3, 2, 5], [2, 3, 5, 1]) == [1, 2, 4]
     assert pages.shared_lines([], [1]) == []
