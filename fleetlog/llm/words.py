@@ -19,6 +19,7 @@ SLICE_BYTES = 2 << 20
 
 _BASE = 0x9E3779B97F4A7C1B
 _MASK = (1 << 64) - 1
+_LOW_BITS = 18
 
 #: Bytes that belong to words: everything but space and the control characters tab to carriage return.
 SPACED = np.ones(256, bool)
@@ -31,17 +32,16 @@ _EXACT = np.random.default_rng(20240229).integers(1, _MASK, 256, np.uint64, endp
 _FOLDED = _EXACT.copy()
 _FOLDED[0x41:0x5B] = _EXACT[0x61:0x7B]
 
-_powers: dict[int, np.ndarray] = {}
+def _powers(base: int, step: int = 1) -> np.ndarray:
+    """base**0, base**step, base**(2 * step) ... modulo 2**64, as many as the low bits of an exponent need."""
+    table = np.full(1 << _LOW_BITS, pow(base, step, 1 << 64), np.uint64)
+    table[0] = 1
+    return np.multiply.accumulate(table)
 
 
-def _power_table(base: int, n: int) -> np.ndarray:
-    """base**0 .. base**(n - 1) modulo 2**64, kept for later calls."""
-    have = _powers.get(base)
-    if have is None or len(have) < n:
-        have = np.full(max(n, SLICE_BYTES + 1), base, np.uint64)
-        have[0] = 1
-        _powers[base] = np.multiply.accumulate(have)
-    return _powers[base][:n]
+#: Powers of the base and of its inverse, for the low and the high bits of an exponent below 2**36.
+_UP, _UP_HIGH = _powers(_BASE), _powers(_BASE, 1 << _LOW_BITS)
+_DOWN, _DOWN_HIGH = _powers(pow(_BASE, -1, 1 << 64)), _powers(pow(_BASE, -1, 1 << 64), 1 << _LOW_BITS)
 
 
 def mix(x: np.ndarray) -> np.ndarray:
@@ -54,11 +54,24 @@ def mix(x: np.ndarray) -> np.ndarray:
     return x
 
 
+def _sums(values: np.ndarray) -> np.ndarray:
+    """Sums of values[i] * base**i over all i before each place."""
+    sums = np.zeros(len(values) + 1, np.uint64)
+    for block, at in enumerate(range(0, len(values), 1 << _LOW_BITS)):
+        part = values[at : at + (1 << _LOW_BITS)]
+        np.multiply(part, _UP[: len(part)] * _UP_HIGH[block], out=sums[at + 1 : at + 1 + len(part)])
+    return np.cumsum(sums, out=sums)
+
+
+def _down(places: np.ndarray) -> np.ndarray:
+    """base**-place for every place."""
+    return _DOWN[places & ((1 << _LOW_BITS) - 1)] * _DOWN_HIGH[places >> _LOW_BITS]
+
+
 def _ranges(values: np.ndarray, start: np.ndarray, end: np.ndarray) -> np.ndarray:
     """Polynomial hash of values[start:end] for every pair, whatever the position in the buffer."""
-    sums = np.zeros(len(values) + 1, np.uint64)
-    np.cumsum(values * _power_table(_BASE, len(values)), out=sums[1:])
-    return (sums[end] - sums[start]) * _power_table(pow(_BASE, -1, 1 << 64), len(values) + 1)[start]
+    sums = _sums(values)
+    return (sums[end] - sums[start]) * _down(start)
 
 
 def byte_ranges_hash(data: np.ndarray, start: np.ndarray, end: np.ndarray) -> np.ndarray:
@@ -68,9 +81,7 @@ def byte_ranges_hash(data: np.ndarray, start: np.ndarray, end: np.ndarray) -> np
 
 def folded_ranges_hash(data: np.ndarray, start: np.ndarray, ends: list[np.ndarray]) -> list[np.ndarray]:
     """Hashes of the bytes from each start to several ends, A-Z as a-z."""
-    sums = np.zeros(len(data) + 1, np.uint64)
-    np.cumsum(_FOLDED[data] * _power_table(_BASE, len(data)), out=sums[1:])
-    back = _power_table(pow(_BASE, -1, 1 << 64), len(data) + 1)[start]
+    sums, back = _sums(_FOLDED[data]), _down(start)
     return [mix((sums[end] - sums[start]) * back) for end in ends]
 
 
@@ -106,17 +117,48 @@ def text_slices(column: pa.Array, most: int = SLICE_BYTES) -> Iterator[tuple[int
         lo = hi
 
 
-def split_words(data: np.ndarray, offsets: np.ndarray, word_bytes: np.ndarray = SPACED, fold: bool = True) -> Words:
-    """Words (maximal runs of ``word_bytes``) of the texts in ``data``; ``fold`` hashes A-Z as a-z."""
+def blocks(data: np.ndarray, word_bytes: np.ndarray, most: int = SLICE_BYTES) -> Iterator[tuple[int, int]]:
+    """Cuts ``data`` into ranges of about ``most`` bytes, after bytes outside words.  A longer word stays whole."""
+    at = 0
+    while at < len(data):
+        end, back = at + most, 1 << 10
+        while end < len(data):
+            outside = ~word_bytes[data[max(at, end - back) : end]]
+            if outside.any():
+                end -= int(outside[::-1].argmax())
+                break
+            if back < most:
+                back *= 8
+            else:
+                end += most
+        end = min(end, len(data))
+        yield at, end
+        at = end
+
+
+def _words_of(data: np.ndarray, edge: np.ndarray, word_bytes: np.ndarray, fold: bool) -> tuple[np.ndarray, ...]:
+    """Start, end and hash of all words; texts border on each other at ``edge``."""
     inside = word_bytes[data]
     starts, ends = inside.copy(), inside.copy()
     starts[1:] &= ~inside[:-1]
     ends[:-1] &= ~inside[1:]
-    edge = offsets[(offsets > 0) & (offsets < len(data))]  # a text ends a word even without a separator
-    starts[edge] = inside[edge]
+    starts[edge] = inside[edge]  # a text ends a word even without a separator
     ends[edge - 1] = inside[edge - 1]
     start, end = np.flatnonzero(starts), np.flatnonzero(ends) + 1
-    hashes = mix(_ranges((_FOLDED if fold else _EXACT)[data], start, end) + (end - start).astype(np.uint64))
+    return start, end, mix(_ranges((_FOLDED if fold else _EXACT)[data], start, end) + (end - start).astype(np.uint64))
+
+
+def split_words(data: np.ndarray, offsets: np.ndarray, word_bytes: np.ndarray = SPACED, fold: bool = True) -> Words:
+    """Words (maximal runs of ``word_bytes``) of the texts in ``data``; ``fold`` hashes A-Z as a-z.
+
+    The bytes are read in blocks, so that a very long text takes memory for its words only.
+    """
+    found = [(np.zeros(0, np.int64), np.zeros(0, np.int64), np.zeros(0, np.uint64))]
+    for lo, hi in blocks(data, word_bytes):
+        edge = offsets[np.searchsorted(offsets, lo, "right") : np.searchsorted(offsets, hi)] - lo
+        start, end, hashes = _words_of(data[lo:hi], edge, word_bytes, fold)
+        found.append((start + lo, end + lo, hashes))
+    start, end, hashes = (np.concatenate(part) for part in zip(*found, strict=True))
     return Words(start, end, hashes, np.searchsorted(start, offsets))
 
 
