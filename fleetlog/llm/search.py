@@ -13,7 +13,6 @@ from __future__ import annotations
 
 import math
 from collections.abc import Iterator
-from itertools import batched
 from typing import NamedTuple
 
 import numpy as np
@@ -29,8 +28,8 @@ from fleetlog.sources.tables import read_table
 #: Pairs of term and document in one shard, on average a bit more.
 PAIRS_PER_SHARD = 2_000_000
 BLOCK = 128
-#: Queries that run over the index at once; more are taken in turn.
-QUERIES_AT_ONCE = 5_000
+#: Terms of the queries that run over the index at once, which bounds what is sent to workers; more are taken in turn.
+TERMS_AT_ONCE = 1_000_000
 TOP = 10
 
 #: A document of average length counts as 100; this share of that grows with its length.
@@ -241,8 +240,21 @@ def query_terms(queries: DataFrame, text_col: str) -> DataFrame:
     return queries.mapInArrow(read, f"id {other.dataType.simpleString()}, terms array<long>, counts array<long>")
 
 
+def in_blocks(queries: Iterator, most_terms: int) -> Iterator[list]:
+    """Queries in turn, in lists that end with the query that reaches ``most_terms``."""
+    block, terms = [], 0
+    for query in queries:
+        block.append(query)
+        terms += len(query.terms)
+        if terms >= most_terms:
+            yield block
+            block, terms = [], 0
+    if block:
+        yield block
+
+
 def search(index: DataFrame, queries: DataFrame, id_col: str = "item_id", text_col: str = "text", top: int = TOP,
-           queries_at_once: int = QUERIES_AT_ONCE) -> DataFrame:
+           terms_at_once: int = TERMS_AT_ONCE) -> DataFrame:
     """The ``top`` documents with the highest scores above 0 for every query, against a stored index.
 
     A document's score sums, over the query's terms with repeats, the term's weight (by how few documents hold
@@ -254,10 +266,10 @@ def search(index: DataFrame, queries: DataFrame, id_col: str = "item_id", text_c
     total = index.where("term is null").agg(F.sum("documents"), F.sum("occurrences")).first()
     statistics = Statistics(total[0] or 0, total[1] or 0)
     asked = query_terms(queries.select(id_col, text_col), text_col)
-    found = [_search(index, list(block), statistics, top).join(
+    found = [_search(index, block, statistics, top).join(
                  F.broadcast(spark.createDataFrame([(n, r.id) for n, r in enumerate(block)],
                                                    f"query int, {id_col} {queries.schema[id_col].dataType.simpleString()}")), "query")
-             for block in batched(asked.toLocalIterator(), queries_at_once)]
+             for block in in_blocks(asked.toLocalIterator(), terms_at_once)]
     if not found:
         found = [_search(index, [], statistics, top).join(queries.select(id_col).limit(0))]
     result = found[0]
@@ -270,7 +282,7 @@ def _search(index: DataFrame, queries: list, statistics: Statistics, top: int) -
     """Query number, rank, document and score for one block of queries."""
     spark = index.sparkSession
     terms = spark.createDataFrame([(t,) for t in {t for q in queries for t in q.terms}], "term long")
-    lists = materialize(index.join(terms, "term", "left_semi").unionByName(index.where("term is null")), "query-lists")
+    lists = materialize(index.join(F.broadcast(terms), "term", "left_semi").unionByName(index.where("term is null")), "query-lists")
     holding = dict(lists.where("term is not null").groupBy("term").agg(F.sum("documents")).collect())  # terms of the queries only
     weights = {t: statistics.weight(n) for t, n in holding.items()}
     shared = spark.sparkContext.broadcast(

@@ -49,14 +49,14 @@ def texts():
     return docs, [*queries, (100, None), (101, "unheard"), (102, "W7 w7 été"), (103, docs[1][1])]
 
 
-@pytest.mark.parametrize(("parts", "pairs", "at_once"), [(2, search.PAIRS_PER_SHARD, 1000), (11, 100, 17)])
+@pytest.mark.parametrize(("parts", "pairs", "at_once"), [(2, search.PAIRS_PER_SHARD, 10_000), (11, 100, 200)])
 def test_best_documents(spark, texts, parts, pairs, at_once):
     docs, queries = texts
     frame = spark.createDataFrame([(i, t, 1) for i, t in docs], "doc_id long, text string, score int").repartition(parts)
     asked = spark.createDataFrame([(i, t, "x") for i, t in queries], "item_id long, text string, doc_id string")
     index = materialize(search.build_index(frame, pairs_per_shard=pairs), "test-index")
     assert index.select("shard").distinct().count() == parts
-    got = sorted(map(tuple, search.search(index, asked, queries_at_once=at_once).collect()), key=str)
+    got = sorted(map(tuple, search.search(index, asked, terms_at_once=at_once).collect()), key=str)
     assert got == plain_search(docs, queries, 10)
 
 
