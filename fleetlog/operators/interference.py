@@ -8,8 +8,8 @@ from fleetlog.functions.geo import MATRIX_COLUMNS
 from fleetlog.functions.numeric import to_double
 from fleetlog.operators.fleet import nearest_sites
 from fleetlog.operators.motion import REPLAY_CHANNELS, with_rotation
-from fleetlog.operators.ordered import number_runs, previous_values, row_bucket, running_sums, time_bucket
-from fleetlog.operators.reports import jamming_samples, timed_rows
+from fleetlog.operators.ordered import find_runs, previous_values, row_bucket, running_sums, time_bucket
+from fleetlog.operators.reports import jamming_runs, timed_rows
 
 RTK_FIXED = 50
 
@@ -32,11 +32,12 @@ def launch_sites(track: DataFrame, sites: DataFrame, stage=None) -> DataFrame:
 def spoofing_runs(states: DataFrame) -> DataFrame:
     """Maximal runs of rows with a spoofing state other than 0; a missing state counts as 0."""
     spoofed = states.withColumn("_on", F.when(F.col("spoof_state") != 0, F.lit(1)))
-    return (number_runs(spoofed, ["flight_id"], ["row_idx"], "_on", row_bucket(), "run_id")
-            .groupBy("flight_id", "run_id")
-            .agg(F.min_by("t_rel", "row_idx").alias("start_s"), F.max_by("t_rel", "row_idx").alias("end_s"),
-                 F.count(F.lit(1)).alias("n_samples"), F.max("spoof_state").alias("max_state"),
-                 F.min_by("t_us", "row_idx").alias("first_us"), F.max_by("t_us", "row_idx").alias("last_us")))
+    runs = find_runs(spoofed, ["flight_id"], ["row_idx"], "_on", row_bucket(),
+                     first={"start_s": F.col("t_rel"), "first_us": F.col("t_us")},
+                     last={"end_s": F.col("t_rel"), "last_us": F.col("t_us")},
+                     most={"max_state": F.col("spoof_state")}, total={"n_samples": F.lit(1)})
+    return runs.where("_on = 1").select("flight_id", F.col("run").alias("run_id"), "start_s", "end_s", "n_samples", "max_state",
+                                        "first_us", "last_us")
 
 
 def rtk_fix_losses(states: DataFrame) -> DataFrame:
@@ -59,9 +60,7 @@ def rtk_fix_losses(states: DataFrame) -> DataFrame:
 
 def band_times(rfi: DataFrame) -> DataFrame:
     """Level and the times of the first and last sample of every jamming band."""
-    return jamming_samples(rfi).groupBy("flight_id", "band_id").agg(
-        F.first("level").alias("level"), F.min_by("t_us", "row_idx").alias("first_us"),
-        F.max_by("t_us", "row_idx").alias("last_us"))
+    return jamming_runs(rfi).select("flight_id", "band_id", "level", "first_us", "last_us")
 
 
 def poses_near_bands(bands: DataFrame, frames: DataFrame, margin_s: float = 5.0, yaw_is_heading: bool = True) -> DataFrame:

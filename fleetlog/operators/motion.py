@@ -1,10 +1,10 @@
 """Angle unwrapping, uniform resampling, trimming and replay poses.
 
-Ordering within a flight is by (t_us, row_idx).  The previous/next-fix
-lookups and running corrections use the bucketed scans of
-``fleetlog.operators.ordered``; frames are emitted per track segment with
-``explode(sequence(...))``, so no range join between frames and fixes is
-needed.
+Ordering within a flight is by (t_us, row_idx).  A track is shuffled and sorted
+once, by flight and time bucket; whole turns and the next fix are found within
+each bucket, and one row per bucket tells what goes on across its borders.
+Frames are emitted per track segment with ``explode(sequence(...))``, so no
+range join between frames and fixes is needed.
 """
 from __future__ import annotations
 
@@ -12,12 +12,12 @@ import math
 from collections.abc import Sequence
 from fractions import Fraction
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from fleetlog.functions.geo import MATRIX_COLUMNS, rotation
 from fleetlog.functions.gnss_time import utc_text
-from fleetlog.operators.ordered import previous_values, running_sums, time_bucket
+from fleetlog.operators.ordered import previous_values, time_bucket
 from fleetlog.operators.track import ANGLES
 
 TIME_ORDER = ("t_us", "row_idx")
@@ -26,23 +26,59 @@ DEFAULT_OFFSET_S = 930.0
 US = 1_000_000
 
 
-def unwrap_angles(track: DataFrame, angles: Sequence[str] = ANGLES) -> DataFrame:
+def _same(df: DataFrame, label: str) -> DataFrame:
+    return df
+
+
+def _turns(step: Column) -> Column:
+    """Whole turns to add after a step between two angles: none up to 180° in magnitude, or if one is missing."""
+    turns = F.when(F.abs(step) > 180, -F.signum(step) * F.ceil((F.abs(step) - 180) / 360))
+    return F.coalesce(turns, F.lit(0.0))
+
+
+def scan_buckets(track: DataFrame, columns: Sequence[str], angles: Sequence[str], following: Sequence[str] = ()) -> DataFrame:
+    """Each fix with its number ``_n`` in its time bucket and the whole turns ``_turns_<angle>`` made there so far.
+
+    With ``following``, ``_next`` has these columns and the turns of the bucket's next fix.  This is the one
+    ordered scan of the track; what goes on across buckets comes from ``across_buckets``.
+    """
+    own = Window.partitionBy("flight_id", "_bucket").orderBy(*TIME_ORDER)
+    before, upto = (own.rowsBetween(Window.unboundedPreceding, end) for end in (-1, 0))
+    turns = [f"_turns_{a}" for a in angles]
+    rows = track.select(*dict.fromkeys(("flight_id", *TIME_ORDER, *columns)), time_bucket().alias("_bucket"))
+    rows = rows.select("*", F.row_number().over(own).alias("_n"),
+                       *[_turns(F.col(a) - F.last(a, ignorenulls=True).over(before)).alias(t) for a, t in zip(angles, turns, strict=True)])
+    rows = rows.withColumns({t: F.sum(t).over(upto) for t in turns}) if turns else rows
+    return rows.withColumn("_next", F.lead(F.struct(*following, *turns)).over(own)) if following else rows
+
+
+def across_buckets(scanned: DataFrame, angles: Sequence[str]) -> DataFrame:
+    """For every time bucket of every flight, the whole turns ``_before_<angle>`` that precede those made in it."""
+    each = [F.count(F.lit(1)).alias("_fixes")]
+    for a in angles:
+        known = F.when(F.col(a).isNotNull(), F.col("_n"))
+        each += [F.min_by(a, known).alias(f"_first_{a}"), F.max_by(a, known).alias(f"_last_{a}"),
+                 F.max_by(f"_turns_{a}", "_n").alias(f"_made_{a}")]
+    along = Window.partitionBy("flight_id").orderBy("_bucket")
+    before, upto = (along.rowsBetween(Window.unboundedPreceding, end) for end in (-1, 0))
+    buckets = scanned.groupBy("flight_id", "_bucket").agg(*each)
+    buckets = buckets.select("*", *[_turns(F.col(f"_first_{a}") - F.last(f"_last_{a}", ignorenulls=True).over(before)).alias(f"_border_{a}")
+                                    for a in angles])
+    return buckets.select("flight_id", "_bucket", *[
+        (F.sum(f"_border_{a}").over(upto) + F.coalesce(F.sum(f"_made_{a}").over(before), F.lit(0.0))).alias(f"_before_{a}") for a in angles])
+
+
+def unwrap_angles(track: DataFrame, angles: Sequence[str] = ANGLES, stage=_same) -> DataFrame:
     """Makes each angle continuous: a step over 180° in magnitude adds or
     removes whole turns from this and all later values; NULLs stay NULL and
-    do not break the chain; a step of exactly ±180 is kept."""
+    do not break the chain; a step of exactly ±180 is kept.
+
+    ``stage(df, label)`` can store the scanned track, so that it is scanned only once."""
     angles = list(angles)
-    p = previous_values(track, ["flight_id"], TIME_ORDER, angles, time_bucket(), ignore_nulls=True,
-                        prefix="_prev_")
-    for a in angles:
-        d = F.col(a) - F.col(f"_prev_{a}")
-        turns = F.when(F.abs(d) > 180, -F.signum(d) * F.ceil((F.abs(d) - 180) / 360)).otherwise(F.lit(0.0))
-        p = p.withColumn(f"_k_{a}", F.coalesce(turns, F.lit(0.0)) * 360.0)
-    c = running_sums(p, ["flight_id"], TIME_ORDER, [f"_k_{a}" for a in angles], time_bucket(), prefix="_cum")
-    out = c
-    for a in angles:
-        out = out.withColumn(a, F.col(a) + F.col(f"_cum_k_{a}"))
-    drop = [f"_prev_{a}" for a in angles] + [f"_k_{a}" for a in angles] + [f"_cum_k_{a}" for a in angles]
-    return out.drop(*drop)
+    scanned = stage(scan_buckets(track, track.columns, angles), "scanned")
+    joined = scanned.join(across_buckets(scanned, angles), ["flight_id", "_bucket"])
+    return joined.select(*[(F.col(c) + 360 * (F.col(f"_turns_{c}") + F.col(f"_before_{c}"))).alias(c) if c in angles else c
+                           for c in track.columns])
 
 
 #: Frames made at once between two fixes.
@@ -76,8 +112,34 @@ def frame_offset(k: Column, fps: float) -> Column:
     return kq * F.lit(m) + _floor_div((k - kq * F.lit(p)) * F.lit(m), p)
 
 
+def segments(track: DataFrame, columns: Sequence[str], angles: Sequence[str], stage=_same) -> DataFrame:
+    """Every fix but a flight's last, with the next fix in ``_next`` and the flight's first and last time.
+
+    ``angles`` are unwrapped.  The track is scanned once, bucket by bucket; the last fix of a bucket gets the
+    first one of the flight's next bucket from a table with one row per bucket.
+    """
+    columns, angles = list(columns), list(angles)
+    scanned = stage(scan_buckets(track, columns, angles, ["t_us", *columns]), "scanned")
+
+    def unwrapped(c: str, of: str = "") -> Column:
+        value = F.col(of + c)
+        return (value + 360 * (F.col(f"{of}_turns_{c}") + F.col(f"_before_{c}")) if c in angles else value).alias(c)
+
+    turns = across_buckets(scanned, angles)
+    along = Window.partitionBy("flight_id").orderBy("_bucket")
+    times = scanned.groupBy("flight_id").agg(F.min("t_us").alias("_t0"), F.max("t_us").alias("_t1"))
+    first = scanned.where("_n = 1").join(turns, ["flight_id", "_bucket"])
+    first = first.select("flight_id", "_bucket", F.struct("t_us", *[unwrapped(c) for c in columns]).alias("_first"))
+    buckets = (turns.join(first.withColumn("_after", F.lead("_first").over(along)).drop("_first"), ["flight_id", "_bucket"])
+               .join(times, "flight_id"))
+    here = F.when(F.col("_next").isNotNull(), F.struct(F.col("_next.t_us").alias("t_us"), *[unwrapped(c, "_next.") for c in columns]))
+    return (scanned.join(buckets, ["flight_id", "_bucket"])
+            .select("flight_id", "t_us", "_t0", "_t1", *[unwrapped(c) for c in columns], F.coalesce(here, "_after").alias("_next"))
+            .where(F.col("_next").isNotNull()))
+
+
 def resample(track: DataFrame, columns: Sequence[str], fps: float = DEFAULT_FPS,
-             max_frames: int | None = None, offset_s: float | None = None) -> DataFrame:
+             max_frames: int | None = None, offset_s: float | None = None, angles: Sequence[str] = (), stage=_same) -> DataFrame:
     """Linear interpolation of ``columns`` onto t0 + k·1e6/fps µs (floored),
     k = 0 … ceil((t1 − t0)·fps/1e6) − 1, per flight.
 
@@ -86,22 +148,19 @@ def resample(track: DataFrame, columns: Sequence[str], fps: float = DEFAULT_FPS,
     and the last one starts the next.  An exact hit takes the fix; a NULL
     endpoint otherwise gives NULL.  Output: flight_id, frame, t_us, columns.
 
-    With ``offset_s``, only the frames that ``trim_start`` would keep are made,
-    with its ``t_rel``.
+    Columns named in ``angles`` are unwrapped first, as by ``unwrap_angles``, in the same scan of the track;
+    ``stage(df, label)`` can store that scan.  With ``offset_s``, only the frames that ``trim_start`` would keep
+    are made, with its ``t_rel``.
     """
     if fps <= 0:
         raise ValueError("fps must be positive")
     cols = list(columns)
-    base = track.select("flight_id", "row_idx", "t_us", *cols)
-    nxt = previous_values(base, ["flight_id"], TIME_ORDER, ["t_us", *cols], time_bucket(), reverse=True,
-                          prefix="_nx_")
-    t0 = (base.groupBy("flight_id").agg(F.min("t_us").alias("_t0"), F.max("t_us").alias("_t1"))
-          .withColumn("_i0", first_kept(frames_before(F.col("_t1") - F.col("_t0"), fps), offset_s, fps)).drop("_t1"))
-    seg = nxt.filter(F.col("_nx_t_us").isNotNull()).join(t0, "flight_id")
+    seg = segments(track, cols, [a for a in angles if a in cols], stage)
+    seg = seg.withColumn("_i0", first_kept(frames_before(F.col("_t1") - F.col("_t0"), fps), offset_s, fps))
     # Integer frame arithmetic: a floating product such as 35e6 * (20 / 1e6)
     # is 700.0000000000001, which would move a frame to the wrong segment.
     lo = frames_before(F.col("t_us") - F.col("_t0"), fps)
-    hi = frames_before(F.col("_nx_t_us") - F.col("_t0"), fps) - 1
+    hi = frames_before(F.col("_next.t_us") - F.col("_t0"), fps) - 1
     seg = seg.withColumn("_lo", F.greatest(lo, "_i0")).withColumn("_hi", hi).filter(F.col("_lo") <= F.col("_hi"))
     if max_frames is not None:
         too_long = seg.filter(F.col("_hi") >= max_frames).limit(1).collect()
@@ -115,10 +174,10 @@ def resample(track: DataFrame, columns: Sequence[str], fps: float = DEFAULT_FPS,
         F.greatest("_lo", start), F.least("_hi", start + (FRAMES_PER_BLOCK - 1)))))
     ft = F.col("_t0") + frame_offset(F.col("frame").cast("bigint"), fps)
     frames = frames.withColumn("_ft", ft)
-    span = (F.col("_nx_t_us") - F.col("t_us")).cast("double")
+    span = (F.col("_next.t_us") - F.col("t_us")).cast("double")
     w = (F.col("_ft") - F.col("t_us")) / span
     vals = [F.when(F.col("_ft") == F.col("t_us"), F.col(c))
-            .otherwise(F.col(c) + w * (F.col(f"_nx_{c}") - F.col(c))).alias(c) for c in cols]
+            .otherwise(F.col(c) + w * (F.col(f"_next.{c}") - F.col(c))).alias(c) for c in cols]
     t_rel = [] if offset_s is None else [((F.col("frame") - F.col("_i0")) / F.lit(float(fps))).alias("t_rel")]
     return frames.select("flight_id", F.col("frame").cast("bigint").alias("frame"),
                          F.col("_ft").alias("t_us"), *t_rel, *vals)
@@ -151,10 +210,6 @@ def attitude_matrices(track: DataFrame, yaw_is_heading: bool = True) -> DataFram
 REPLAY_CHANNELS = ("e", "n", "u", "roll", "pitch", "yaw")
 
 
-def _same(df: DataFrame, label: str) -> DataFrame:
-    return df
-
-
 def replay_poses(local: DataFrame, fps: float = DEFAULT_FPS, offset_s: float = DEFAULT_OFFSET_S,
                  stage=_same) -> DataFrame:
     """Per-frame local position, unwrapped attitude and rotation, trimmed to the offset.
@@ -162,8 +217,7 @@ def replay_poses(local: DataFrame, fps: float = DEFAULT_FPS, offset_s: float = D
     ``stage(df, label)`` is applied between steps (for example to store
     intermediate tables and cut lineage).
     """
-    unwrapped = stage(unwrap_angles(local.select("flight_id", "row_idx", "t_us", *REPLAY_CHANNELS)), "unwrapped")
-    frames = stage(resample(unwrapped, REPLAY_CHANNELS, fps, offset_s=offset_s), "frames")
+    frames = stage(resample(local, REPLAY_CHANNELS, fps, offset_s=offset_s, angles=ANGLES, stage=stage), "frames")
     return with_rotation(frames).select("flight_id", "frame", "t_rel", *REPLAY_CHANNELS, *MATRIX_COLUMNS)
 
 
@@ -205,9 +259,7 @@ def rotor_point_paths(poses: DataFrame, flight_models: DataFrame, points: DataFr
 
 def flight_overview(track: DataFrame, fps: float = DEFAULT_FPS, stage=_same) -> DataFrame:
     """Resampled altitude, unwrapped heading and ground track with start/end marks."""
-    unwrapped = stage(unwrap_angles(track.select("flight_id", "row_idx", "t_us", "alt_msl", "yaw", "lat", "lon"),
-                                    ["yaw"]), "unwrapped_yaw")
-    frames = stage(resample(unwrapped, ["alt_msl", "yaw", "lat", "lon"], fps), "overview_frames")
+    frames = stage(resample(track, ["alt_msl", "yaw", "lat", "lon"], fps, angles=["yaw"], stage=stage), "overview_frames")
     t0 = track.groupBy("flight_id").agg(F.min("t_us").alias("_t0"))
     last = frames.groupBy("flight_id").agg(F.max("frame").alias("_last"))
     j = frames.join(t0, "flight_id").join(last, "flight_id")

@@ -10,9 +10,9 @@ per-bucket summary table (one row per bucket), joined back on
 """
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 ROW_BUCKET = 1 << 16            # rows per bucket when ordering by row index
@@ -101,15 +101,34 @@ def running_sums(df: DataFrame, keys: Sequence[str], order: Sequence[str], cols:
                          *[(F.col(f"_in_{c}") + F.col(f"_off_{c}")).alias(prefix + c) for c in cols])
 
 
-def number_runs(df: DataFrame, keys: Sequence[str], order: Sequence[str], kind: str, bucket: Column,
-                name: str) -> DataFrame:
-    """Rows where ``kind`` is not NULL, with the number of their run in column ``name``.
+def find_runs(df: DataFrame, keys: Sequence[str], order: Sequence[str], kind: str, bucket: Column, first: Mapping[str, Column],
+              last: Mapping[str, Column], most: Mapping[str, Column] | None = None,
+              total: Mapping[str, Column] | None = None) -> DataFrame:
+    """One row per run, that is per maximal stretch of neighbouring rows with equal ``kind``.
 
-    A run is a maximal stretch of neighbouring rows of one kind; a group's runs count from 1.
+    Columns: ``keys``, ``kind``, ``run`` (its number in the group among the runs with a kind, from 1) and what the
+    mappings name: values of the run's first and last row, maxima, and sums.  Stretches without a kind (NULL)
+    separate runs and have rows of their own.
+
+    Rows are shuffled and sorted once: each bucket is summed up by its runs, and only runs that meet at a
+    bucket's border are joined.
     """
-    p = previous_values(df, keys, order, [kind], bucket)
-    before = F.col(f"prev_{kind}")
-    start = F.col(kind).isNotNull() & (before.isNull() | (before != F.col(kind)))
-    numbered = running_sums(p.withColumn("_start", start.cast("long")), keys, order, ["_start"], bucket)
-    return (numbered.where(F.col(kind).isNotNull()).withColumn(name, F.col("cum__start").cast("bigint"))
-            .drop("_start", "cum__start", f"prev_{kind}"))
+    keys, most, total = list(keys), dict(most or {}), dict(total or {})
+    rows = df.select(*keys, *order, kind, bucket.alias(_B), *[c.alias(n) for part in (first, last, most, total) for n, c in part.items()])
+
+    def changes(w: WindowSpec) -> Column:
+        return F.when(F.row_number().over(w) > 1, (~F.col(kind).eqNullSafe(F.lag(kind).over(w))).cast("long")).otherwise(1)
+
+    def ends(at: str) -> list[Column]:
+        return [*(F.min_by(c, at).alias(c) for c in first), *(F.max_by(c, at).alias(c) for c in last), *(F.max(c).alias(c) for c in most)]
+
+    own = Window.partitionBy(*keys, _B).orderBy(*order)
+    rows = rows.select("*", changes(own).alias("_new"), F.row_number().over(own).alias("_n"))
+    rows = rows.withColumn("_run", F.sum("_new").over(own.rowsBetween(Window.unboundedPreceding, 0)))
+    parts = rows.groupBy(*keys, _B, "_run").agg(F.first(kind).alias(kind), *ends("_n"), *(F.sum(c).alias(c) for c in total))
+    along = Window.partitionBy(*keys).orderBy(_B, "_run")
+    parts = parts.select("*", changes(along).alias("_new"), F.row_number().over(along).alias("_n"))
+    parts = parts.withColumn("_whole", F.sum("_new").over(along.rowsBetween(Window.unboundedPreceding, 0)))
+    runs = parts.groupBy(*keys, "_whole").agg(F.first(kind).alias(kind), *ends("_n"), *(F.sum(c).alias(c) for c in total))
+    number = F.when(F.col(kind).isNotNull(), F.count(kind).over(Window.partitionBy(*keys).orderBy("_whole")))
+    return runs.select(*keys, kind, number.alias("run"), *first, *last, *most, *total)

@@ -1,12 +1,12 @@
 """Radio-interference, battery, motor and GNSS report tables at native rate."""
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from fleetlog.functions.bindings import MOTORS
 from fleetlog.functions.numeric import to_double
-from fleetlog.operators.ordered import number_runs, previous_values, row_bucket
+from fleetlog.operators.ordered import find_runs, previous_values, row_bucket
 
 RFI_REPORT_CHANNELS = ("gps_num_sv", "gps_hw_noiseperms", "gps_hw_agccnt", "gps_hw_jamind",
                        "gps_hw_jamming_state", "battery_v", "battery_a")
@@ -42,22 +42,25 @@ def motor_report(clock: DataFrame, metrics=("current", "pwm", "speed")) -> DataF
             .select("flight_id", "row_idx", "motor", "t_rel", *metrics))
 
 
-def jamming_samples(rfi: DataFrame) -> DataFrame:
-    """Samples within jamming bands, with the band's ``level`` (1 or 2) and its number in the flight."""
-    has_ind = rfi.groupBy("flight_id").agg(F.count("gps_hw_jamind").alias("_n_ind")).filter("_n_ind > 0")
+def jamming_runs(rfi: DataFrame) -> DataFrame:
+    """Maximal runs of samples (by row index) with jamming class 1 or 2, and the times of their ends.
+
+    A missing state counts as none; flights without any jamming indicator have no runs.
+    """
     state = F.coalesce(F.col("gps_hw_jamming_state"), F.lit(0.0))
-    r = (rfi.join(has_ind.select("flight_id"), "flight_id", "left_semi")
-         .withColumn("level", F.when(state >= 2, 2).when(state == 1, 1)))
-    return number_runs(r, ["flight_id"], ["row_idx"], "level", row_bucket(), "band_id")
+    classed = rfi.withColumn("level", F.when(state >= 2, 2).when(state == 1, 1))
+    runs = find_runs(classed, ["flight_id"], ["row_idx"], "level", row_bucket(),
+                     first={"start_s": F.col("t_rel"), "first_us": F.col("t_us")},
+                     last={"end_s": F.col("t_rel"), "last_us": F.col("t_us")},
+                     total={"n_samples": F.lit(1), "_indicated": F.col("gps_hw_jamind").isNotNull().cast("long")})
+    indicated = F.sum("_indicated").over(Window.partitionBy("flight_id"))
+    return (runs.withColumn("_indicated", indicated).where("_indicated > 0 AND level IS NOT NULL")
+            .withColumnRenamed("run", "band_id").drop("_indicated"))
 
 
 def jamming_bands(rfi: DataFrame) -> DataFrame:
-    """Maximal runs of samples (by row index) with jamming class 1 or 2."""
-    return (jamming_samples(rfi).groupBy("flight_id", "band_id")
-            .agg(F.first("level").alias("level"),
-                 F.min_by("t_rel", "row_idx").alias("start_s"),
-                 F.max_by("t_rel", "row_idx").alias("end_s"),
-                 F.count(F.lit(1)).alias("n_samples")))
+    """Level, start, end and samples of every jamming band."""
+    return jamming_runs(rfi).select("flight_id", "band_id", "level", "start_s", "end_s", "n_samples")
 
 
 def channel_availability(rfi: DataFrame) -> DataFrame:

@@ -162,7 +162,7 @@ def site_enu_positions(spark: SparkSession, root: str) -> DataFrame:
 
 def unwrapped_angles(spark: SparkSession, root: str) -> DataFrame:
     t = FleetStore(spark, root).track.select("flight_id", "row_idx", "t_us", "roll", "pitch", "yaw")
-    return motion.unwrap_angles(t).select("flight_id", "row_idx", "t_us", "roll", "pitch", "yaw")
+    return motion.unwrap_angles(t, stage=materialize).select("flight_id", "row_idx", "t_us", "roll", "pitch", "yaw")
 
 
 RESAMPLED = ("e", "n", "u", "alt_agl", "alt_msl", "lat", "lon", "roll", "pitch", "yaw")
@@ -171,7 +171,7 @@ RESAMPLED = ("e", "n", "u", "alt_agl", "alt_msl", "lat", "lon", "roll", "pitch",
 def resampled_track(spark: SparkSession, root: str, fps: float = motion.DEFAULT_FPS,
                     offset_s: float | None = None) -> DataFrame:
     local = FleetStore(spark, root).local.select("flight_id", "row_idx", "t_us", *RESAMPLED)
-    return motion.resample(materialize(motion.unwrap_angles(local), "unwrapped"), RESAMPLED, fps, offset_s=offset_s)
+    return motion.resample(local, RESAMPLED, fps, offset_s=offset_s, angles=track.ANGLES, stage=materialize)
 
 
 def trimmed_frames(spark: SparkSession, root: str, fps: float = motion.DEFAULT_FPS,
@@ -211,7 +211,7 @@ def flight_max_range(spark: SparkSession, root: str) -> DataFrame:
 
 def turn_rate_extremes(spark: SparkSession, root: str) -> DataFrame:
     t = FleetStore(spark, root).track.select("flight_id", "row_idx", "t_us", "roll", "pitch", "yaw")
-    return motion.turn_rate_extremes(materialize(motion.unwrap_angles(t), "unwrapped"))
+    return motion.turn_rate_extremes(materialize(motion.unwrap_angles(t, stage=materialize), "unwrapped"))
 
 
 # -- reports --------------------------------------------------------------------------
@@ -255,7 +255,7 @@ def jamming_replay(spark: SparkSession, root: str, fps: float = 10, margin_s: fl
     bands = materialize(interference.band_times(fs.rfi).where("level = 2"), "strong_bands")
     local = fs.local.select("flight_id", "row_idx", "t_us", *motion.REPLAY_CHANNELS).join(
         bands.select("flight_id").distinct(), "flight_id", "left_semi")
-    frames = motion.resample(materialize(motion.unwrap_angles(local), "unwrapped"), motion.REPLAY_CHANNELS, fps)
+    frames = motion.resample(local, motion.REPLAY_CHANNELS, fps, angles=track.ANGLES, stage=materialize)
     return interference.poses_near_bands(bands, frames, margin_s, yaw_is_heading)
 
 
