@@ -112,7 +112,7 @@ def load_extracted_tracks(spark: SparkSession, folders: Mapping[str, str]) -> Da
     """
     tracks = []
     for source, folder in folders.items():
-        lines = read_lines(spark, folder).select(F.concat("parent", F.lit(".csv")).alias("file_name"), "line_no", "line",
+        lines = read_lines(spark, folder, whole_folders=True).select(F.concat("parent", F.lit(".csv")).alias("file_name"), "line_no", "line",
                                                  F.lit(None).cast("string").alias("aircraft_serial"))
         recs = materialize(log_records(materialize(lines, "extracted_lines"), B.EXTRACTED_CHANNELS), "extracted_records")
         tracks.append(track.flight_track(track.extracted_times(recs)).select(F.lit(source).alias("source"),

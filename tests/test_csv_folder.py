@@ -4,6 +4,7 @@ import pytest
 from fleetlog.operators import clock, track
 from fleetlog.plans import jobs, queries
 from fleetlog.sources.csv_folder import import_log_files, read_lines
+from fleetlog.sources.flight_csv import write_flight_files
 from fleetlog.sources.logs import log_records
 from tests.conftest import make_log_lines
 
@@ -11,25 +12,44 @@ from tests.conftest import make_log_lines
 LINES = ["GPS:Date,GPS:Time", 'a,"open quote', "", "  spaced  ", 'ü"",\t漢', "carriage\r", "", "007,NA"] * 40
 
 
-@pytest.fixture
-def small_blocks(spark):
-    spark.conf.set("spark.sql.files.maxPartitionBytes", "64")
-    yield
-    spark.conf.unset("spark.sql.files.maxPartitionBytes")
-
-
-def test_line_numbers_do_not_depend_on_blocks(spark, tmp_path, small_blocks):
-    texts = {("SERIAL 1", "a+b%20c.csv"): LINES, ("SERIAL 1", "one.csv"): ["x"], ("deep/er=x%2Fy", "ü.csv"): LINES[:5]}
+@pytest.mark.parametrize("range_bytes", [1, 64, 1 << 20])
+def test_line_numbers_do_not_depend_on_ranges(spark, tmp_path, range_bytes):
+    some = 1 if range_bytes > 1 else 40  # a range of one byte is a task of its own
+    texts = {("SERIAL 1", "a+b%20c.csv"): LINES[::some], ("SERIAL 1", "_one.csv"): ["x"], ("deep/er=x%2Fy", ".ü.csv"): LINES[:5]}
     for (folder, name), lines in texts.items():
         (tmp_path / "logs" / folder).mkdir(parents=True, exist_ok=True)
         (tmp_path / "logs" / folder / name).write_text("".join(x + "\n" for x in lines), encoding="utf-8", newline="")
-    table = import_log_files(spark, str(tmp_path / "logs"), str(tmp_path / "store"))
-    got = sorted((r.aircraft_serial, r.file_name, r.line_no, r.line) for r in table.collect())
+    (tmp_path / "logs" / "_SUCCESS").write_text("not a log\n")
+    got = sorted((r.parent, r.file_name, r.line_no, r.line) for r in read_lines(spark, str(tmp_path / "logs"), range_bytes=range_bytes).collect())
     names = {"SERIAL 1": "SERIAL 1", "deep/er=x%2Fy": "x/y"}
     assert got == sorted((names[s], f, i, x) for (s, f), lines in texts.items() for i, x in enumerate(lines))
+
+
+def test_imported_table(spark, tmp_path):
+    (tmp_path / "logs" / "S1").mkdir(parents=True)
+    (tmp_path / "logs" / "S1" / "a.csv").write_text("h\n1\nno newline at the end")
+    table = import_log_files(spark, str(tmp_path / "logs"), str(tmp_path / "store"))
+    assert sorted(map(tuple, table.select("aircraft_serial", "file_name", "line_no", "line").collect())) == [
+        ("S1", "a.csv", 0, "h"), ("S1", "a.csv", 1, "1"), ("S1", "a.csv", 2, "no newline at the end")]
     assert table.count() == spark.read.parquet(str(tmp_path / "store" / "log_lines.parquet")).count()
 
 
+@pytest.fixture
+def small_tasks(spark):
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    yield
+    spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
+
+
+def test_a_long_flight_is_written_by_several_tasks(spark, tmp_path, small_tasks):
+    flights = {"a": 2500, "b": 3, "c": 990}
+    rows = [(f, i, f"{f}{i}") for f, n in flights.items() for i in range(-1, n)]
+    write_flight_files(spark.createDataFrame(rows, "flight_id string, row_idx long, line string").repartition(7), str(tmp_path), rows_per_file=1000)
+    assert {f: len(list((tmp_path / f"flight_id={f}").glob("part-*"))) > 1 for f in flights} == {"a": True, "b": False, "c": False}
+    back = read_lines(spark, str(tmp_path), whole_folders=True).collect()
+    assert sorted((r.parent, r.line_no - 1, r.line) for r in back) == sorted(rows)
+
+
 def test_an_empty_file_has_no_lines(spark, tmp_path):
     (tmp_path / "a.csv").write_text("")
     assert read_lines(spark, str(tmp_path)).count() == 0
