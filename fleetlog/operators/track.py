@@ -1,6 +1,8 @@
 """Typed, cleaned flight tracks and local coordinates."""
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -11,22 +13,23 @@ ANGLES = ("roll", "pitch", "yaw")
 TRACK_COLUMNS = ("flight_id", "row_idx", "t_us", "lat", "lon", "alt_agl", "alt_msl", "roll", "pitch", "yaw")
 
 
-def typed_track_channels(clock: DataFrame) -> DataFrame:
-    """Numeric position, height and attitude channels on clocked records."""
+def typed_track_channels(clock: DataFrame, extra: Sequence[str] = ()) -> DataFrame:
+    """Numeric position, height and attitude channels on clocked records, and ``extra`` ones."""
     return clock.select(
         "flight_id", "row_idx", "t_us",
         to_double(F.col("latitude")).alias("lat"),
         to_double(F.col("longitude")).alias("lon"),
         to_double(F.col("altitude")).alias("altitude"),
         to_double(F.col("relative_height")).alias("relative"),
-        *[to_double(F.col(a)).alias(a) for a in ANGLES])
+        *[to_double(F.col(a)).alias(a) for a in (*ANGLES, *extra)])
 
 
-def flight_track(clock: DataFrame, min_rows: int = 2, keep_raw_heights: bool = False) -> DataFrame:
+def flight_track(clock: DataFrame, min_rows: int = 2, keep_raw_heights: bool = False, extra: Sequence[str] = ()) -> DataFrame:
     """Clean track: valid time and position; MSL/AGL fallbacks; an angle absent
     from the whole flight becomes 0; flights with fewer than ``min_rows`` fixes
-    are dropped.  Expects clocked records carrying the ``TRACK_CHANNELS``."""
-    typed = typed_track_channels(clock)
+    are dropped.  Expects clocked records carrying the ``TRACK_CHANNELS``;
+    ``extra`` channels come along as numbers."""
+    typed = typed_track_channels(clock, extra)
     valid = F.col("t_us").isNotNull() & F.col("lat").isNotNull() & F.col("lon").isNotNull()
     per_flight = typed.groupBy("flight_id").agg(
         *[F.count(a).alias(f"n_{a}") for a in ANGLES],
@@ -40,7 +43,7 @@ def flight_track(clock: DataFrame, min_rows: int = 2, keep_raw_heights: bool = F
     ]
     if keep_raw_heights:
         cols += ["altitude", "relative"]
-    return kept.select(*cols)
+    return kept.select(*cols, *extra)
 
 
 def extracted_times(records: DataFrame) -> DataFrame:
