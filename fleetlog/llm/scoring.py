@@ -7,6 +7,9 @@ the pair's count smoothed with the word's own frequency:
 
     (count(previous, word) + strength * frequency(word)) / (count(previous) + strength)
 
+Stored counts are rounded down and the previous word's own count is exact, so the probabilities of all words
+after any word add up to 1 at most.
+
 Its logarithm is a sum of one term that needs counts of the word and of pairs ending in it, and one that
 needs the count of the previous word.  So the model is cut by word into segments of bounded size: each is
 broadcast in turn, every document adds up the terms of the segment's words, and the sums over all
@@ -46,8 +49,8 @@ def levels_of(counts: np.ndarray) -> np.ndarray:
 
 
 def count_of(levels: np.ndarray) -> np.ndarray:
-    """A typical count of each level."""
-    return np.where(levels > 1, 1.4 * 2.0 ** (levels - 1), levels)
+    """The lowest count of each level, so that stored counts never add up to more than there were."""
+    return np.where(levels > 0, 2.0 ** (levels - 1), 0)
 
 
 def _cells(grams: np.ndarray, level: int, size: np.ndarray | np.uint64) -> tuple[np.ndarray, np.ndarray]:
@@ -170,7 +173,7 @@ class Segment:
         stored = count_of(self.levels(words, in_buckets(words, self.of) - self.lowest))
         frequency = (stored + 0.1) / (self.tokens + 0.1 * (self.distinct + 1))
         pair = np.minimum(count_of(self.levels(both[mine], bucket[mine])), stored[which])
-        as_previous = np.log10(stored + STRENGTH)
+        as_previous = np.log10(exact + STRENGTH)
         # Every token is also followed once: the end by the text's first word.
         terms = np.log10(pair + STRENGTH * frequency[which]) - as_previous[which]
         text = np.searchsorted(first, mine, "right") - 1

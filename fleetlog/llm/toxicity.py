@@ -29,7 +29,6 @@ THRESHOLD = 0.7
 
 PREFIXES = (4, 5, 6)
 CONTEXT = 4  # clean words kept on either side of a featured word in training sequences
-GAPS = 64  # steps after which a clean stretch no longer depends on where it began
 
 
 class Lexicon(NamedTuple):
@@ -147,15 +146,23 @@ def fit_chain(odds: np.ndarray, tags: np.ndarray, steps: int = 250, rate: float
     return weights, bias, transitions
 
 
+def repeated_steps(step: np.ndarray, times: np.ndarray) -> np.ndarray:
+    """``step`` to the power of each number, up to a factor, by repeated squaring."""
+    out = np.tile(np.eye(len(step)), (len(times), 1, 1))
+    while times.any():
+        odd = times & 1 == 1
+        out[odd] = out[odd] @ step
+        out[odd] /= out[odd].sum(axis=(1, 2), keepdims=True)
+        step = step @ step
+        step, times = step / step.sum(), times >> 1
+    return out
+
+
 def marginals(found: Found, model: Model) -> np.ndarray:
     """Chance of the toxic tag for every featured word, by forward-backward over the whole text."""
     toxic = np.exp(np.clip(found.odds @ model.weights + model.bias, -30, 30))
     move, clean = np.exp(model.transitions), np.diag([1.0, np.exp(model.bias)])
-    powers = [np.eye(2)]  # of a step through one word without features
-    for _ in range(GAPS):
-        step = powers[-1] @ move @ clean
-        powers.append(step / step.sum())
-    through = np.stack(powers)
+    through = move @ clean  # one word without features
     counts = np.diff(found.first)
     forward, backward = np.ones((len(toxic), 2)), np.ones((len(toxic), 2))
     by_count = np.argsort(-counts, kind="stable")
@@ -163,23 +170,23 @@ def marginals(found: Found, model: Model) -> np.ndarray:
     for k in range(int(counts.max(initial=0))):  # k-th featured word of all texts that have so many
         texts = by_count[: np.searchsorted(-more, -k)]
         at = found.first[texts] + k
-        gap = np.minimum(found.word[at] - (found.word[at - 1] + 1 if k else 0), GAPS)
+        gap = found.word[at] - (found.word[at - 1] + 1 if k else 0)
         before = forward[at - 1] if k else np.tile([1.0, np.exp(model.bias)], (len(at), 1))
         if k:
-            state = np.einsum("ni,nij->nj", before, through[gap]) @ move
+            state = np.einsum("ni,nij->nj", before, repeated_steps(through, gap)) @ move
         else:  # the text's first word has no step before it
-            later = np.einsum("ni,nij->nj", before, through[np.maximum(gap - 1, 0)]) @ move
+            later = np.einsum("ni,nij->nj", before, repeated_steps(through, np.maximum(gap - 1, 0))) @ move
             state = np.where((gap > 0)[:, None], later, 1.0)
         state = state * np.stack([np.ones(len(at)), toxic[at]], axis=1)
         forward[at] = state / state.sum(axis=1, keepdims=True)
         last = found.first[texts + 1] - 1 - k  # and the k-th from the end
         follow = last + 1 if k else last
-        gap = np.minimum((found.word[follow] if k else found.n_words[texts]) - found.word[last] - 1, GAPS)
+        gap = (found.word[follow] if k else found.n_words[texts]) - found.word[last] - 1
         if k:
             state = backward[follow] * np.stack([np.ones(len(at)), toxic[follow]], axis=1) @ move.T
         else:
             state = np.ones((len(at), 2))
-        state = np.einsum("nij,nj->ni", through[gap], state)
+        state = np.einsum("nij,nj->ni", repeated_steps(through, gap), state)
         backward[last] = state / state.sum(axis=1, keepdims=True)
     both = forward * backward
     return both[:, 1] / both.sum(axis=1)

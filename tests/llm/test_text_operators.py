@@ -6,6 +6,7 @@ import re
 import zlib
 from collections import Counter
 
+import numpy as np
 import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
@@ -68,6 +69,29 @@ def test_repeated_passages(docs, texts):
     assert all(r.text == (expected[r.doc_id][2] if expected[r.doc_id][1] else dict(texts)[r.doc_id]) for r in cut.collect())
 
 
+def test_marginals_over_long_clean_stretches():
+    rng = np.random.default_rng(4)
+    model = toxicity.Model(toxicity.Lexicon.of(np.zeros(0, np.uint64), np.zeros(0)), np.ones(1), -2.0, np.array([[3.0, -3.0], [-3.0, 4.0]]), np.ones(3))
+    sizes, places = [1, 40, 900, 5000], [[0], [3, 4, 39], [0, 250, 700, 899], [2500]]
+    odds = rng.normal(2, 2, (sum(map(len, places)), 1))
+    place = np.concatenate(places)
+    first = np.cumsum([0, *map(len, places)])
+    got = toxicity.marginals(toxicity.Found(place, place, place, odds, first, np.array(sizes)), model)
+    move = np.exp(model.transitions)
+    for text, size in enumerate(sizes):
+        own = slice(first[text], first[text + 1])
+        emit = np.tile([1.0, np.exp(model.bias)], (size, 1))
+        emit[place[own], 1] = np.exp(odds[own, 0] + model.bias)
+        forward, backward = emit / emit.sum(axis=1, keepdims=True), np.ones((size, 2))
+        for t in range(1, size):
+            forward[t] = forward[t - 1] @ move * emit[t]
+            forward[t] /= forward[t].sum()
+            backward[-1 - t] = move @ (backward[-t] * emit[-t])
+            backward[-1 - t] /= backward[-1 - t].sum()
+        both = forward * backward
+        assert got[own] == pytest.approx((both[:, 1] / both.sum(axis=1))[place[own]], abs=1e-9)
+
+
 @pytest.mark.parametrize("block_bytes", [1 << 20, 60])
 def test_benchmark_phrases(spark, docs, texts, block_bytes):
     word = re.compile(r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+")
@@ -114,6 +138,29 @@ def test_pairs_seen_once_count(spark):
     assert score[1] - score[2] == pytest.approx(seen - unseen)
 
 
+def test_scores_are_probabilities(spark):
+    rng = random.Random(9)
+    texts = [" ".join(rng.choices("abcdef", [60, 20, 9, 5, 2, 1], k=rng.randint(1, 60))) for _ in range(150)]
+    tokens = [[*t.split(), None] for t in texts]
+    counts = Counter(w for ws in tokens for w in ws)
+    pairs = Counter(p for ws in tokens for p in zip([None, *ws], ws))
+    total, strength = counts.total(), scoring.STRENGTH
+
+    def stored(n):
+        return 2 ** (n.bit_length() - 1) if n else 0
+
+    def chance(before, w):
+        frequency = (stored(counts[w]) + 0.1) / (total + 0.1 * (len(counts) + 1))
+        return (stored(pairs[before, w]) + strength * frequency) / (counts[before] + strength)
+
+    assert all(0.5 < sum(chance(before, w) for w in [*counts, "unheard"]) <= 1 for before in [*counts, "unheard"])
+    docs = [*enumerate(f"{a} {b}" for a in "abcdefx" for b in "abcdefx"), (100, "")]
+    training = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    got = {r.doc_id: r.score for r in scoring.score_texts(spark.createDataFrame(docs, "doc_id long, text string"), training).collect()}
+    right = [got[i] == pytest.approx(sum(math.log10(chance(b, w)) for b, w in zip([None, *t.split()], [*t.split(), None]))) for i, t in docs]
+    assert sum(right) > 0.7 * len(right), right  # the filter may take a pair for one that occurred more often
+
+
 def test_ids_of_texts_with_white_space_at_their_edges():
     from tokenizers import Tokenizer
 
