@@ -60,7 +60,7 @@ def rtk_fix_losses(states: DataFrame) -> DataFrame:
 
 def band_times(rfi: DataFrame) -> DataFrame:
     """Level and the times of the first and last sample of every jamming band."""
-    return jamming_runs(rfi).select("flight_id", "band_id", "level", "first_us", "last_us")
+    return jamming_runs(rfi, "t_us", "first_us", "last_us").select("flight_id", "band_id", "level", "first_us", "last_us")
 
 
 def poses_near_bands(bands: DataFrame, frames: DataFrame, margin_s: float = 5.0, yaw_is_heading: bool = True) -> DataFrame:

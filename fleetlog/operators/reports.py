@@ -42,16 +42,15 @@ def motor_report(clock: DataFrame, metrics=("current", "pwm", "speed")) -> DataF
             .select("flight_id", "row_idx", "motor", "t_rel", *metrics))
 
 
-def jamming_runs(rfi: DataFrame) -> DataFrame:
-    """Maximal runs of samples (by row index) with jamming class 1 or 2, and the times of their ends.
+def jamming_runs(rfi: DataFrame, time: str, start: str, end: str) -> DataFrame:
+    """Maximal runs of samples (by row index) with jamming class 1 or 2, and ``time`` at their ``start`` and ``end``.
 
     A missing state counts as none; flights without any jamming indicator have no runs.
     """
     state = F.coalesce(F.col("gps_hw_jamming_state"), F.lit(0.0))
     classed = rfi.withColumn("level", F.when(state >= 2, 2).when(state == 1, 1))
     runs = find_runs(classed, ["flight_id"], ["row_idx"], "level", row_bucket(),
-                     first={"start_s": F.col("t_rel"), "first_us": F.col("t_us")},
-                     last={"end_s": F.col("t_rel"), "last_us": F.col("t_us")},
+                     first={start: F.col(time)}, last={end: F.col(time)},
                      total={"n_samples": F.lit(1), "_indicated": F.col("gps_hw_jamind").isNotNull().cast("long")})
     indicated = F.sum("_indicated").over(Window.partitionBy("flight_id"))
     return (runs.withColumn("_indicated", indicated).where("_indicated > 0 AND level IS NOT NULL")
@@ -60,7 +59,7 @@ def jamming_runs(rfi: DataFrame) -> DataFrame:
 
 def jamming_bands(rfi: DataFrame) -> DataFrame:
     """Level, start, end and samples of every jamming band."""
-    return jamming_runs(rfi).select("flight_id", "band_id", "level", "start_s", "end_s", "n_samples")
+    return jamming_runs(rfi, "t_rel", "start_s", "end_s").select("flight_id", "band_id", "level", "start_s", "end_s", "n_samples")
 
 
 def channel_availability(rfi: DataFrame) -> DataFrame:
