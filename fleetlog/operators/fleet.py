@@ -251,6 +251,7 @@ def tick_drift_fit(anchors: DataFrame, bucket_s: int = 86_400, stage=lambda df,
 # level's 3x3 neighbourhood covers the whole globe, so every launch resolves.
 SITE_GRID_LEVELS = (0.5, 4.0, 30.0, 180.0)
 _R_MIN = 6_356_752.0  # polar radius, m: a safe lower bound for distances on the ellipsoid
+_ANTIPODE_SHIFT = 45_000.0  # m: a site's vertical misses the earth's centre, and so its antipode, by less than this
 
 
 def _cell(lat, lon, g: float):
@@ -260,9 +261,9 @@ def _cell(lat, lon, g: float):
 
 
 def _outside_block_bound(lat, g: float):
-    """Lower bound (m) on the horizontal distance from a point at ``lat`` to
-    any site outside its 3x3 cell block: the site is more than ``g`` degrees
-    away in latitude, or in longitude within the block's latitude band."""
+    """Lower bound (m) on the horizontal distance from a point at ``lat`` to any site outside the 3x3 cell blocks
+    around the point and its antipode: the site is more than ``g`` degrees away from both in latitude, or in
+    longitude within the block's latitude band."""
     from math import radians, sin
     if g >= 90.0:
         # The 3x3 block of such cells covers the globe: nothing lies outside.
@@ -272,7 +273,7 @@ def _outside_block_bound(lat, g: float):
     band = F.least(phi + F.lit(radians(2 * g)), F.lit(radians(90.0)))
     s_lon = F.sqrt(F.greatest(F.cos(phi) * F.cos(band), F.lit(0.0))) * F.lit(sin(half))
     theta = F.least(F.lit(2 * half), 2 * F.asin(F.least(s_lon, F.lit(1.0))))
-    return F.lit(0.99 * _R_MIN) * F.sin(theta)
+    return F.lit(0.99 * _R_MIN) * F.sin(theta) - F.lit(_ANTIPODE_SHIFT)
 
 
 def nearest_sites(points: DataFrame, sites: DataFrame, stage=None) -> DataFrame:
@@ -282,7 +283,8 @@ def nearest_sites(points: DataFrame, sites: DataFrame, stage=None) -> DataFrame:
     Returns flight_id, nearest_site_id, nearest_dist_m (ties to the smaller id).
     Each level is an equi-join on grid cells; no pair outside a point's
     neighbourhood is formed, and a point leaves the search as soon as its best
-    candidate is provably nearest.
+    candidate is provably nearest.  Horizontal distance shrinks again beyond a
+    quarter of the globe, so the cells around a point's antipode are searched too.
     """
     from fleetlog.functions.geo import enu
     remaining = points.select("flight_id", "lat", "lon", "h")
@@ -290,12 +292,13 @@ def nearest_sites(points: DataFrame, sites: DataFrame, stage=None) -> DataFrame:
     for g in SITE_GRID_LEVELS:
         clat, clon = _cell(F.col("lat0"), F.col("lon0"), g)
         keyed = sites.select("site_id", "lat0", "lon0", "h0", clat.alias("_ca"), clon.alias("_co"))
-        plat, plon = _cell(F.col("lat"), F.col("lon"), g)
         n_lon = int(round(360.0 / g))
+        sides = F.array(*[F.struct(a.alias("ca"), o.alias("co")) for a, o in (
+            _cell(F.col("lat"), F.col("lon"), g), _cell(-F.col("lat"), F.col("lon") + 180.0, g))])
         offs = F.array(*[F.struct(F.lit(a).alias("da"), F.lit(b).alias("do")) for a in (-1, 0, 1) for b in (-1, 0, 1)])
-        probes = (remaining.select("*", plat.alias("_pa"), plon.alias("_po"), F.explode(offs).alias("_o"))
-                  .select("flight_id", "lat", "lon", "h", (F.col("_pa") + F.col("_o.da")).alias("_ca"),
-                          F.pmod(F.col("_po") + F.col("_o.do"), F.lit(n_lon)).alias("_co"))
+        probes = (remaining.select("*", F.explode(sides).alias("_p")).select("*", F.explode(offs).alias("_o"))
+                  .select("flight_id", "lat", "lon", "h", (F.col("_p.ca") + F.col("_o.da")).alias("_ca"),
+                          F.pmod(F.col("_p.co") + F.col("_o.do"), F.lit(n_lon)).alias("_co"))
                   .distinct())
         cand = probes.join(keyed, ["_ca", "_co"])
         e, n, _ = enu(F.col("lat"), F.col("lon"), F.coalesce("h", F.lit(0.0)), F.col("lat0"), F.col("lon0"),

@@ -52,8 +52,7 @@ def stream_flight_summary(spark: SparkSession, root: str) -> DataFrame:
 
 def ingest_logs_stream(spark: SparkSession, root: str) -> DataFrame:
     state = _state(spark, "ingest_stream")
-    q = S.start_ingest_stream(table_stream(spark, root, "flight_files"), read_table(spark, root, "log_lines"),
-                              read_table(spark, root, "aircraft"), state)
+    q = S.start_ingest_stream(table_stream(spark, root, "flight_files"), lambda: read_table(spark, root, "log_lines"), state)
     q.awaitTermination()
     return store.stored_flights(spark, state + "/clock").drop(BUCKET)
 

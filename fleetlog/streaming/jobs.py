@@ -127,28 +127,43 @@ def clock_rows(lines: DataFrame) -> DataFrame:
     return ck.select("flight_id", "row_idx", "unix", "fractional_seconds", "t_us")
 
 
-def start_ingest_stream(uploads: DataFrame, log_lines: DataFrame, aircraft: DataFrame, state_root: str,
+def start_ingest_stream(uploads: DataFrame, read_lines: Callable[[], DataFrame], state_root: str,
                         n_buckets: int = store.DEFAULT_BUCKETS, available_now: bool = True) -> StreamingQuery:
     """Each arriving upload triggers (re)processing of that file's lines into
-    ``<state_root>/clock``; rejected files go to ``<state_root>/quarantine``."""
-    table, quarantine = state_root + "/clock", state_root + "/quarantine"
+    ``<state_root>/clock``; rejected files are listed in ``<state_root>/quarantine``.
+
+    ``read_lines`` opens the table of log lines.  Every batch opens it anew, so that files which landed after the
+    stream began are seen.  A file whose lines come later than its upload waits in ``<state_root>/waiting`` and is
+    tried again with every batch.  All three tables hold a file's latest state only, so a repeated batch adds nothing.
+    """
+    table, quarantine, waiting = (f"{state_root}/{name}" for name in ("clock", "quarantine", "waiting"))
 
     def run(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
         files = batch.select("file_name").distinct()
-        lines = log_lines.join(files, "file_name", "left_semi")
-        rejected = catalog_rejections(lines)
-        (rejected.withColumn("batch_id", F.lit(batch_id)).write.mode("append").parquet(quarantine))
-        ok_lines = lines.join(rejected.select("file_name"), "file_name", "left_anti")
-        new_rows = clock_rows(ok_lines)
-        flights = files.select(store.flight_of(F.col("file_name")).alias("flight_id"))
-        store.upsert_flights(spark, table, new_rows, flights, n_buckets)
+        if store.table_exists(spark, waiting):
+            files = files.union(store.stored_flights(spark, waiting).select("file_name")).distinct()
+        files = materialize(files.withColumn("flight_id", store.flight_of(F.col("file_name"))), "ingest_files")
+        lines = read_lines().join(files.select("file_name"), "file_name", "left_semi")
+        absent = files.join(lines.select("file_name").distinct(), "file_name", "left_anti")
+        store.upsert_flights(spark, waiting, absent, files, n_buckets)
+        store.upsert_flights(spark, table, clock_rows(quarantine_rejected(lines, files, quarantine, n_buckets)), files, n_buckets)
 
     w = uploads.writeStream.foreachBatch(run).option("checkpointLocation", state_root + "/checkpoint")
     w = w.trigger(availableNow=True) if available_now else w.trigger(processingTime="30 seconds")
     return w.start()
 
 
+def quarantine_rejected(lines: DataFrame, files: DataFrame, path: str, n_buckets: int) -> DataFrame:
+    """Lists the rejected ones of ``files`` (flight_id) at ``path`` and returns the lines of the others.
+
+    What was listed for these files before is replaced, so a file that was mended leaves the list.
+    """
+    rejected = materialize(catalog_rejections(lines).withColumn("flight_id", store.flight_of(F.col("file_name"))), "rejected_files")
+    store.upsert_flights(lines.sparkSession, path, rejected, files, n_buckets)
+    return lines.join(rejected.select("file_name"), "file_name", "left_anti")
+
+
 def catalog_rejections(lines: DataFrame) -> DataFrame:
     """Files that cannot be timed at all (no GPS:Date or GPS:Time header)."""
     from fleetlog.plans.jobs import rejected_files
@@ -177,12 +192,8 @@ def ingest_incremental(spark: SparkSession, log_lines: DataFrame, flight_files:
     if todo.limit(1).count() == 0:
         return store.stored_flights(spark, table) if store.table_exists(spark, table) else None
     lines = log_lines.join(todo.select("file_name"), "file_name", "left_semi")
-    rejected = catalog_rejections(lines)
-    rejected.write.mode("append").parquet(quarantine)
-    ok_lines = lines.join(rejected.select("file_name"), "file_name", "left_anti")
-    rows = clock_rows(ok_lines).join(
-        todo.select(store.flight_of(F.col("file_name")).alias("flight_id"), "uploaded_at"), "flight_id", "left")
-    flights = todo.select(store.flight_of(F.col("file_name")).alias("flight_id"))
+    flights = todo.select(store.flight_of(F.col("file_name")).alias("flight_id"), "uploaded_at")
+    rows = clock_rows(quarantine_rejected(lines, flights, quarantine, n_buckets)).join(flights, "flight_id", "left")
     store.upsert_flights(spark, table, rows, flights, n_buckets)
     store.append_rows(todo.withColumn(store.BUCKET, store.bucket_of(store.flight_of(F.col("file_name")), n_buckets)),
                       ledger_path)
