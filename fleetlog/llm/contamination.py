@@ -11,7 +11,6 @@ as long as the shortest phrase enter the index.
 from __future__ import annotations
 
 from collections.abc import Iterator
-from functools import reduce
 from typing import NamedTuple
 
 import numpy as np
@@ -174,7 +173,7 @@ def find_phrases(data: np.ndarray, offsets: np.ndarray, phrases: Phrases) -> tup
     return words.first, covered, found[0], found[1]
 
 
-FOUND = "id long, n_words long, spans array<array<long>>, items array<string>"
+FOUND = "id long, text_hash long, n_words long, spans array<array<long>>, items array<string>"
 
 
 def search_block(docs: DataFrame, items: list[tuple[str, str | None]]) -> DataFrame:
@@ -201,22 +200,27 @@ def search_block(docs: DataFrame, items: list[tuple[str, str | None]]) -> DataFr
                 for row, k in zip(document.tolist(), item.tolist(), strict=True):
                     found[row].append(names[k])
                 yield pa.RecordBatch.from_arrays(
-                    [batch.column(0).slice(lo, hi - lo), pa.array(np.diff(first), pa.int64()),
+                    [batch.column(0).slice(lo, hi - lo), batch.column(2).slice(lo, hi - lo), pa.array(np.diff(first), pa.int64()),
                      pa.array(spans, pa.list_(pa.list_(pa.int64()))), pa.array(found, pa.list_(pa.string()))],
-                    ["id", "n_words", "spans", "items"])
+                    ["id", "text_hash", "n_words", "spans", "items"])
 
     return docs.mapInArrow(find, FOUND)
 
 
-def merge_spans(spans: list[list[int]]) -> list[list[int]]:
-    """The same places as spans that neither overlap nor touch."""
-    out: list[list[int]] = []
-    for start, end in sorted(spans):
-        if out and start <= out[-1][1]:
-            out[-1][1] = max(out[-1][1], end)
-        else:
-            out.append([start, end])
-    return out
+def merge_spans(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The places in ``spans`` as spans that neither overlap nor touch."""
+    for batch in batches:
+        merged = []
+        for spans in batch.column("spans").to_pylist():
+            out: list[list[int]] = []
+            for start, end in sorted(spans):
+                if out and start <= out[-1][1]:
+                    out[-1][1] = max(out[-1][1], end)
+                else:
+                    out.append([start, end])
+            merged.append(out)
+        at = batch.schema.get_field_index("spans")
+        yield batch.set_column(at, "spans", pa.array(merged, pa.list_(pa.list_(pa.int64()))))
 
 
 def find_contamination(docs: DataFrame, benchmark: DataFrame, id_col: str = "doc_id", text_col: str = "text",
@@ -227,21 +231,21 @@ def find_contamination(docs: DataFrame, benchmark: DataFrame, id_col: str = "doc
     ``spans`` are ranges of word places covered by any 10-word phrase of an item, or by a whole shorter
     item; ``items`` are the distinct ids, as text, of the items with such phrases, in text order.  Null
     texts and items without words hold nothing; an item without an id counts for the spans only.  The
-    benchmark is searched in blocks of bounded size, one pass over the documents each.
+    benchmark is searched in blocks of bounded size, one pass over the documents each.  Rows are searched one
+    by one, also where ids are missing or repeated.
     """
-    texts = docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).alias("text"))
+    texts = docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).alias("text"), F.xxhash64(text_col).alias("text_hash"))
     items = benchmark.select(F.col(item_col).cast("string").alias("item"), F.col(item_text_col).alias("words"))
     size = items.agg(F.sum(F.octet_length("words"))).first()[0] or 0
     blocks = -(-max(1, size) // block_bytes)
     found = [search_block(texts, [tuple(r) for r in items.where(F.pmod(F.xxhash64("words"), F.lit(blocks)) == b).collect()])
              for b in range(blocks)]
+    whole = merge_passes(found, ["id", "text_hash"], {
+        "n_words": F.max("n_words"), "spans": F.flatten(F.collect_list("spans")), "items": F.flatten(F.collect_list("items"))})
     if blocks > 1:
-        merge = F.udf(merge_spans, "array<array<long>>")
-        found = [reduce(DataFrame.unionAll, found).groupBy("id").agg(
-            F.max("n_words").alias("n_words"), merge(F.flatten(F.collect_list("spans"))).alias("spans"),
-            F.flatten(F.collect_list("items")).alias("items"))]
+        whole = whole.mapInArrow(merge_spans, FOUND)
     known = F.array_sort(F.array_distinct(F.filter("items", lambda x: x.isNotNull())))
-    return found[0].select(F.col("id").alias(id_col), "n_words", "spans", known.alias("items"))
+    return whole.select(F.col("id").alias(id_col), "n_words", "spans", known.alias("items"))
 
 
 def remove_spans(docs: DataFrame, found: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:

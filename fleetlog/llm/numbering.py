@@ -1,7 +1,10 @@
-"""Gapless positions of rows within groups of any size, without one task holding a group."""
+"""Positions of rows within groups of any size, and results of several passes over the same rows."""
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from collections.abc import Mapping, Sequence
+from functools import reduce
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 #: Rows that one window task sorts at most, on average.
@@ -25,3 +28,21 @@ def number_rows(rows: DataFrame, keys: list[str], order: list[str], position: st
     return (dealt.withColumn("_within", within).join(offsets, [*keys, "_block"])
             .withColumn(position, (F.col("_before") + F.col("_within")).cast("long"))
             .drop("_block", "_before", "_within"))
+
+
+def merge_passes(passes: Sequence[DataFrame], keys: list[str], merged: Mapping[str, Column], copies_at_once: int = 1 << 16) -> DataFrame:
+    """One row for each row of a pass, with ``keys`` and the ``merged`` values of all passes.
+
+    Every pass has a row for each of the same inputs.  Inputs equal in ``keys``, which may be null, must have equal
+    results: they are merged once and then repeated, so their number does not matter.
+    """
+    if len(passes) == 1:
+        return passes[0].select(*keys, *merged)
+    values = [F.first(c).alias(c) for c in merged]
+    each = reduce(DataFrame.unionAll, [p.select(*keys, *merged, F.lit(i).alias("_pass")) for i, p in enumerate(passes)])
+    once = each.groupBy(*keys, "_pass").agg(*values, F.count("*").alias("_copies"))
+    whole = once.groupBy(*keys).agg(*(c.alias(name) for name, c in merged.items()), F.max("_copies").alias("_copies"))
+    size = F.lit(copies_at_once).cast("long")
+    part = whole.withColumn("_part", F.explode(F.sequence(F.lit(0).cast("long"), F.floor((F.col("_copies") - 1) / size))))
+    here = F.least(F.col("_copies") - F.col("_part") * size, size).cast("int")
+    return part.withColumn("_copy", F.explode(F.array_repeat(F.lit(0), here))).select(*keys, *merged)

@@ -18,7 +18,6 @@ segments are the scores.  More text means more segments, not larger ones.
 from __future__ import annotations
 
 from collections.abc import Iterator
-from functools import reduce
 from typing import NamedTuple
 
 import numpy as np
@@ -26,6 +25,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from fleetlog.llm.numbering import merge_passes
 from fleetlog.llm.repeats import in_buckets, number_of_buckets
 from fleetlog.llm.words import mix, split_words, text_slices
 from fleetlog.session import materialize
@@ -188,10 +188,10 @@ def score_texts(docs: DataFrame, training: DataFrame, id_col: str = "doc_id", te
 
     Returns ``id_col``, ``n_tokens`` (words and the end), ``n_known`` (seen in training), ``train_tokens``,
     ``base_score`` (log10 probability by word frequency alone) and ``score`` (by the model).  Null texts
-    count as empty: a single end.  Rows are scored one by one, so ids should be unique; other columns are
-    ignored.  Without training texts every token is unknown.
+    count as empty: a single end.  Rows are scored one by one, also where ids are missing or repeated; other
+    columns are ignored.  Without training texts every token is unknown.
     """
-    texts = docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).alias("text"))
+    texts = docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).alias("text"), F.xxhash64(text_col).alias("text_hash"))
     learned = training.select(F.col(text_col))
     buckets = number_of_buckets(learned)
     model = materialize(count_tokens(learned, buckets), "word-counts")
@@ -206,8 +206,7 @@ def score_texts(docs: DataFrame, training: DataFrame, id_col: str = "doc_id", te
         filled += p.size
     sums = [score_segment(texts, model, low, high, buckets, tokens, distinct)
             for low, high in zip(cuts, [*cuts[1:], buckets], strict=True)]
-    names = ["n_tokens", "n_known", "base_score", "score"]
-    total = sums[0] if len(sums) == 1 else reduce(DataFrame.unionAll, sums).groupBy("id").agg(*(F.sum(c).alias(c) for c in names))
+    total = merge_passes(sums, ["id", "text_hash"], {c: F.sum(c) for c in ("n_tokens", "n_known", "base_score", "score")})
     return total.select(F.col("id").alias(id_col), "n_tokens", "n_known", F.lit(tokens).cast("long").alias("train_tokens"),
                         "base_score", "score")
 
@@ -232,10 +231,11 @@ def score_segment(texts: DataFrame, model: DataFrame, low: int, high: int, bucke
             for lo, hi, data, offsets in text_slices(batch.column(1)):
                 n, known, base, terms = shared.value.score(data, offsets)
                 yield pa.RecordBatch.from_arrays(
-                    [batch.column(0).slice(lo, hi - lo), pa.array(n, pa.int64()), pa.array(known, pa.int64()), pa.array(base),
-                     pa.array(terms)], ["id", "n_tokens", "n_known", "base_score", "score"])
+                    [batch.column(0).slice(lo, hi - lo), batch.column(2).slice(lo, hi - lo), pa.array(n, pa.int64()),
+                     pa.array(known, pa.int64()), pa.array(base), pa.array(terms)],
+                    ["id", "text_hash", "n_tokens", "n_known", "base_score", "score"])
 
-    return texts.mapInArrow(score, "id long, n_tokens long, n_known long, base_score double, score double")
+    return texts.mapInArrow(score, "id long, text_hash long, n_tokens long, n_known long, base_score double, score double")
 
 
 def document_scores(spark: SparkSession, root: str) -> DataFrame:

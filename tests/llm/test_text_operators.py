@@ -12,6 +12,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from fleetlog.llm import contamination, language, packing, scoring, sharding, similar, substrings, toxicity
+from fleetlog.llm.numbering import merge_passes
 
 WORDS = re.compile(r"[^\x20\x09-\x0D]+")
 SCHEMA = "doc_id long, text string, size string, n long, score string"  # with columns named like results
@@ -129,6 +130,23 @@ def test_scores(docs, texts):
             assert got[i].base_score == pytest.approx(base) and got[i].score < 0
 
 
+def test_rows_with_missing_or_repeated_ids_stay_apart_over_many_passes(spark):
+    rows = [(None, "alpha beta"), (None, "beta"), (None, None), (None, None), (None, ""), (1, "alpha beta gamma"), (1, "delta"), *[(1, "delta")] * 5]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    once, often = (sorted(tuple(round(v, 9) if isinstance(v, float) else str(v) for v in r) for r in scoring.score_texts(docs, docs, segment_bytes=b).collect())
+                   for b in (1 << 20, 10))
+    assert len(once) == len(rows) and once == often
+    items = spark.createDataFrame([(i, w) for i, w in enumerate(["alpha", "beta gamma", "delta", "beta"])], "item_id long, text string")
+    once, often = (sorted(map(str, contamination.find_contamination(docs, items, block_bytes=b).collect())) for b in (1 << 20, 2))
+    assert len(once) == len(rows) and once == often
+
+
+def test_merged_rows_are_repeated_in_parts(spark):
+    rows = spark.createDataFrame([(None, 1)] * 7 + [(2, 5)], "k long, v long")
+    got = merge_passes([rows, rows, rows], ["k"], {"v": F.sum("v")}, copies_at_once=3)
+    assert Counter(map(tuple, got.collect())) == {(None, 3): 7, (2, 15): 1}
+
+
 def test_pairs_seen_once_count(spark):
     training = spark.createDataFrame([(1, "alpha beta"), (2, "gamma delta")], "doc_id long, text string")
     docs = spark.createDataFrame([(1, "alpha beta"), (2, "alpha delta")], "doc_id long, text string")
