@@ -179,7 +179,7 @@ class Segment:
         text = np.searchsorted(first, mine, "right") - 1
         n = len(offsets) - 1
         return [np.bincount(text, minlength=n), np.bincount(text, (exact > 0)[which], n).astype(np.int64),
-                np.bincount(text, base[which], n), np.bincount(text, terms, n)]
+                *(np.bincount(text, v, n).astype(np.float64) for v in (base[which], terms))]
 
 
 def score_texts(docs: DataFrame, training: DataFrame, id_col: str = "doc_id", text_col: str = "text",
