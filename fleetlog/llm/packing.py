@@ -7,7 +7,7 @@ Patterns are joined back to the pieces by each piece's rank among those of its l
 """
 from __future__ import annotations
 
-import base64
+import json
 import os
 import zlib
 from collections import defaultdict
@@ -26,24 +26,36 @@ from fleetlog.sources.tables import read_table
 
 CAPACITY = 1024
 END_ID = 0
-VOCABULARY = "byte_bpe_50k.tiktoken"
-#: How the byte-level vocabulary splits text before merging.
+VOCABULARY = "byte_bpe_50k.json"
+#: How byte-level tokenizers split text before merging; their files only name the rule.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
-SPECIAL_TOKENS = {"<|endoftext|>": 50256}
 
 #: Bytes of text tokenised at once, and distinct words a task remembers before it starts afresh.
 SLICE_BYTES = 6 << 20
 WORDS_KEPT = 600_000
 
 
+def _bytes_of_letters() -> dict[str, int]:
+    """The byte that each letter of a byte-level vocabulary stands for: itself if visible, else one from U+0100 on."""
+    visible = [*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)]
+    hidden = [b for b in range(256) if b not in visible]
+    return {chr(b): b for b in visible} | {chr(256 + i): b for i, b in enumerate(hidden)}
+
+
 @lru_cache(maxsize=2)
 def _encoding(path: str):
+    """The byte-level tokenizer in a file of the tokenizers library.  Ids must be in the order of its merges."""
     import tiktoken
 
-    with open(path, "rb") as lines:
-        ranks = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, lines)}
-    return tiktoken.Encoding(os.path.basename(path), pat_str=SPLIT_PATTERN, mergeable_ranks=ranks,
-                             special_tokens=SPECIAL_TOKENS)
+    with open(path, encoding="utf-8") as file:
+        tokenizer = json.load(file)
+    special = {t["content"]: t["id"] for t in tokenizer["added_tokens"]}
+    letters, vocabulary = _bytes_of_letters(), tokenizer["model"]["vocab"]
+    made = [vocabulary[merge.replace(" ", "") if isinstance(merge, str) else "".join(merge)] for merge in tokenizer["model"]["merges"]]
+    if tokenizer["pre_tokenizer"]["type"] != "ByteLevel" or made != sorted(made):
+        raise ValueError(f"{path} has no byte-level vocabulary in the order of its merges")
+    ranks = {bytes(letters[c] for c in token): i for token, i in vocabulary.items() if token not in special}
+    return tiktoken.Encoding(os.path.basename(path), pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens=special)
 
 
 class WordTokens:
@@ -56,13 +68,13 @@ class WordTokens:
 
     _SPACE = np.zeros(256, bool)
     _SPACE[[0x20, *range(0x09, 0x0E)]] = True
-    #: Bytes that may follow a cut's white space: not ASCII white space, nor the first byte of any other white
-    #: space or of a special token.
-    _OPENS = ~_SPACE
-    _OPENS[[0xC2, 0xE1, 0xE2, 0xE3, *(ord(token[0]) for token in SPECIAL_TOKENS)]] = False
 
     def __init__(self, path: str):
         self.encoding = _encoding(path)
+        # Bytes that may follow a cut's white space: not ASCII white space, nor the first byte of any other white
+        # space or of a special token.
+        self.opens = ~self._SPACE
+        self.opens[[0xC2, 0xE1, 0xE2, 0xE3, *(token.encode()[0] for token in self.encoding.special_tokens_set)]] = False
         tokens = self.encoding.decode_tokens_bytes(range(self.encoding.n_vocab))
         self.bytes_of_id = np.fromiter(map(len, tokens), np.int64, len(tokens))
         self._forget()
@@ -79,7 +91,7 @@ class WordTokens:
         between them.  Other white space would join with that at the end of the word before.
         """
         data = np.frombuffer(raw, np.uint8)
-        opens = (end - start > 1) & self._SPACE[data[start]] & self._OPENS[data[np.minimum(start + 1, len(data) - 1)]]
+        opens = (end - start > 1) & self._SPACE[data[start]] & self.opens[data[np.minimum(start + 1, len(data) - 1)]]
         order = np.argsort(~opens, kind="stable")
         parts = [raw[a:b] for a, b in zip(start[order].tolist(), end[order].tolist(), strict=True)]
         joined = int(opens.sum())
@@ -100,7 +112,7 @@ class WordTokens:
     def __call__(self, data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Ids of all texts one after the other, and where each text's ids start."""
         cut = np.zeros(len(data) + 1, bool)
-        cut[1:-2] = self._SPACE[data[1:-1]] & self._OPENS[data[2:]]
+        cut[1:-2] = self._SPACE[data[1:-1]] & self.opens[data[2:]]
         cut[offsets[1:] - 1] = False  # what follows a text's last character is another text
         cut[offsets] = True
         edges = np.flatnonzero(cut)
