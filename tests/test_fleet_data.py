@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from fleetlog.plans import queries as Q
 from fleetlog.plans import streams as ST
 from tests.bruteforce_clock import clock_of_file
+from tests.conftest import make_log_lines
 
 
 def _root(data_dir, name):
@@ -51,6 +52,29 @@ def test_stream_bands_any_split(spark, data_dir, tmp_path):
     assert want.exceptAll(got.select(*want.columns)).count() == 0
 
 
+def test_stream_reads_again_only_the_flights_that_a_batch_touches(spark, tmp_path):
+    from fleetlog.streaming import store
+    lines = make_log_lines(spark, {f"{n}.csv": ["GPS:Date,GPS:Time", "2026-03-14,17:30:39"] for n in "abc"})
+    parts = [lines.where("file_name = 'a.csv'"), lines.where("file_name = 'b.csv' OR line_no = 0"), lines.where("file_name = 'c.csv'")]
+    for i, part in enumerate([*parts, parts[2]]):
+        store.add_arrivals(part, str(tmp_path), min(i, 2))  # the last batch arrives twice
+    found = store.arrived_rows(spark, str(tmp_path), lines.where("file_name = 'c.csv'").select("file_name").distinct())
+    assert sorted((r.file_name, r.line_no) for r in found.collect()) == [("c.csv", 0), ("c.csv", 0), ("c.csv", 1)]
+    assert not any("batch=0" in f for f in found.inputFiles())
+
+
+def test_streams_in_many_batches_equal_the_whole_tables(spark, data_dir, tmp_path, monkeypatch):
+    root = _root(data_dir, "odd")
+    monkeypatch.setattr(ST.table_stream, "__defaults__", (1,))  # each part file is a batch
+    for t in ("log_lines", "flight_files"):
+        spark.read.parquet(os.path.join(root, f"{t}.parquet")).repartition(3).write.parquet(str(tmp_path / f"{t}.parquet"))
+    spark.read.parquet(os.path.join(root, "sites.parquet")).write.parquet(str(tmp_path / "sites.parquet"))
+    for got, want in ((ST.stream_jamming_bands(spark, str(tmp_path)), Q.jamming_bands(spark, root)),
+                      (ST.stream_flight_summary(spark, str(tmp_path)).drop("horiz_m"), Q.flight_summary(spark, root).drop("horiz_m"))):
+        assert got.select(*want.columns).exceptAll(want).count() == 0
+        assert want.exceptAll(got.select(*want.columns)).count() == 0
+
+
 def test_incremental_ingest_in_two_runs(spark, data_dir, tmp_path):
     from fleetlog.streaming.jobs import ingest_incremental
     root = _root(data_dir, "odd")
