@@ -56,3 +56,16 @@ def test_launch_clusters_group_separated_spots(spark):
     assert all(len(v) == 1 for v in by_spot.values())
     assert len(set().union(*by_spot.values())) == 3
     assert max(r["dist_m"] for r in out) < 10.0
+
+
+def test_launch_points_far_apart_have_a_centre_in_reach_each(spark):
+    # Made-up flights: a chain of spots 3 km apart, each with a few takeoffs, and many lone spots.
+    rows = [(f"c{i}-{j}", 1, 40.0 + i * 0.027, -4.0 + j * 1e-6, 400.0) for i in range(30) for j in range(3)]
+    rows += [(f"s{i}", 1, -50.0 + i * 0.2, (i * 37) % 360 - 180.0, 0.0) for i in range(300)]
+    track = spark.createDataFrame(rows, "flight_id string, row_idx bigint, lat double, lon double, alt_msl double")
+    out = learn.launch_point_clusters(track).collect()
+    assert sorted(r.flight_id for r in out) == sorted(r[0] for r in rows)
+    assert max(r.dist_m for r in out) <= 5000
+    lone = {r.cluster_id for r in out if r.flight_id[0] == "s"}
+    assert len(lone) == 300
+    assert 8 <= len({r.cluster_id for r in out} - lone) <= 20  # 87 km in clusters of at most 10 km
