@@ -50,6 +50,24 @@ def test_a_long_flight_is_written_by_several_tasks(spark, tmp_path, small_tasks)
     assert sorted((r.parent, r.line_no - 1, r.line) for r in back) == sorted(rows)
 
 
+def test_new_and_existing_folders_get_the_same_files(spark, tmp_path, small_tasks):
+    rows = [(f, i, f'"{f}", {i}\t') for f, n in {"a": 2500, "b=1/2 %é": 3}.items() for i in range(-1, n)]
+    flights = spark.createDataFrame(rows, "flight_id string, row_idx long, line string").repartition(7)
+    (tmp_path / "old").mkdir()
+    for folder in ("new", "old", "new"):  # the second time, the new folder exists
+        write_flight_files(flights, str(tmp_path / folder), rows_per_file=1000)
+        back = read_lines(spark, str(tmp_path / folder), whole_folders=True).collect()
+        assert sorted((r.parent, r.line_no - 1, r.line) for r in back) == sorted(rows)
+    assert {p.name for p in (tmp_path / "new").glob("flight*")} == {p.name for p in (tmp_path / "old").glob("flight*")}
+
+
+def test_new_files_are_named_once_whole(spark, tmp_path):
+    flights = spark.createDataFrame([("a", 0, "x"), ("b", 0, "y")], "flight_id string, row_idx long, line string")
+    write_flight_files(flights, str(tmp_path / "new"))
+    # Neither checksums nor unfinished files stay behind.
+    assert [p.name.split("-")[0] for p in (tmp_path / "new").rglob("*") if p.is_file()] == ["part", "part"]
+
+
 def test_an_empty_file_has_no_lines(spark, tmp_path):
     (tmp_path / "a.csv").write_text("")
     assert read_lines(spark, str(tmp_path)).count() == 0

@@ -35,6 +35,14 @@ def test_offset_time_is_replaced_in_place(spark, tmp_path, header):
     assert {"x,unix,fractional_seconds,GPS:Date,GPS:Time", "clock:offsettime,GPS:Date,GPS:Time,unix,fractional_seconds"} < written
 
 
+def test_a_line_is_split_once_however_many_columns_it_has(spark):
+    header = ",".join(["GPS:Date", "GPS:Time", "unix", *[f"c{i}" for i in range(40)]])
+    lines = make_log_lines(spark, {"wide.csv": [header, "2026-03-14,17:30:39,5," + ",".join(map(str, range(42)))]})
+    table = jobs.add_unix_to_logs(lines)
+    assert table.first().line == "2026-03-14,17:30:39," + ",".join(map(str, range(40))) + ",1773509439,0.000000,40,41"
+    assert table._jdf.queryExecution().optimizedPlan().toString().count("split(line#") == 1
+
+
 def test_positions_about_launch_sites(spark):
     radius = 6378137.0  # of the equator, where a quarter turn east is one radius east and one down
     fixes = [("here", 1, 0.0, 0.0, 100.0), ("here", 2, 0.0, 90.0, 0.0), ("here", 3, 0.0, 0.0, None), ("unknown", 1, 0.0, 0.0, 0.0),
