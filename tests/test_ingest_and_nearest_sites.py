@@ -57,3 +57,13 @@ def test_nearest_site_counts_the_far_side_of_the_globe(spark, count):
     assert {k: r.nearest_site_id for k, r in got.items()} == {p[0]: sites[i][0] for p, i in zip(points, d.argmin(1), strict=True)}
     assert [got[p[0]].nearest_dist_m for p in points] == pytest.approx(d.min(1).tolist(), rel=1e-6, abs=1e-3)
     assert got["p0"].nearest_site_id == (2 if count == 2 else sites[d[0].argmin()][0])
+
+
+def test_a_bucket_is_not_written_by_every_task(spark, tmp_path):
+    rows = spark.range(400).selectExpr("concat('f', id % 50) AS flight_id", "id AS row_idx").repartition(8)
+    flights = rows.select("flight_id").distinct()
+    for _ in range(2):  # a new table, then one that exists
+        store.upsert_flights(spark, str(tmp_path / "table"), rows, flights, 4)
+        assert sorted(map(tuple, store.stored_flights(spark, str(tmp_path / "table")).select("row_idx", "flight_id").collect())) == [
+            (i, f"f{i % 50}") for i in range(400)]
+        assert [len(list(b.glob("*.parquet"))) for b in (tmp_path / "table").glob("bucket=*")] == [1] * 4
