@@ -40,6 +40,27 @@ def test_copies_of_a_page_are_not_its_template(spark):
                    **dict.fromkeys((10, 11), "Site name alone All rights reserved")}
 
 
+def test_every_page_is_compared_with_its_nearest_url(spark):
+    teaser = "<article>Subscribe now</article>"
+    page = "<nav>Menu</nav>{}<article><h1>Quoted title</h1><p>{}</p></article><footer>us</footer>"
+    rows = [(1, f"http://h.example/a/{k:02}", page.format(teaser, f"story {k}")) for k in range(20)]  # one id for all
+    rows += [(2, f"http://i.example/{k:02}", f"<div>Site name</div><p>text {k}</p>") for k in range(20)]
+    df = spark.createDataFrame(rows, "page_id long, url string, html string")
+    got = {r.url: r.text for r in pages.extract_text(df).collect()}
+    assert got == {**{url: f"Quoted title story {k}" for k, (_, url, _) in enumerate(rows[:20])},
+                   **{url: f"text {k}" for k, (_, url, _) in enumerate(rows[20:])}}
+
+
+def test_nearest_page_may_be_in_another_partition(spark):
+    outlines = spark.createDataFrame([(k, "h", f"p/{k:02}", [1, 100 + k, 2]) for k in range(40)],
+                                     "page long, host string, path string, lines array<long>")
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    try:
+        assert {r.page: r.shared for r in pages.template_lines(outlines).collect()} == {k: [0, 2] for k in range(40)}
+    finally:
+        spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "true")
+
+
 def test_longest_common_subsequence():
     assert pages.shared_lines([1, 2, 3, 2, 5], [2, 3, 5, 1]) == [1, 2, 4]
     assert pages.shared_lines([], [1]) == []
