@@ -111,3 +111,11 @@ def test_tick_drift_fit_matches_exact_least_squares(spark):
         assert math.isclose(r.slope, float(slope), rel_tol=1e-12)
         assert math.isclose(r.intercept, float(my - slope * mx), rel_tol=1e-12)
         assert math.isclose(r.rmse, math.sqrt(float(sse / n)), rel_tol=1e-9)
+
+
+def test_records_are_shuffled_once_for_their_clock(spark):
+    rows = [("f.csv", 0, "GPS:Date,GPS:Time,Clock:Tick#", "A")]
+    rows += [("f.csv", k, f"20240101,{120000 + k // 2},{k * 500}", "A") for k in range(1, 9)]
+    lines = spark.createDataFrame(rows, "file_name string, line_no long, line string, aircraft_serial string")
+    plan = C.flight_clock(C.clock_records(lines))._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Exchange hashpartitioning(") == 1
