@@ -1,13 +1,25 @@
 """Steps over all records move and interpret them no more often than needed."""
+import pytest
 from pyspark.sql import functions as F
 
 from fleetlog.operators import surveys
+from fleetlog.plans import jobs
+from tests.conftest import make_log_lines
+
+HEADER = "tick,GPS:Date,GPS:Time,GPS:Latitude,GPS:Longitude,yaw"
 
 
 def plan(df):
     return df._jdf.queryExecution().executedPlan().toString()
 
 
+@pytest.mark.parametrize("job", [jobs.extract_magnetometer_table, jobs.extract_attitude_table])
+def test_extracts_are_timed_before_they_are_stored(spark, job):
+    lines = make_log_lines(spark, {"a.csv": [HEADER, "0,2026-03-14,17:30:39,50.5,8.25,1"]})
+    table = plan(job(lines))
+    assert "Exchange" not in table and "Window" not in table
+
+
 def test_chart_series_are_split_after_the_shuffle(spark):
     rows = spark.createDataFrame([("f", 1, 5, 1.0)], "flight_id string, row_idx long, t_us long, a double")
     charts = plan(surveys.thin_series(rows, "k", "row_idx", {"a": F.col("a"), "b": F.col("a") + 1}, 7))
