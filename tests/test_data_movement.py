@@ -2,7 +2,7 @@
 import pytest
 from pyspark.sql import functions as F
 
-from fleetlog.operators import surveys
+from fleetlog.operators import catalog, surveys
 from fleetlog.plans import jobs
 from tests.conftest import make_log_lines
 
@@ -24,3 +24,12 @@ def test_chart_series_are_split_after_the_shuffle(spark):
     rows = spark.createDataFrame([("f", 1, 5, 1.0)], "flight_id string, row_idx long, t_us long, a double")
     charts = plan(surveys.thin_series(rows, "k", "row_idx", {"a": F.col("a"), "b": F.col("a") + 1}, 7))
     assert "Exchange" not in charts[:charts.index("Generate")]
+
+
+def test_quarantine_reasons_need_no_array_function(spark):
+    records = spark.createDataFrame([("f", 1, 3, 4, None, "17:30:39", "x", "1", "NA"), ("f", 2, 4, 4, "2026-03-14", "17:30:39", "7", "1", "2")],
+                                    "flight_id string, row_idx long, n_fields int, n_header int, gps_date string, gps_time string, "
+                                    "tick_text string, latitude string, longitude string")
+    bad = catalog.quarantine_reasons(records)
+    assert [(r.row_idx, r.reasons) for r in bad.collect()] == [(1, "short,no_time,bad_tick,no_fix")]
+    assert "lambda" not in plan(bad)
